@@ -273,3 +273,19 @@ def lookup_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.column_null_profile(_layers(spark, folder))
+
+
+# ---- readmission model -------------------------------------------------------------------
+def readmission_risk_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    from martkit.hospital.model import fit_readmission_model
+
+    current = _layers(spark, folder).current_encounters
+    _, metrics = fit_readmission_model(current, cutoff, f"{fresh_location(spark, 'model')}/readmission")
+    return metrics
+
+
+def readmission_risk_scores(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    from martkit.hospital.model import risk_scores
+
+    current = _layers(spark, folder).current_encounters
+    return risk_scores(current, cutoff, f"{fresh_location(spark, 'model')}/readmission")
