@@ -97,15 +97,21 @@ def load_fact_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_fact_once(_layers(spark, folder), _store(spark, "fact"))
 
 
+def _stored_export(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once, write its CSV export from the stored rows, return the stored rows."""
+    store = _store(spark, "export")
+    store.replace(df, "exports", name)
+    stored = store.read("exports", name)
+    export_file(stored, f"{store.root}/exports.files/{name}.csv")
+    return stored
+
+
 def export_diabetes_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _layers(spark, folder)
-    export = layers.export
-    export_file(export, f"{fresh_location(spark, 'export')}/export_diabetes_stats.csv")
-    return export
+    return _stored_export(spark, _layers(spark, folder).export, "export_diabetes_stats")
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder).with_stored_records()
     tables = {
         "dim_admission_types": layers.dim_admission_types,
         "dim_admission_sources": layers.dim_admission_sources,
@@ -153,9 +159,7 @@ def diagnosis_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_summary_by_age(spark: SparkSession, folder: str) -> DataFrame:
-    summary = analyses.cohort_summary_by_age(_layers(spark, folder))
-    export_file(summary, f"{fresh_location(spark, 'export')}/cohort_summary_by_age.csv")
-    return summary
+    return _stored_export(spark, analyses.cohort_summary_by_age(_layers(spark, folder)), "cohort_summary_by_age")
 
 
 def treatment_outcomes(spark: SparkSession, folder: str) -> DataFrame:

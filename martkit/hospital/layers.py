@@ -70,6 +70,18 @@ class Layers:
     def raw_diagnosis(self) -> DataFrame:
         return ingest.ingest_code_dictionary(self.code_lines)
 
+    def with_stored_records(self) -> "Layers":
+        """Cut the lineage of the parsed raw records with a checkpoint in the shared folder.
+
+        Jobs that derive several tables (fact, bridge, export, checks) from the records
+        then read the stored rows instead of parsing the landed lines once per table.
+        """
+        from martkit.session import shared_dir
+
+        shared_dir(self.encounter_lines.sparkSession)
+        self.__dict__["raw_patient_records"] = self.raw_patient_records.checkpoint(eager=True)
+        return self
+
     # ---- staging -----------------------------------------------------------
     @cached_property
     def staged_records(self) -> DataFrame:

@@ -72,33 +72,70 @@ class Check:
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check], small_tables: Sequence[str] = ()) -> DataFrame:
     """Count failures of every check: ``(table_name, column_name, check_name, failures, passed)``.
 
-    ``small_tables`` names parents with a known small size (dimensions), which are
-    broadcast after a size check; other relationships shuffle on the key.
+    Checks are grouped per table so each table is scanned once for all of its not-null
+    checks and its relationships to small parents: ``small_tables`` names parents of a
+    known small size (dimensions), whose keys are broadcast after a size check and looked
+    up in place. Uniqueness and relationships to large parents shuffle on the key.
     """
     parts = []
-    for check in checks:
-        df = tables[check.table]
-        if check.kind == "not_null":
-            counted = count_not_null_failures(df, check.column)
-        elif check.kind == "unique":
-            counted = count_unique_failures(df, check.column)
-        elif check.kind == "relationships":
-            counted = count_relationship_failures(
-                df, check.column, tables[check.parent], check.parent_field,
-                broadcast_parent=check.parent in small_tables,
+    for table in dict.fromkeys(c.table for c in checks):
+        own = [c for c in checks if c.table == table]
+        df = tables[table]
+        looked_up = df
+        counts = []
+        for i, check in enumerate(own):
+            if check.kind == "not_null":
+                counts.append((check, F.count_if(F.col(check.column).isNull())))
+            elif check.kind == "relationships" and check.parent in small_tables:
+                flag = f"_known_{i}"
+                keys = (
+                    tables[check.parent]
+                    .select(F.col(check.parent_field).alias(f"_key_{i}"))
+                    .where(F.col(f"_key_{i}").isNotNull())
+                    .distinct()
+                    .withColumn(flag, F.lit(True))
+                )
+                looked_up = looked_up.join(
+                    bounded_broadcast(keys), F.col(check.column) == F.col(f"_key_{i}"), "left"
+                )
+                counts.append((check, F.count_if(F.col(check.column).isNotNull() & F.col(flag).isNull())))
+        if counts:
+            row = looked_up.agg(*[expr.cast("bigint").alias(f"_c{i}") for i, (_, expr) in enumerate(counts)])
+            parts.append(
+                row.select(
+                    F.inline(
+                        F.array(
+                            *[
+                                F.struct(
+                                    F.lit(c.table).alias("table_name"),
+                                    F.lit(c.column).alias("column_name"),
+                                    F.lit(c.kind).alias("check_name"),
+                                    F.col(f"_c{i}").alias("failures"),
+                                )
+                                for i, (c, _) in enumerate(counts)
+                            ]
+                        )
+                    )
+                )
             )
-        else:
-            raise ValueError(f"unknown check kind {check.kind!r}")
-        parts.append(
-            counted.select(
-                F.lit(check.table).alias("table_name"),
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.kind).alias("check_name"),
-                F.col("failures"),
-                (F.col("failures") == 0).alias("passed"),
+        for check in own:
+            if check.kind == "unique":
+                counted = count_unique_failures(df, check.column)
+            elif check.kind == "relationships" and check.parent not in small_tables:
+                counted = count_relationship_failures(df, check.column, tables[check.parent], check.parent_field)
+            elif check.kind in ("not_null", "relationships"):
+                continue
+            else:
+                raise ValueError(f"unknown check kind {check.kind!r}")
+            parts.append(
+                counted.select(
+                    F.lit(check.table).alias("table_name"),
+                    F.lit(check.column).alias("column_name"),
+                    F.lit(check.kind).alias("check_name"),
+                    F.col("failures"),
+                )
             )
-        )
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
-    return report
+    return report.withColumn("passed", F.col("failures") == 0)

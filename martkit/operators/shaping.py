@@ -67,8 +67,15 @@ def unpivot_slots(
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows.
+
+    The verdict is remembered on the DataFrame, so a dimension joined several times is
+    counted once.
+    """
+    verdicts = df.__dict__.setdefault("_fits_broadcast", {})
+    if max_rows not in verdicts:
+        verdicts[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return verdicts[max_rows]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

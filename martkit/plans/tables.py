@@ -182,7 +182,7 @@ class TableStore:
         compare: Sequence[str],
         stamp: Column,
         stamp_name: str = "load_ts",
-        buckets: int = 64,
+        buckets: int = 16,
     ) -> int:
         """Merge ``df`` into the table so each key holds its latest version.
 
@@ -190,7 +190,9 @@ class TableStore:
         not in the table is inserted; a stored row is replaced when the incoming version is
         newer and some ``compare`` column differs (null-safe), and then gets the new
         ``stamp``; otherwise it is left alone, stamp included. Only buckets (hash of the
-        key) that receive a change are rewritten. Returns the number of changed keys.
+        key) that receive a change are rewritten; choose ``buckets`` so that a bucket holds
+        about a gigabyte. Each bucket is written by one task. Returns the number of changed
+        keys.
         """
         from martkit.operators.shaping import latest_per_key
 
@@ -200,7 +202,7 @@ class TableStore:
         vkey = F.struct(*[F.col(v) for v in version])
         if not self.exists(namespace, table):
             rows = incoming.withColumn(stamp_name, stamp.cast("timestamp")).withColumn("bucket", bucket)
-            staged = self._write_staged(rows, f"{namespace}.{table}", ["bucket"])
+            staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}", ["bucket"])
             self._rename(staged, target)
             self._register(namespace, table)
             return self.spark.read.parquet(target).count()
@@ -241,7 +243,7 @@ class TableStore:
             changes.select(key), key, "left_anti"
         )
         rewritten = kept.unionByName(changes.select(*cols, "bucket"))
-        staged = self._write_staged(rewritten, f"{namespace}.{table}.buckets", ["bucket"])
+        staged = self._write_staged(rewritten.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
         for name in self._list_dirs(staged):
             final = f"{target}/{name}"
             retired = self._retire(final) if self._exists(final) else None

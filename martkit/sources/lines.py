@@ -20,15 +20,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+def spread_small_scan(df: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
 
     A large table already arrives in many splits and is returned as it is; a small one
     (a few row groups) would otherwise leave most cores idle during CPU-heavy parsing.
+    The spread hashes on the line key, so a later de-duplication of copies finds the
+    rows already partitioned by that key and needs no second shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *keys)
     return df
 
 
