@@ -281,10 +281,9 @@ def visit_detail_wide(layers: Layers) -> DataFrame:
     out = _describe(out, layers, "discharge_disposition_id", "discharge_disposition")
     names = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id", "diagnosis_name"))
     for i in (1, 2, 3):
-        out = out.join(
-            names.select(F.col("diagnosis_id").alias(f"diag_{i}_id"), F.col("diagnosis_name").alias(f"diag_{i}_name")),
-            f"diag_{i}_id",
-            "left",
+        alias = f"_names{i}"
+        out = out.join(names.alias(alias), out[f"diag_{i}_id"] == F.col(f"{alias}.diagnosis_id"), "left").select(
+            *[out[c] for c in out.columns], F.col(f"{alias}.diagnosis_name").alias(f"diag_{i}_name")
         )
     return out.select(
         "encounter_id",

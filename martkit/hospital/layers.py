@@ -29,6 +29,23 @@ ARCHIVES = "landed_archives"
 VERSION_ORDER = ["landed_at", "source_file", "line_no"]
 
 
+def lookup_slot_values(base: DataFrame, small: DataFrame, key: str, value: str, names: list[str]) -> DataFrame:
+    """Add ``names[i]``: ``value`` of the ``small`` row whose ``key`` equals slot i's conformed id.
+
+    The same ``small`` DataFrame is joined once per slot under a different alias, so a
+    broadcast of it is built once and reused by all three joins. ``small`` must hold each
+    key once.
+    """
+    conform = marts.slot_ids()
+    out = base
+    for i, (slot, name) in enumerate(zip(DIAGNOSIS_SLOTS, names)):
+        alias = f"_slot{i}"
+        out = out.join(small.alias(alias), conform(out[slot]) == F.col(f"{alias}.{key}"), "left").select(
+            *[out[c] for c in out.columns], F.col(f"{alias}.{value}").alias(name)
+        )
+    return out
+
+
 @dataclass
 class Layers:
     """Lazy raw, staging and mart DataFrames over landed line tables."""
@@ -163,16 +180,12 @@ class Layers:
         """
         base = df if df is not None else self.current_encounters
         cohort_ids = marts.diabetes_diagnoses(self.dim_diagnosis).select("diagnosis_id").distinct()
-        small = fits_broadcast(cohort_ids)
-        conform = marts.slot_ids()
-        flagged = base
-        for i, slot in enumerate(DIAGNOSIS_SLOTS):
-            hit = cohort_ids.select(F.col("diagnosis_id").alias(f"_dx{i}"), F.lit(True).alias(f"_hit{i}"))
-            hit = F.broadcast(hit) if small else hit
-            flagged = flagged.withColumn(f"_dx{i}", conform(F.col(slot))).join(hit, f"_dx{i}", "left")
-        in_cohort = F.coalesce(*[F.col(f"_hit{i}") for i in range(len(DIAGNOSIS_SLOTS))], F.lit(False))
-        drop = [f"_dx{i}" for i in range(len(DIAGNOSIS_SLOTS))] + [f"_hit{i}" for i in range(len(DIAGNOSIS_SLOTS))]
-        return flagged.withColumn("in_cohort", in_cohort).drop(*drop)
+        hits = cohort_ids.select(F.col("diagnosis_id").alias("_dx"), F.lit(True).alias("_hit"))
+        hits = F.broadcast(hits) if fits_broadcast(cohort_ids) else hits
+        names = [f"_hit{i}" for i in range(len(DIAGNOSIS_SLOTS))]
+        flagged = lookup_slot_values(base, hits, "_dx", "_hit", names)
+        in_cohort = F.coalesce(*[F.col(n) for n in names], F.lit(False))
+        return flagged.withColumn("in_cohort", in_cohort).drop(*names)
 
     def cohort(self) -> DataFrame:
         """Current encounters in the diabetes cohort, each once."""
