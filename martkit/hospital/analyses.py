@@ -16,17 +16,13 @@ from pyspark.sql import functions as F
 
 from martkit.functions.codes import conform_recorded_code
 from martkit.hospital.layers import Layers
-from martkit.hospital.marts import first_description
-from martkit.hospital.schema import MEDICATIONS, READMITTED_30, READMITTED_LATER
+from martkit.hospital.marts import first_description, slot_ids
+from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30, READMITTED_LATER
 from martkit.operators.shaping import bounded_broadcast
 
 USING_STATUSES = ["Steady", "Up", "Down"]
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return (part.cast("double") / whole.cast("double")).alias("share")
-
-
 def _readmit_30_share() -> Column:
     return F.count_if(F.col("readmitted") == READMITTED_30) / F.count(F.lit(1))
 
@@ -169,9 +165,6 @@ def comorbidity_pairs(layers: Layers) -> DataFrame:
     An encounter has at most three slots, so at most three pairs: they are built inside
     the row, and only the pair counts are shuffled.
     """
-    from martkit.hospital.marts import slot_ids
-    from martkit.hospital.schema import DIAGNOSIS_SLOTS
-
     conform = slot_ids()
     ids = F.array_sort(
         F.array_distinct(F.filter(F.array(*[conform(F.col(s)) for s in DIAGNOSIS_SLOTS]), lambda x: x.isNotNull()))
@@ -261,8 +254,6 @@ def a1c_result_outcomes(layers: Layers) -> DataFrame:
 
 def visit_detail_wide(layers: Layers) -> DataFrame:
     """One row per current encounter with lookup descriptions and named conformed diagnoses."""
-    from martkit.hospital.marts import slot_ids
-
     conform = slot_ids()
     base = layers.current_encounters.select(
         "encounter_id",

@@ -13,7 +13,7 @@ from martkit.functions.codes import DIABETES_PREFIX, code_stem, conform_recorded
 from martkit.hospital import ingest
 from martkit.hospital.layers import VERSION_ORDER, Layers
 from martkit.hospital.marts import LOOKUP_DIMENSIONS, diagnosis_members
-from martkit.hospital.schema import DIAGNOSIS_SLOTS, DOMAINS, STAGED_NAMES, STAGED_TYPES
+from martkit.hospital.schema import DIAGNOSIS_SLOTS, DOMAINS, STAGED_NAMES
 from martkit.operators.shaping import bounded_broadcast, first_per_key
 
 # Deliveries landing more than this many hours after their extract day are late.

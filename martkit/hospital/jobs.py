@@ -8,12 +8,10 @@ store tables write them under a fresh folder inside the session's shared folder
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martkit.hospital import analyses, audits, ingest, marts, staging, warehouse
+from martkit.hospital import analyses, audits, ingest, marts, warehouse
 from martkit.hospital.checks import run_quality_checks as _run_checks
 from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKUP_LINES, Layers
 from martkit.hospital.schema import STAGED_NAMES

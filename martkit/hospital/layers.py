@@ -1,4 +1,4 @@
-"""The warehouse's layers as lazy DataFrames over the four landed line tables.
+"""The warehouse's layers as lazy DataFrames over the three landed line tables.
 
 ``Layers`` wires ingest, staging and marts together without storing anything: each
 property is a DataFrame plan, built on first use. Stored builds

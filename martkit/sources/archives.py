@@ -4,7 +4,9 @@ Zip files cannot be split, so the work is parallel across archives. Each archive
 checked in full (every member decompressed, checksums verified) before any member is
 emitted, so an archive either yields all its members or none; a failure becomes a row of
 the side report instead. Members are emitted one at a time, so a task holds at most one
-decompressed member besides the archive bytes it was given.
+decompressed member besides the archive bytes it was given; Arrow input batches are capped
+by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default), so a task never holds
+more archives than that at once (a larger archive travels alone).
 """
 
 from __future__ import annotations

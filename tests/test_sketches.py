@@ -5,8 +5,6 @@ import os
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from martkit.hospital import analyses
 from martkit.hospital.layers import Layers
 from martkit.operators.sketches import approx_distinct, heavy_hitters

@@ -3,8 +3,6 @@
 import io
 import zipfile
 
-from pyspark.sql import functions as F
-
 from martkit.functions import decode_latin1
 from martkit.hospital.ingest import ingest_code_dictionary
 from martkit.sources import archive_errors, archive_members, expand_archives, member_lines, read_lines

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from martkit.hospital.schema import RAW_NAMES
 from martkit.session import fresh_location
 from martkit.streaming import EncounterStreamIngest, daily_landing_volume
 from tests.fixtures import encounter_line, fixture_encounter_lines, line_table
