@@ -89,28 +89,8 @@ def build_warehouse(
     after new files land) instead of keeping the first load. Test failures are written
     to the report and never stop the export.
     """
-    spark = store.spark
     stamp = load_ts if load_ts is not None else F.current_timestamp()
-    for ns in NAMESPACES:
-        store.ensure_namespace(ns)
-
-    raw = {
-        "raw_patient_records": layers.raw_patient_records,
-        "encounter_quarantine": layers.encounter_quarantine,
-        "raw_mappings": layers.raw_mappings,
-        "raw_diagnosis": layers.raw_diagnosis,
-    }
-    for name, df in raw.items():
-        if refresh_raw:
-            store.replace(df, RAW, name)
-        else:
-            store.create_if_absent(df, RAW, name)
-
-    for view, sql in _staging_view_sql(store).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(STAGING, view)} AS {sql}")
-    staged_records = spark.table(store.qualified(STAGING, "stg_patient_records").replace("`", ""))
-    staged_mappings = spark.table(store.qualified(STAGING, "stg_mappings").replace("`", ""))
-    staged_diagnosis = spark.table(store.qualified(STAGING, "stg_diagnosis").replace("`", ""))
+    staged_records, staged_mappings, staged_diagnosis = load_raw_and_staging(layers, store, refresh_raw)
 
     store.replace(marts.dim_admission_types(staged_mappings), MARTS, "dim_admission_types")
     store.replace(marts.dim_admission_sources(staged_mappings), MARTS, "dim_admission_sources")
@@ -137,6 +117,37 @@ def build_warehouse(
     return BuildResult(store, export_path)
 
 
+def load_raw_and_staging(
+    layers: Layers, store: TableStore, refresh_raw: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the raw tables (once, or refreshed) and publish the staging views over them.
+
+    Returns the staged encounter, mapping and dictionary views.
+    """
+    spark = store.spark
+    for ns in NAMESPACES:
+        store.ensure_namespace(ns)
+
+    raw = {
+        "raw_patient_records": layers.raw_patient_records,
+        "encounter_quarantine": layers.encounter_quarantine,
+        "raw_mappings": layers.raw_mappings,
+        "raw_diagnosis": layers.raw_diagnosis,
+    }
+    for name, df in raw.items():
+        if refresh_raw:
+            store.replace(df, RAW, name)
+        else:
+            store.create_if_absent(df, RAW, name)
+
+    for view, sql in _staging_view_sql(store).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(STAGING, view)} AS {sql}")
+    staged_records = spark.table(store.qualified(STAGING, "stg_patient_records").replace("`", ""))
+    staged_mappings = spark.table(store.qualified(STAGING, "stg_mappings").replace("`", ""))
+    staged_diagnosis = spark.table(store.qualified(STAGING, "stg_diagnosis").replace("`", ""))
+    return staged_records, staged_mappings, staged_diagnosis
+
+
 def load_fact_once(layers: Layers, store: TableStore, load_ts: Column | None = None) -> DataFrame:
     """First load of the fact from staged encounters; later calls insert unseen ids only."""
     stamp = load_ts if load_ts is not None else F.current_timestamp()
@@ -155,8 +166,10 @@ def incremental_fact_append(
     with unseen ids; existing rows keep their values and load time.
     """
     before = encounter_lines.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
-    build_warehouse(Layers(before, lookup_lines, code_lines), store)
-    build_warehouse(Layers(encounter_lines, lookup_lines, code_lines), store, refresh_raw=True)
+    for lines, refresh in ((before, False), (encounter_lines, True)):
+        staged_records, _, _ = load_raw_and_staging(Layers(lines, lookup_lines, code_lines), store, refresh)
+        fact = marts.fact_patient_visits(staged_records, F.current_timestamp())
+        store.append_new_keys(fact, MARTS, "fact_patient_visits", "encounter_id")
     return store.read(MARTS, "fact_patient_visits").select(*STAGED_NAMES, "load_ts")
 
 

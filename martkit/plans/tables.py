@@ -13,7 +13,9 @@ mid-write leaves only an unpublished staging folder behind. Tables:
   rewritten.
 
 The store lives under one root folder with a ``<namespace>.db/<table>`` layout, so a new
-session finds every published table again with :meth:`TableStore.attach`.
+session finds every published table again with :meth:`TableStore.attach`. Replaced versions
+are moved to ``_retired/`` rather than deleted, so a reader that started on the old version
+can finish; clearing that folder is left to housekeeping outside the jobs.
 """
 
 from __future__ import annotations
@@ -58,8 +60,8 @@ class TableStore:
             raise OSError(f"could not publish {src} as {dst}")
 
     def _delete_own(self, path: str) -> None:
-        """Remove a staging or retired folder this store created."""
-        if f"/{STAGING}/" in path or f"/{RETIRED}/" in path:
+        """Remove a staging folder this call created (never published data)."""
+        if f"/{STAGING}/" in path:
             self._fs.delete(self._Path(path), True)
 
     def _staging_path(self, label: str) -> str:
@@ -145,10 +147,9 @@ class TableStore:
         """Publish ``df`` as the table's full new content (written first, then swapped in)."""
         staged = self._write_staged(df, f"{namespace}.{table}")
         target = self.path(namespace, table)
-        retired = self._retire(target) if self._exists(target) else None
+        if self._exists(target):
+            self._retire(target)
         self._rename(staged, target)
-        if retired:
-            self._delete_own(retired)
         self._register(namespace, table)
 
     def append_new_keys(self, df: DataFrame, namespace: str, table: str, key: str) -> int:
@@ -246,10 +247,9 @@ class TableStore:
         staged = self._write_staged(rewritten.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
         for name in self._list_dirs(staged):
             final = f"{target}/{name}"
-            retired = self._retire(final) if self._exists(final) else None
+            if self._exists(final):
+                self._retire(final)
             self._rename(f"{staged}/{name}", final)
-            if retired:
-                self._delete_own(retired)
         self._delete_own(staged)
         self._delete_own(change_path)
         self._register(namespace, table)

@@ -10,7 +10,8 @@ file stream. Each micro-batch is handled by ``foreachBatch``:
 5. the rest is appended to the fact.
 
 Every sink is written as a ``batch_id=<n>`` folder: first to a private staging folder,
-then published by a rename that replaces any earlier attempt of the same batch. A batch
+then published by a rename that replaces any earlier attempt of the same batch (which is
+moved to ``_retired/``). A batch
 replayed after a stop (its id is not yet in the checkpoint's commit log) therefore
 rewrites its own output instead of adding to it, and because step 4 only looks at
 earlier batches, the replay makes the same decisions. Progress lives in the checkpoint
@@ -52,7 +53,10 @@ class _BatchSinks:
         df.write.mode("errorifexists").parquet(staged)
         final = self._Path(f"{self.root}/{sink}/batch_id={batch_id}")
         if self._fs.exists(final):
-            self._fs.delete(final, True)
+            # An earlier attempt of this batch: move it aside, then publish the new one.
+            retired = self._Path(f"{self.root}/_retired/{sink}-{batch_id}-{uuid.uuid4().hex}")
+            self._fs.mkdirs(retired.getParent())
+            self._fs.rename(final, retired)
         self._fs.mkdirs(final.getParent())
         if not self._fs.rename(self._Path(staged), final):
             raise OSError(f"could not publish batch {batch_id} of {sink}")
