@@ -35,7 +35,6 @@ from martkit.functions.text import (
     is_strict_integer,
     is_well_formed_csv,
     csv_fields,
-    trim_spaces,
 )
 from martkit.hospital.schema import (
     CODE_LENGTH,
@@ -48,6 +47,7 @@ from martkit.hospital.schema import (
     RAW_NAMES,
 )
 from martkit.operators.shaping import forward_fill
+from martkit.sources.delimited import mark_headers, split_fixed_width
 from martkit.sources.lines import distinct_lines, spread_small_scan
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -182,7 +182,7 @@ def ingest_lookup_mappings(lines: DataFrame, quote_aware: bool = False) -> DataF
         "line_no",
         first.alias("field1"),
         second.alias("field2"),
-    ).withColumn("header", F.when(F.col("field1").isin(*LOOKUP_SECTIONS), F.col("field1")))
+    ).withColumn("header", mark_headers(F.col("field1"), LOOKUP_SECTIONS))
     filled = forward_fill(split, "header", order_by=["line_no"], partition_by=["source_file"])
     return filled.where(is_digits(F.col("field1"))).select(
         "source_file",
@@ -203,9 +203,7 @@ def ingest_code_dictionary(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(decode_latin1("line"), r"\r\z", "")
     decoded = lines.select("source_file", "line_no", text.alias("text"))
+    layout = [("diagnosis_id", CODE_START, CODE_LENGTH), ("diagnosis_name", NAME_START, NAME_LENGTH)]
     return decoded.where(~F.col("text").rlike(r"^ *\z")).select(
-        "source_file",
-        "line_no",
-        trim_spaces(F.substring("text", CODE_START, CODE_LENGTH)).alias("diagnosis_id"),
-        trim_spaces(F.substring("text", NAME_START, NAME_LENGTH)).alias("diagnosis_name"),
+        "source_file", "line_no", *split_fixed_width(F.col("text"), layout)
     )

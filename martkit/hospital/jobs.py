@@ -10,6 +10,7 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.hospital import analyses, audits, ingest, marts, warehouse
 from martkit.hospital.checks import run_quality_checks as _run_checks
@@ -30,6 +31,7 @@ def _layers(spark: SparkSession, folder: str) -> Layers:
 
 
 def _store(spark: SparkSession, kind: str) -> TableStore:
+    """A store in a fresh folder; its namespaces are prefixed with ``kind`` (letters and _)."""
     return TableStore(spark, fresh_location(spark, kind), prefix=f"{kind}_")
 
 
@@ -291,3 +293,30 @@ def readmission_risk_scores(spark: SparkSession, folder: str, cutoff: str = DEFA
 
     current = _layers(spark, folder).current_encounters
     return risk_scores(current, cutoff, f"{fresh_location(spark, 'model')}/readmission")
+
+
+# ---- builds from zip deliveries ----------------------------------------------------------
+def archived_encounter_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter extract lines of the CSV members of every readable landed archive.
+
+    Each member is one extract file: ``source_file`` is ``<archive_path>/<member_name>``
+    and ``landed_at`` is the archive's landing time.
+    """
+    from martkit.sources.archives import member_lines
+
+    archives = read_table(spark, folder, ARCHIVES)
+    members = archive_members(expand_archives(archives))
+    lines = member_lines(members, r"(?i)\.csv\z").join(archives.select("archive_path", "landed_at"), "archive_path")
+    return lines.select(
+        F.concat_ws("/", "archive_path", "member_name").alias("source_file"), "line_no", "line", "landed_at"
+    )
+
+
+def warehouse_build_from_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole build with encounters taken from the landed zip deliveries."""
+    layers = Layers(
+        archived_encounter_lines(spark, folder),
+        read_table(spark, folder, LOOKUP_LINES),
+        read_table(spark, folder, CODE_LINES),
+    )
+    return warehouse.build_warehouse(layers, _store(spark, "archive_warehouse")).row_counts()

@@ -141,7 +141,7 @@ def load_raw_and_staging(
             store.create_if_absent(df, RAW, name)
 
     for view, sql in _staging_view_sql(store).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(STAGING, view)} AS {sql}")
+        store.publish_view(STAGING, view, sql)
     staged_records = spark.table(store.qualified(STAGING, "stg_patient_records").replace("`", ""))
     staged_mappings = spark.table(store.qualified(STAGING, "stg_mappings").replace("`", ""))
     staged_diagnosis = spark.table(store.qualified(STAGING, "stg_diagnosis").replace("`", ""))

@@ -90,6 +90,11 @@ class TableStore:
         else:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(namespace, table)}'")
 
+    def publish_view(self, namespace: str, view: str, sql: str) -> None:
+        """Expose a query over stored tables under a name, without storing rows."""
+        self.ensure_namespace(namespace)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, view)} AS {sql}")
+
     def attach(self, namespaces: Sequence[str]) -> list[str]:
         """Register every published table of ``namespaces`` in this session; return their names."""
         found = []

@@ -56,3 +56,24 @@ def test_expand_archives(spark):
     assert sorted(r.archive_path for r in archive_errors(expanded).collect()) == ["bad.zip", "cut.zip"]
     lines = member_lines(archive_members(expanded), r"\.csv\z").collect()
     assert [(r.line_no, r.line) for r in lines] == [(1, "a,b"), (2, "c,d")]
+
+
+def test_read_typed_csv_round_trip(spark, tmp_path):
+    from martkit.sources import read_typed_csv
+
+    (tmp_path / "a.csv").write_text('id,name,n\r\n1,"Smith, J",3\r\n2,?,?\r\n3,"say ""hi""",\r\nx,bad,1\r\n')
+    df = read_typed_csv(spark, str(tmp_path / "a.csv"), "id int, name string, n int")
+    rows = sorted((tuple(r) for r in df.collect()), key=repr)
+    assert (1, "Smith, J", 3, None) in rows
+    assert (2, None, None, None) in rows
+    assert (3, 'say "hi"', None, None) in rows
+    assert any(r[3] == "x,bad,1" for r in rows)
+
+
+def test_read_encoded_lines_and_fixed_width(spark, tmp_path):
+    from martkit.sources import read_encoded_lines, split_fixed_width
+
+    (tmp_path / "codes.txt").write_bytes("V08   Caf\xe9 \xa0\n4281  Heart\n".encode("latin-1"))
+    lines = read_encoded_lines(spark, str(tmp_path / "codes.txt"))
+    cut = lines.select("line_no", *split_fixed_width(lines["line"], [("code", 1, 5), ("name", 6, 1000)]))
+    assert sorted(tuple(r) for r in cut.collect()) == [(1, "V08", "Caf\xe9"), (2, "4281", "Heart")]
