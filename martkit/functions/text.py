@@ -98,6 +98,16 @@ def csv_fields_lenient(line: Column) -> Column:
     return _split(line, _LENIENT_CAPTURE)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``text`` ('YYYY-MM-DD HH:MM:SS') read as UTC, whatever the session zone."""
+    return F.to_utc_timestamp(F.to_timestamp(F.lit(text)), F.current_timezone())
+
+
 def is_strict_integer(text: Column, kind: str = "int") -> Column:
     """True when the text is a plain decimal integer (optional minus, digits) that fits."""
     return text.rlike(r"^-?[0-9]+\z") & text.try_cast(kind).isNotNull()

@@ -49,7 +49,7 @@ def late_extract_files(encounter_lines: DataFrame, late_after_hours: float = LAT
     name = F.substring_index(F.col("source_file"), "/", -1)
     digits = F.regexp_extract(name, r"(?:extract|correction)_([0-9]{8})", 1)
     day = F.to_date(F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")))
-    hours = (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.to_timestamp(F.col("extract_day")))) / 3.6e9
+    hours = (F.unix_micros(F.col("landed_at")) - F.unix_date(F.col("extract_day")).cast("bigint") * 86_400_000_000) / 3.6e9
     return (
         files.withColumn("extract_day", day)
         .withColumn("lateness_hours", hours.cast("double"))

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.text import utc_instant
 from martkit.hospital.schema import MEDICATIONS, READMITTED_30, STAGED_TYPES
 
 EXCLUDED = ("encounter_id", "patient_id", "readmitted")
@@ -74,7 +75,7 @@ def readmission_pipeline() -> Pipeline:
 
 def split_by_landing(current: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Current encounters landed before ``cutoff`` (training) and the rest (test)."""
-    before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("landed_at") < utc_instant(cutoff)
     return current.where(before), current.where(~before)
 
 
@@ -116,7 +117,7 @@ def _materialized_features(current: DataFrame, cutoff: str) -> DataFrame:
     from martkit.session import shared_dir
 
     shared_dir(current.sparkSession)
-    flagged = current.withColumn("_train", F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    flagged = current.withColumn("_train", F.col("landed_at") < utc_instant(cutoff))
     return readmission_features(flagged, keep=("_train",)).checkpoint(eager=True)
 
 

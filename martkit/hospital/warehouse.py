@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.text import utc_instant
 from martkit.hospital import marts
 from martkit.hospital.checks import run_quality_checks
 from martkit.hospital.layers import VERSION_ORDER, Layers
@@ -165,7 +166,7 @@ def incremental_fact_append(
     The second run refreshes raw and staging from all lines and inserts only encounters
     with unseen ids; existing rows keep their values and load time.
     """
-    before = encounter_lines.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    before = encounter_lines.where(F.col("landed_at") < utc_instant(cutoff))
     for lines, refresh in ((before, False), (encounter_lines, True)):
         staged_records, _, _ = load_raw_and_staging(Layers(lines, lookup_lines, code_lines), store, refresh)
         fact = marts.fact_patient_visits(staged_records, F.current_timestamp())

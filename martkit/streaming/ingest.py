@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martkit.functions.text import utc_day
 from martkit.hospital import ingest, staging
 from martkit.hospital.schema import STAGED_NAMES
 from martkit.operators.shaping import first_per_key
@@ -152,7 +153,7 @@ def daily_landing_volume(ingest_run: EncounterStreamIngest) -> DataFrame:
     Built from the stream's per-file statistics and its fact (each id's earliest good
     line), so it is current as of the last completed batch.
     """
-    stats = ingest_run.sinks.read("file_stats").withColumn("landing_day", F.to_date("landed_at"))
+    stats = ingest_run.sinks.read("file_stats").withColumn("landing_day", utc_day(F.col("landed_at")))
     per_day = stats.groupBy("landing_day").agg(
         F.count_distinct("source_file").alias("files"),
         F.sum("lines").cast("bigint").alias("lines"),
@@ -161,7 +162,7 @@ def daily_landing_volume(ingest_run: EncounterStreamIngest) -> DataFrame:
     )
     first_seen = (
         ingest_run.sinks.read("fact")
-        .groupBy(F.to_date("landed_at").alias("landing_day"))
+        .groupBy(utc_day(F.col("landed_at")).alias("landing_day"))
         .agg(F.count(F.lit(1)).alias("new_encounters"))
     )
     return per_day.join(first_seen, "landing_day", "left").select(

@@ -66,6 +66,7 @@ def test_readmission_model_beats_chance_on_later_encounters(spark, data_root):
 def test_incremental_append_inserts_unseen_ids_only(spark, data_root):
     from pyspark.sql import functions as F
 
+    from martkit.functions.text import utc_instant
     from martkit.hospital.layers import Layers
     from martkit.hospital.schema import STAGED_NAMES
 
@@ -76,7 +77,7 @@ def test_incremental_append_inserts_unseen_ids_only(spark, data_root):
     assert 1 <= len(stamps) <= 2
     layers = Layers.from_folder(spark, folder)
     staged = layers.staged_records
-    first = staged.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff))).select(*STAGED_NAMES)
+    first = staged.where(F.col("landed_at") < utc_instant(cutoff)).select(*STAGED_NAMES)
     later = staged.join(first.select("encounter_id").distinct(), "encounter_id", "left_anti").select(*STAGED_NAMES)
     expected = first.unionByName(later)
     plain = got.drop("load_ts")
