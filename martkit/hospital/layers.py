@@ -99,6 +99,15 @@ class Layers:
         self.__dict__["raw_patient_records"] = self.raw_patient_records.checkpoint(eager=True)
         return self
 
+    def with_current_encounters(self, current: DataFrame) -> "Layers":
+        """Use stored current encounters (such as a merged fact) instead of re-deriving them.
+
+        ``current`` must hold one row per encounter id with the staged columns; analyses
+        then read it instead of parsing the landed lines.
+        """
+        self.__dict__["current_encounters"] = current
+        return self
+
     # ---- staging -----------------------------------------------------------
     @cached_property
     def staged_records(self) -> DataFrame:

@@ -97,3 +97,20 @@ def test_export_csv_keeps_spaces_and_quotes(spark, tmp_path):
     out = export_file(df, str(tmp_path / "out.csv"), single_file=True)
     back = spark.read.option("header", True).option("escape", '"').csv(out).collect()
     assert back[0].v == ' padded "quoted", text '
+
+
+def test_analyses_can_read_a_stored_merged_fact(spark, data_root):
+    import os
+
+    from martkit.hospital import analyses
+    from martkit.hospital.layers import Layers
+    from martkit.hospital.warehouse import upsert_fact
+
+    folder = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, fresh_location(spark, "merged-fact"))
+    upsert_fact(Layers.from_folder(spark, folder), store)
+    stored = Layers.from_folder(spark, folder).with_current_encounters(store.read("marts", "fact_current"))
+    lazy = Layers.from_folder(spark, folder)
+    a = analyses.patient_utilization(stored)
+    b = analyses.patient_utilization(lazy)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
