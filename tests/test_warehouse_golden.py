@@ -118,3 +118,23 @@ def test_copies_count_once(spark):
     layers = Layers(doubled, lookup_table(spark), dictionary_table(spark))
     assert layers.raw_patient_records.count() == len(lines) - 1
     assert layers.current_encounters.count() == len(lines) - 1
+
+
+def test_results_do_not_depend_on_partition_count(spark, smallest):
+    from martkit.hospital import analyses
+
+    def snapshot():
+        layers = Layers.from_folder(spark, smallest)
+        return (
+            sorted(tuple(r) for r in layers.bridge.collect()),
+            sorted(tuple(r) for r in analyses.top_diagnoses_per_age_band(layers).collect()),
+            sorted(tuple(r) for r in layers.dim_diagnosis.collect()),
+        )
+
+    before = snapshot()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
