@@ -72,9 +72,10 @@ def encounter_version_changes(layers: Layers) -> DataFrame:
 
     Versions are an encounter's good lines in (landed_at, source_file, line_no) order; a
     window per encounter id pairs each version with the one before it. Encounters have few
-    versions, so the window's groups stay small.
+    versions, so the window's groups stay small. Copies of a line sit next to each other in
+    that order and differ in nothing, so they need no removal first.
     """
-    records = layers.staged_records
+    records = layers.staged_lines_with_copies
     compared = [c for c in STAGED_NAMES if c != "encounter_id"]
     snapshot = F.struct(*[_as_text(c).alias(c) for c in compared], "source_file", "line_no")
     window = Window.partitionBy("encounter_id").orderBy(*VERSION_ORDER)

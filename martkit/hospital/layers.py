@@ -153,6 +153,17 @@ class Layers:
         )
 
     # ---- current encounters ------------------------------------------------
+    @cached_property
+    def staged_lines_with_copies(self) -> DataFrame:
+        """Staged rows of every good line, copies not removed (no shuffle).
+
+        For computations where a copy changes nothing - the latest version of an id, or
+        differences between consecutive versions - this saves the copy-removal shuffle.
+        """
+        return staging.stage_patient_records(
+            self.classified_lines.where(F.col("kind") == ingest.KIND_GOOD).drop("line", "kind", "reason", "bad_column")
+        )
+
     @cached_property
     def current_encounters(self) -> DataFrame:
         """One row per encounter id: its latest landed version (staged columns, provenance).
@@ -160,10 +171,7 @@ class Layers:
         Copies of a line are equal, so they need no separate de-duplication here: the
         latest-version pick keeps exactly one row per id either way.
         """
-        good = staging.stage_patient_records(
-            self.classified_lines.where(F.col("kind") == ingest.KIND_GOOD).drop("line", "kind", "reason", "bad_column")
-        )
-        return latest_per_key(good, ["encounter_id"], VERSION_ORDER)
+        return latest_per_key(self.staged_lines_with_copies, ["encounter_id"], VERSION_ORDER)
 
     def current_slot_ids(
         self, carry: tuple[str, ...] = (), distinct_per_encounter: bool = True, restore_zeros: bool = False
