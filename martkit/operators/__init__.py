@@ -9,10 +9,12 @@ from martkit.operators.quality import (
     count_unique_failures,
     quality_report,
 )
+from martkit.operators.sketches import approx_distinct, approx_percentiles, heavy_hitters
 from martkit.operators.shaping import (
     anti_join_new,
     bounded_broadcast,
     first_per_key,
+    fits_broadcast,
     forward_fill,
     latest_per_key,
     lookup_join,
@@ -20,6 +22,9 @@ from martkit.operators.shaping import (
 )
 
 __all__ = [
+    "approx_distinct",
+    "approx_percentiles",
+    "heavy_hitters",
     "check_not_null",
     "check_relationship",
     "check_unique",
@@ -30,6 +35,7 @@ __all__ = [
     "anti_join_new",
     "bounded_broadcast",
     "first_per_key",
+    "fits_broadcast",
     "forward_fill",
     "latest_per_key",
     "lookup_join",
