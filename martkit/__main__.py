@@ -38,7 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(found)))
+        width = max(len(n) for n in found)
+        for name in sorted(found):
+            summary = (found[name].__doc__ or "").strip().splitlines()[0] if found[name].__doc__ else ""
+            print(f"{name.ljust(width)}  {summary}")
         return 0
     if args.job not in found or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; use --list")

@@ -37,63 +37,78 @@ def _store(spark: SparkSession, kind: str) -> TableStore:
 
 # ---- ingest and staging ------------------------------------------------------------
 def ingest_encounter_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw encounter table: each distinct good extract line typed into the 50 declared columns."""
     return _layers(spark, folder).raw_patient_records
 
 
 def quarantine_encounter_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines rejected by ingest, with the reason and first bad column, for repair."""
     return _layers(spark, folder).encounter_quarantine
 
 
 def ingest_lookup_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lookup rows: each id line of the sectioned file with the section it falls under."""
     return _layers(spark, folder).raw_mappings
 
 
 def ingest_lookup_mappings_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lookup rows read as CSV, so quoted descriptions with commas arrive whole."""
     return ingest.ingest_lookup_mappings(read_table(spark, folder, LOOKUP_LINES), quote_aware=True)
 
 
 def stage_lookup_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lookup rows: section names and descriptions trimmed of (no-break) spaces."""
     return _layers(spark, folder).staged_mappings
 
 
 def ingest_code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged diagnosis dictionary: code and name cut from each Latin-1 fixed-width line."""
     return _layers(spark, folder).staged_diagnosis
 
 
 def stage_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged encounters: standard column names, values unchanged, with line provenance."""
     return _layers(spark, folder).staged_records.select(*STAGED_NAMES, "source_file", "line_no")
 
 
 def expand_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of every readable landed zip archive, with their decompressed bytes."""
     return archive_members(expand_archives(read_table(spark, folder, ARCHIVES)))
 
 
 # ---- marts ---------------------------------------------------------------------------
 def build_dim_admission_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission type dimension from its lookup section."""
     return _layers(spark, folder).dim_admission_types
 
 
 def build_dim_admission_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission source dimension from its lookup section."""
     return _layers(spark, folder).dim_admission_sources
 
 
 def build_dim_discharge_dispositions(spark: SparkSession, folder: str) -> DataFrame:
+    """Discharge disposition dimension from its lookup section."""
     return _layers(spark, folder).dim_discharge_dispositions
 
 
 def build_dim_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis dimension: one row per conformed id, named by its first member code."""
     return _layers(spark, folder).dim_diagnosis
 
 
 def build_bridge_visit_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter-to-diagnosis bridge: one row per filled slot, conformed to the dimension's id."""
     return _layers(spark, folder).bridge
 
 
 def bridge_restored_leading_zeros(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge variant that reads one- or two-digit codes with their leading zeros restored."""
     return marts.bridge_visit_diagnosis(_layers(spark, folder).staged_records, restore_zeros=True)
 
 
 def load_fact_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the stored encounter fact, every staged line stamped with the load time."""
     return warehouse.load_fact_once(_layers(spark, folder), _store(spark, "fact"))
 
 
@@ -107,10 +122,12 @@ def _stored_export(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def export_diabetes_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes cohort export (one row per matching slot), stored and written as CSV."""
     return _stored_export(spark, _layers(spark, folder).export, "export_diabetes_stats")
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of the warehouse's 22 declared tests, one row per test."""
     layers = _layers(spark, folder).with_stored_records()
     tables = {
         "dim_admission_types": layers.dim_admission_types,
@@ -126,11 +143,13 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- stored builds ---------------------------------------------------------------------
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Full stored build on a fresh catalog; one row per stored table with its row count."""
     result = warehouse.build_warehouse(_layers(spark, folder), _store(spark, "warehouse"))
     return result.row_counts()
 
 
 def incremental_fact_append(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Fact loaded from lines landed before the cutoff, then rerun with all lines: unseen ids only."""
     return warehouse.incremental_fact_append(
         spark,
         read_table(spark, folder, ENCOUNTER_LINES),
@@ -142,145 +161,180 @@ def incremental_fact_append(spark: SparkSession, folder: str, cutoff: str = DEFA
 
 
 def upsert_fact_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fact merged so each encounter id holds its latest landed version."""
     return warehouse.upsert_fact(_layers(spark, folder), _store(spark, "upsert"))
 
 
 # ---- analyses ------------------------------------------------------------------------
 def admission_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes-cohort encounters and patients by admission source and type."""
     return analyses.admission_mix(_layers(spark, folder))
 
 
 def discharge_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes-cohort encounters, mean stay and 30-day readmission share by discharge disposition."""
     return analyses.discharge_outcomes(_layers(spark, folder))
 
 
 def diagnosis_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct encounters by diagnosis category, id and age band, with subtotals."""
     return analyses.diagnosis_drilldown(_layers(spark, folder))
 
 
 def cohort_summary_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes-cohort counts and stay statistics by age band, stored and written as CSV."""
     return _stored_export(spark, analyses.cohort_summary_by_age(_layers(spark, folder)), "cohort_summary_by_age")
 
 
 def treatment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters by medication, its status, age band, gender and readmission outcome."""
     return analyses.treatment_outcomes(_layers(spark, folder))
 
 
 def readmission_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters and 30-day readmission share per conformed diagnosis id."""
     return analyses.readmission_by_diagnosis(_layers(spark, folder))
 
 
 def length_of_stay_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Length-of-stay statistics (with exact lower median) per conformed diagnosis id."""
     return analyses.length_of_stay_by_diagnosis(_layers(spark, folder))
 
 
 def top_diagnoses_per_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent conformed diagnoses in each age band."""
     return analyses.top_diagnoses_per_age_band(_layers(spark, folder))
 
 
 def primary_diagnosis_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters by conformed primary diagnosis with their share and readmission share."""
     return analyses.primary_diagnosis_mix(_layers(spark, folder))
 
 
 def comorbidity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters per pair of distinct conformed diagnoses recorded together."""
     return analyses.comorbidity_pairs(_layers(spark, folder))
 
 
 def diabetes_cohort_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per diabetes-cohort patient: encounters, days in hospital, any 30-day readmission."""
     return analyses.diabetes_cohort_patients(_layers(spark, folder))
 
 
 def patient_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient: encounters, days in hospital, prior inpatient visits, 30-day readmissions."""
     return analyses.patient_utilization(_layers(spark, folder))
 
 
 def encounters_per_patient_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of patients by their number of current encounters."""
     return analyses.encounters_per_patient_histogram(_layers(spark, folder))
 
 
 def medication_usage_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age band and medication: encounters using it and their share of the band."""
     return analyses.medication_usage_by_age(_layers(spark, folder))
 
 
 def a1c_result_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes-cohort encounters by A1C result and medication change, with readmission share."""
     return analyses.a1c_result_outcomes(_layers(spark, folder))
 
 
 def visit_detail_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per current encounter with lookup descriptions and named diagnoses."""
     return analyses.visit_detail_wide(_layers(spark, folder))
 
 
 def specialty_payer_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Current encounters, patients and mean stay by admitting specialty and payer."""
     return analyses.specialty_payer_mix(_layers(spark, folder))
 
 
 def readmission_by_prior_inpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission shares by the number of inpatient visits in the prior year."""
     return analyses.readmission_by_prior_inpatient(_layers(spark, folder))
 
 
 def approx_distinct_patients_by_disposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters and sketched distinct patients per discharge disposition."""
     return analyses.approx_distinct_patients_by_disposition(_layers(spark, folder))
 
 
 def approx_stay_percentiles_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile stay per conformed diagnosis id."""
     return analyses.approx_stay_percentiles_by_diagnosis(_layers(spark, folder))
 
 
 def approx_top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent conformed diagnosis ids, counted in bounded memory."""
     return analyses.approx_top_diagnoses(_layers(spark, folder))
 
 
 # ---- audits --------------------------------------------------------------------------
 def file_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, copies, header, good and bad lines and encounters, to reconcile loads."""
     return audits.file_landing_audit(_layers(spark, folder))
 
 
 def late_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each file's extract day to its landing, flagging deliveries over a week late."""
     return audits.late_extract_files(read_table(spark, folder, ENCOUNTER_LINES))
 
 
 def encounter_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-level changes between consecutive landed versions of each encounter."""
     return audits.encounter_version_changes(_layers(spark, folder))
 
 
 def encounter_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter ids whose landed versions disagree on the patient."""
     return audits.encounter_identity_conflicts(_layers(spark, folder))
 
 
 def diagnosis_orphan_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge diagnosis ids missing from the dictionary, with row and encounter counts."""
     return audits.diagnosis_orphan_codes(_layers(spark, folder))
 
 
 def lookup_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup ids on fact rows that have no dimension row, per key column and value."""
     return audits.lookup_orphan_keys(_layers(spark, folder))
 
 
 def domain_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged categorical values outside their documented domain, with row counts."""
     return audits.domain_value_violations(_layers(spark, folder))
 
 
 def dictionary_duplicate_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary codes listed more than once, with their competing names."""
     return audits.dictionary_duplicate_codes(_layers(spark, folder))
 
 
 def category_rank_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed ids whose lowest-rank member codes tie, and the code the dimension chose."""
     return audits.category_rank_ties(_layers(spark, folder))
 
 
 def short_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded codes whose dropped leading zeros send them to the wrong category."""
     return audits.short_code_collisions(_layers(spark, folder))
 
 
 def lookup_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup ids listed more than once within a section, with their descriptions."""
     return audits.lookup_description_conflicts(_layers(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every staged encounter column."""
     return audits.column_null_profile(_layers(spark, folder))
 
 
 # ---- readmission model -------------------------------------------------------------------
 def readmission_risk_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Train the 30-day readmission model on earlier encounters; test-set size, rate and AUC."""
     from martkit.hospital.model import fit_readmission_model
 
     current = _layers(spark, folder).current_encounters
@@ -289,6 +343,7 @@ def readmission_risk_model(spark: SparkSession, folder: str, cutoff: str = DEFAU
 
 
 def readmission_risk_scores(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Estimated 30-day readmission probability for every current encounter."""
     from martkit.hospital.model import risk_scores
 
     current = _layers(spark, folder).current_encounters
