@@ -18,7 +18,6 @@ from martkit.functions.codes import conform_recorded_code
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import first_description, slot_ids
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30, READMITTED_LATER
-from martkit.operators.shaping import bounded_broadcast
 
 USING_STATUSES = ["Steady", "Up", "Down"]
 
@@ -30,7 +29,7 @@ def _readmit_30_share() -> Column:
 def _describe(df: DataFrame, layers: Layers, section: str, name: str) -> DataFrame:
     """Left join the first description of each lookup id, as column ``name``."""
     desc = first_description(layers.staged_mappings, section).withColumnRenamed("description", name)
-    return df.join(bounded_broadcast(desc), section, "left")
+    return df.join(layers.lookup_sized(desc), section, "left")
 
 
 def admission_mix(layers: Layers) -> DataFrame:
@@ -66,7 +65,7 @@ def diagnosis_drilldown(layers: Layers) -> DataFrame:
     (category), 3 the grand total. Only ids present in the diagnosis dimension count.
     """
     pairs = layers.current_slot_ids(carry=("age",))
-    known = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id"))
+    known = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id"))
     pairs = pairs.join(known, "diagnosis_id", "left_semi").withColumn(
         "category", F.substring("diagnosis_id", 1, 3)
     )
@@ -102,7 +101,7 @@ def treatment_outcomes(layers: Layers) -> DataFrame:
 
 
 def _named(df: DataFrame, layers: Layers) -> DataFrame:
-    names = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id", "diagnosis_name"))
+    names = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id", "diagnosis_name"))
     return df.join(names, "diagnosis_id", "left")
 
 
@@ -270,7 +269,7 @@ def visit_detail_wide(layers: Layers) -> DataFrame:
     out = _describe(base, layers, "admission_type_id", "admission_type")
     out = _describe(out, layers, "admission_source_id", "admission_source")
     out = _describe(out, layers, "discharge_disposition_id", "discharge_disposition")
-    names = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id", "diagnosis_name"))
+    names = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id", "diagnosis_name"))
     for i in (1, 2, 3):
         alias = f"_names{i}"
         out = out.join(names.alias(alias), out[f"diag_{i}_id"] == F.col(f"{alias}.diagnosis_id"), "left").select(

@@ -120,7 +120,7 @@ def encounter_identity_conflicts(layers: Layers) -> DataFrame:
 
 def diagnosis_orphan_codes(layers: Layers) -> DataFrame:
     """Bridge diagnosis ids with no dictionary entry: bridge rows and distinct encounters."""
-    known = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id"))
+    known = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id"))
     orphans = layers.bridge.join(known, "diagnosis_id", "left_anti")
     return orphans.groupBy("diagnosis_id").agg(
         F.count(F.lit(1)).alias("bridge_rows"),
@@ -202,7 +202,7 @@ def short_code_collisions(layers: Layers, detail_prefix: str = DIABETES_PREFIX)
         "slot_rows",
         F.when(stem.rlike(r"^[0-9]+\z"), F.rpad(F.lpad(stem, 3, "0"), 5, "0")).alias("padded_id"),
     )
-    known = bounded_broadcast(layers.dim_diagnosis.select("diagnosis_id"))
+    known = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id"))
     flagged = counted.join(
         known.select(F.col("diagnosis_id"), F.lit(True).alias("id_in_dictionary")), "diagnosis_id", "left"
     ).join(

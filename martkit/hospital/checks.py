@@ -46,6 +46,10 @@ DECLARED_CHECKS: list[Check] = [
 DIMENSION_TABLES = ("dim_admission_types", "dim_admission_sources", "dim_discharge_dispositions", "dim_diagnosis")
 
 
-def run_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Failures per declared test over the tables of one build."""
-    return quality_report(tables, DECLARED_CHECKS, small_tables=DIMENSION_TABLES)
+def run_quality_checks(tables: dict[str, DataFrame], bounds: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Failures per declared test over the tables of one build.
+
+    ``bounds`` maps dimension names to the line table each is derived from, whose row
+    count then stands in for the dimension's in the broadcast size check.
+    """
+    return quality_report(tables, DECLARED_CHECKS, small_tables=DIMENSION_TABLES, bounds=bounds)

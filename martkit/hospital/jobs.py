@@ -138,7 +138,13 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
         "bridge_patient_visits_diagnosis": layers.bridge,
         "export_diabetes_stats": layers.export,
     }
-    return _run_checks(tables)
+    bounds = {
+        "dim_admission_types": layers.lookup_lines,
+        "dim_admission_sources": layers.lookup_lines,
+        "dim_discharge_dispositions": layers.lookup_lines,
+        "dim_diagnosis": layers.code_lines,
+    }
+    return _run_checks(tables, bounds)
 
 
 # ---- stored builds ---------------------------------------------------------------------

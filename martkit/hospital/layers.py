@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.hospital import ingest, marts, staging
 from martkit.hospital.schema import DIAGNOSIS_SLOTS
-from martkit.operators.shaping import fits_broadcast, latest_per_key
+from martkit.operators.shaping import bounded_broadcast, fits_broadcast, latest_per_key
 from martkit.sources.lines import read_table, spread_small_scan
 
 # The landed line tables the warehouse reads.
@@ -87,6 +87,14 @@ class Layers:
     def raw_diagnosis(self) -> DataFrame:
         return ingest.ingest_code_dictionary(self.code_lines)
 
+    def dictionary_sized(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df`` (derived from the dictionary without adding rows) if the dictionary is small."""
+        return bounded_broadcast(df, bounded_by=self.code_lines)
+
+    def lookup_sized(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df`` (derived from the lookup file without adding rows) if that file is small."""
+        return bounded_broadcast(df, bounded_by=self.lookup_lines)
+
     def with_stored_records(self) -> "Layers":
         """Cut the lineage of the parsed raw records with a checkpoint in the shared folder.
 
@@ -198,7 +206,7 @@ class Layers:
         base = df if df is not None else self.current_encounters
         cohort_ids = marts.diabetes_diagnoses(self.dim_diagnosis).select("diagnosis_id").distinct()
         hits = cohort_ids.select(F.col("diagnosis_id").alias("_dx"), F.lit(True).alias("_hit"))
-        hits = F.broadcast(hits) if fits_broadcast(cohort_ids) else hits
+        hits = F.broadcast(hits) if fits_broadcast(self.code_lines) else hits
         names = [f"_hit{i}" for i in range(len(DIAGNOSIS_SLOTS))]
         flagged = lookup_slot_values(base, hits, "_dx", "_hit", names)
         in_cohort = F.coalesce(*[F.col(n) for n in names], F.lit(False))

@@ -114,7 +114,14 @@ def build_warehouse(
     export_file(store.read(EXPORTS, "export_diabetes_stats"), export_path, export_format)
 
     tables["export_diabetes_stats"] = store.read(EXPORTS, "export_diabetes_stats")
-    store.replace(run_quality_checks(tables), MARTS, "quality_report")
+    raw_mappings, raw_diagnosis = store.read(RAW, "raw_mappings"), store.read(RAW, "raw_diagnosis")
+    bounds = {
+        "dim_admission_types": raw_mappings,
+        "dim_admission_sources": raw_mappings,
+        "dim_discharge_dispositions": raw_mappings,
+        "dim_diagnosis": raw_diagnosis,
+    }
+    store.replace(run_quality_checks(tables, bounds), MARTS, "quality_report")
     return BuildResult(store, export_path)
 
 

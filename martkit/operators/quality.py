@@ -69,14 +69,22 @@ class Check:
     parent_field: str | None = None
 
 
-def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check], small_tables: Sequence[str] = ()) -> DataFrame:
+def quality_report(
+    tables: dict[str, DataFrame],
+    checks: Sequence[Check],
+    small_tables: Sequence[str] = (),
+    bounds: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Count failures of every check: ``(table_name, column_name, check_name, failures, passed)``.
 
     Checks are grouped per table so each table is scanned once for all of its not-null
     checks and its relationships to small parents: ``small_tables`` names parents of a
     known small size (dimensions), whose keys are broadcast after a size check and looked
-    up in place. Uniqueness and relationships to large parents shuffle on the key.
+    up in place; ``bounds`` may give, per small table, the table it derives from without
+    adding rows, which is counted instead. Uniqueness and relationships to large parents
+    shuffle on the key.
     """
+    bounds = bounds or {}
     parts = []
     for table in dict.fromkeys(c.table for c in checks):
         own = [c for c in checks if c.table == table]
@@ -96,7 +104,9 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check], small_
                     .withColumn(flag, F.lit(True))
                 )
                 looked_up = looked_up.join(
-                    bounded_broadcast(keys), F.col(check.column) == F.col(f"_key_{i}"), "left"
+                    bounded_broadcast(keys, bounded_by=bounds.get(check.parent)),
+                    F.col(check.column) == F.col(f"_key_{i}"),
+                    "left",
                 )
                 counts.append((check, F.count_if(F.col(check.column).isNotNull() & F.col(flag).isNull())))
         if counts:

@@ -78,13 +78,18 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return verdicts[max_rows]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    Beyond the bound the DataFrame is returned unmarked, and joins against it shuffle both
-    sides on the key as usual.
+    ``bounded_by`` may name a DataFrame whose row count bounds ``df``'s (the table ``df``
+    is derived from by filters, projections, aggregates or windows, which never add rows);
+    that table is counted instead, once, however many tables derive from it. Beyond the
+    bound the DataFrame is returned unmarked, and joins against it shuffle both sides on
+    the key as usual.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(bounded_by if bounded_by is not None else df, max_rows) else df
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
