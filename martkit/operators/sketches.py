@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The heavy-hitter summary runs in Python workers; ship this module's code with the task
+# so the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HLL sketch size (log2 of the number of buckets). 2^14 buckets give a relative standard
 # error under 1%; small sets are held exactly by the sketch's list and set modes.
 HLL_LG_K = 14

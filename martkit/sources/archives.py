@@ -12,13 +12,19 @@ more archives than that at once (a larger archive travels alone).
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The expansion runs in Python workers; ship this module's code with the task so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EXPANDED_SCHEMA = (
     "archive_path string, member_name string, member_size bigint, content binary, error string"
 )
