@@ -77,3 +77,27 @@ def test_read_encoded_lines_and_fixed_width(spark, tmp_path):
     lines = read_encoded_lines(spark, str(tmp_path / "codes.txt"))
     cut = lines.select("line_no", *split_fixed_width(lines["line"], [("code", 1, 5), ("name", 6, 1000)]))
     assert sorted(tuple(r) for r in cut.collect()) == [(1, "V08", "Caf\xe9"), (2, "4281", "Heart")]
+
+
+def test_worker_code_runs_outside_the_repository(tmp_path, smallest):
+    """Python-worker steps must not need the package installed where the workers start."""
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = Path(__file__).resolve().parents[1]
+    script = f"""
+import sys
+sys.path.insert(0, {str(repo)!r})
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from martkit.sources import archive_members, expand_archives, read_table
+from martkit.operators.sketches import heavy_hitters
+members = archive_members(expand_archives(read_table(spark, {smallest!r}, "landed_archives")))
+print("members", members.count())
+print("hitters", heavy_hitters(spark.createDataFrame([("a",), ("b",), ("a",)], "v string"), "v", 5).count())
+"""
+    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "hitters 2" in done.stdout
