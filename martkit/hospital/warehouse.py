@@ -71,10 +71,18 @@ class BuildResult:
     export_path: str
 
     def row_counts(self) -> DataFrame:
-        """One row per stored table: ``(table_name, row_count)``."""
-        spark = self.store.spark
-        rows = [(name, self.store.read(ns, name).count()) for ns, name in STORED_TABLES if self.store.exists(ns, name)]
-        return spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """One row per stored table: ``(table_name, row_count)``, counted in one job."""
+        parts = [
+            self.store.read(ns, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+            for ns, name in STORED_TABLES
+            if self.store.exists(ns, name)
+        ]
+        counts = parts[0]
+        for part in parts[1:]:
+            counts = counts.unionByName(part)
+        return counts
 
 
 def build_warehouse(
