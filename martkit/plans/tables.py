@@ -143,11 +143,31 @@ class TableStore:
         self._register(namespace, table)
         return True
 
-    def _retire(self, target: str) -> str:
-        retired = f"{self.root}/{RETIRED}/{uuid.uuid4().hex}"
+    def _retire(self, target: str, under: str | None = None) -> str:
+        """Move a published folder aside; ``under`` files it by table so it can be put back."""
+        if under:
+            retired = f"{self.root}/{RETIRED}/{under}/{target.rsplit('/', 1)[1]}-{uuid.uuid4().hex}"
+        else:
+            retired = f"{self.root}/{RETIRED}/{uuid.uuid4().hex}"
         self._rename(target, retired)
         return retired
 
+    def _restore_missing_buckets(self, namespace: str, table: str) -> list[str]:
+        """Put back bucket folders a stopped merge had retired but not yet replaced."""
+        retired_root = f"{self.root}/{RETIRED}/{namespace}.{table}"
+        target = self.path(namespace, table)
+        present = set(self._list_dirs(target))
+        latest: dict[str, tuple[int, str]] = {}
+        if self._exists(retired_root):
+            for status in self._fs.listStatus(self._Path(retired_root)):
+                name = status.getPath().getName()
+                bucket = name.rsplit("-", 1)[0]
+                if bucket not in present and status.getModificationTime() >= latest.get(bucket, (-1, ""))[0]:
+                    latest[bucket] = (status.getModificationTime(), name)
+        for bucket, (_, name) in latest.items():
+            self._rename(f"{retired_root}/{name}", f"{target}/{bucket}")
+        return sorted(latest)
+
     def replace(self, df: DataFrame, namespace: str, table: str) -> None:
         """Publish ``df`` as the table's full new content (written first, then swapped in)."""
         staged = self._write_staged(df, f"{namespace}.{table}")
@@ -196,7 +216,9 @@ class TableStore:
         not in the table is inserted; a stored row is replaced when the incoming version is
         newer and some ``compare`` column differs (null-safe), and then gets the new
         ``stamp``; otherwise it is left alone, stamp included. Only buckets (hash of the
-        key) that receive a change are rewritten; choose ``buckets`` so that a bucket holds
+        key) that receive a change are rewritten, each by retiring the old folder and renaming
+        the new one into place; a bucket that a stopped merge retired without replacing is put
+        back before the next merge starts. Choose ``buckets`` so that a bucket holds
         about a gigabyte. Each bucket is written by one task. Returns the number of changed
         keys.
         """
@@ -212,6 +234,7 @@ class TableStore:
             self._rename(staged, target)
             self._register(namespace, table)
             return self.spark.read.parquet(target).count()
+        self._restore_missing_buckets(namespace, table)
         stored = self.spark.read.parquet(target)
         cols = [c for c in stored.columns if c != "bucket"]
         old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols], "bucket")
@@ -253,7 +276,7 @@ class TableStore:
         for name in self._list_dirs(staged):
             final = f"{target}/{name}"
             if self._exists(final):
-                self._retire(final)
+                self._retire(final, under=f"{namespace}.{table}")
             self._rename(f"{staged}/{name}", final)
         self._delete_own(staged)
         self._delete_own(change_path)

@@ -114,3 +114,19 @@ def test_analyses_can_read_a_stored_merged_fact(spark, data_root):
     a = analyses.patient_utilization(stored)
     b = analyses.patient_utilization(lazy)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merge_restores_a_bucket_left_retired_by_a_stop(spark):
+    store = TableStore(spark, fresh_location(spark, "merge-stop"))
+    rows = [(k, f"v{k}", _at(1), k) for k in range(40)]
+    stamp = F.lit(_at(10))
+    store.merge_latest(spark.createDataFrame(rows, MERGE_SCHEMA), "marts", "cur", "k", ["landed_at", "line_no"], ["v"], stamp, buckets=4)
+    target = store.path("marts", "cur")
+    bucket = sorted(d for d in store._list_dirs(target) if d.startswith("bucket="))[0]
+    # A stop right after the old folder of one bucket was retired: made up for the test.
+    store._retire(f"{target}/{bucket}", under="marts.cur")
+    assert store.read("marts", "cur").count() < 40
+    change = spark.createDataFrame([(0, "changed", _at(2), 0)], MERGE_SCHEMA)
+    store.merge_latest(change, "marts", "cur", "k", ["landed_at", "line_no"], ["v"], stamp, buckets=4)
+    got = {r.k: r.v for r in store.read("marts", "cur").collect()}
+    assert len(got) == 40 and got[0] == "changed"
