@@ -4,34 +4,46 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
-def worker_state(key: str, make: Callable[[], object]) -> object:
-    """The object stored under ``key`` for the life of this Python worker, made on first use.
+class Shared:
+    """A value sent once to each worker, and what the worker makes of it.
 
-    Spark reuses workers for many tasks, so word caches and automata are built once per
-    worker instead of once per task. A new worker (after a lost executor, say) builds its own.
+    Spark reuses workers for many tasks, so tokenizers, word caches and automata are made once
+    per worker instead of once per task. A new worker (after a lost executor, say) makes its
+    own. A worker keeps one result for each ``kind``: the latest.
     """
-    holder = sys.modules.setdefault("_martkit_worker_state", types.ModuleType("_martkit_worker_state"))
-    if key not in holder.__dict__:
-        holder.__dict__[key] = make()
-    return holder.__dict__[key]
+
+    def __init__(self, spark: SparkSession, kind: str, value: object, make: Callable[[object], object]):
+        self.kind, self.version, self.make = kind, uuid.uuid4().hex, make
+        self.value = spark.sparkContext.broadcast(value)
+
+    def get(self) -> object:
+        holder = sys.modules.setdefault("_martkit_worker_state", types.ModuleType("_martkit_worker_state")).__dict__
+        if self.kind not in holder or holder[self.kind][0] != self.version:
+            holder.pop(self.kind, None)
+            holder[self.kind] = self.version, self.make(self.value.value)
+        return holder[self.kind][1]
 
 
 def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the output columns by name.
 
-    The columns must come in the order of ``schema``. Batches are bounded by Spark's Arrow
-    settings, so a task holds a bounded part of its rows at a time.
+    Batches are bounded by Spark's Arrow settings, so a task holds a bounded part of its rows
+    at a time.
     """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch))
+                yield pa.RecordBatch.from_pydict(function(batch), schema=arrow)
 
     return df.mapInArrow(run, schema)
