@@ -18,6 +18,7 @@ import hashlib
 import json
 import re
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -202,7 +203,7 @@ def encode_texts(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
         coded = codec.get().code(batch.column(1).to_pylist())
         return {
             "key": batch.column(0),
-            "ids": [list(map(int, ids.split())) for ids, _ in coded],
+            "ids": [np.fromstring(ids, np.int32, sep=" ") if ids else [] for ids, _ in coded],
             "decoded": [decoded for _, decoded in coded],
         }
 

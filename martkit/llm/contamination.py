@@ -14,6 +14,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.llm.workers import Shared, map_rows
 
@@ -109,7 +110,8 @@ def find_contamination(
     Returns one row per row of ``documents``: ``key``, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window), ``items`` (the items found, sorted) and ``spans`` (start and end
     in characters of the original text, from 0). Null and empty texts have no words. Items
-    without an id or text are ignored, and rows that share an item id are one item.
+    without an id or text are ignored, and rows that share an item id are one item. ``key`` may be
+    any column, such as a struct of the whole row.
     """
     key = F.col(key) if isinstance(key, str) else key
     state = documents.select(
@@ -118,9 +120,9 @@ def find_contamination(
         F.array().cast("array<bigint>").alias("ranges"),
         F.array().cast("array<string>").alias("items"),
     )
-    kind = state.schema["key"].dataType.simpleString()
-    between = f"key {kind}, text string, ranges array<bigint>, items array<string>"
-    result = f"key {kind}, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
+    between = state.schema
+    result = StructType.fromDDL("n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>")
+    result = StructType([between["key"], *result.fields])
     parts = _benchmark_parts(benchmark, item, item_text)
     for number, part in enumerate(parts, start=1):
         automata = Shared(spark, f"windows-{number}", benchmark_windows(part), build_automaton)

@@ -155,10 +155,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         .checkpoint()
     )
     wanted = likely.select(F.col("a").alias("set")).union(likely.select(F.col("b").alias("set"))).distinct()
-    holders = sets.join(wanted, "set", "left_semi").select("set", "holder.*")
+    holders = sets.join(wanted, "set", "left_semi").select("set", "holder.copy")
     full = _shingle_sets(
-        holders.join(texts, (holders["key"].eqNullSafe(texts["key"])) & (holders["copy"] == texts["copy"]))
-        .select("set", "text")
+        holders.join(texts, "copy").select("set", "text")
     ).dropDuplicates(["set"])
     for side in ("a", "b"):
         likely = likely.join(full.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
@@ -194,12 +193,12 @@ def near_duplicates(
 ) -> DataFrame:
     """The near-duplicate component of every document.
 
-    Returns ``key``, ``copy`` (a hash of the text), ``n_shingles`` and ``component``: the smallest
+    Returns ``key``, ``copy`` (a hash of key and text), ``n_shingles`` and ``component``: the smallest
     key that can be reached over links, or null if all of them are null. Documents without words have no links, and
     their component is their own key. Rows that share a key stay separate rows. Intermediate
     tables are written under ``work``, a free folder that all executors share.
     """
-    texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    texts = documents.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("copy"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     _sketches(texts, kind).write.parquet(f"{work}/sketches")
     rows = spark.read.parquet(f"{work}/sketches")

@@ -18,7 +18,8 @@ class Shared:
 
     Spark reuses workers for many tasks, so tokenizers, word caches and automata are made once
     per worker instead of once per task. A new worker (after a lost executor, say) makes its
-    own. A worker keeps one result for each ``kind``: the latest.
+    own. A worker keeps one result for each ``kind``: the latest. The value must consist of
+    built-in types and arrays, which workers can read without this package.
     """
 
     def __init__(self, spark: SparkSession, kind: str, value: object, make: Callable[[object], object]):
@@ -33,13 +34,14 @@ class Shared:
         return holder[self.kind][1]
 
 
-def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the output columns by name.
 
     Batches are bounded by Spark's Arrow settings, so a task holds a bounded part of its rows
     at a time.
     """
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
