@@ -17,6 +17,7 @@ import gc
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 from martkit.llm.workers import Shared, map_rows
 
 # Distinct words and pieces of text whose codes a worker keeps; beyond it, it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 # Stands for a text position between two pieces while they are normalised together.
 _BREAK = "\x00"
 
@@ -169,19 +171,21 @@ class CorpusCodec:
                 codes[0] if len(codes) == 1 else ("".join([i for i, _ in codes]), "".join([t for _, t in codes]))
             )
 
-    def code(self, texts: list[str | None]) -> list[tuple[str, str]]:
+    def code(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
         """Ids and decoded text of each text, both separated by single spaces."""
-        pieces = [text.encode().split() if text else [] for text in texts]
-        new = set().union(*pieces) - self.ids.keys()
-        if new:
-            if len(self.ids) > CACHED_WORDS:
-                self.clear()
-                new = set().union(*pieces)
-            gc.disable()  # the caches hold no cycles, and scanning them takes long
-            self.learn(new)
-            gc.enable()
-        ids, tokens = self.ids.__getitem__, self.tokens.__getitem__
-        return [("".join(map(ids, p))[1:], "".join(map(tokens, p))[1:]) for p in pieces]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            pieces = [text.encode().split() if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
+            new = set().union(*pieces) - self.ids.keys()
+            if new:
+                if len(self.ids) > CACHED_WORDS:
+                    self.clear()
+                    new = set().union(*pieces)
+                gc.disable()  # the caches hold no cycles, and scanning them takes long
+                self.learn(new)
+                gc.enable()
+            ids, tokens = self.ids.__getitem__, self.tokens.__getitem__
+            for own in pieces:
+                yield "".join(map(ids, own))[1:], "".join(map(tokens, own))[1:]
 
 
 def read_definition(path: str) -> str:
@@ -200,7 +204,7 @@ def encode_texts(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
     codec = Shared(spark, "corpus codec", read_definition(tokenizer_file), CorpusCodec)
 
     def run(batch) -> dict:
-        coded = codec.get().code(batch.column(1).to_pylist())
+        coded = list(codec.get().code(batch.column(1).to_pylist()))
         return {
             "key": batch.column(0),
             "ids": [np.fromstring(ids, np.int32, sep=" ") if ids else [] for ids, _ in coded],
@@ -222,13 +226,12 @@ def coding_digests(spark: SparkSession, documents: DataFrame, tokenizer_file: st
         return hashlib.sha256(value.encode()).hexdigest()
 
     def run(batch) -> dict:
-        coded = codec.get().code(batch.column(1).to_pylist())
-        return {
-            "key": batch.column(0),
-            "n_tokens": [ids.count(" ") + 1 if ids else 0 for ids, _ in coded],
-            "ids_sha256": [sha(ids) for ids, _ in coded],
-            "decoded_sha256": [sha(decoded) for _, decoded in coded],
-        }
+        rows = [
+            (ids.count(" ") + 1 if ids else 0, sha(ids), sha(decoded))
+            for ids, decoded in codec.get().code(batch.column(1).to_pylist())
+        ]
+        counts, ids_sha, decoded_sha = zip(*rows)
+        return {"key": batch.column(0), "n_tokens": counts, "ids_sha256": ids_sha, "decoded_sha256": decoded_sha}
 
     kind = documents.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
