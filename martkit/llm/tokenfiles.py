@@ -29,6 +29,13 @@ PAGE_BYTES = 256 << 10
 CACHED_PIECES = 800_000
 
 
+def _byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: itself if visible, else the next free one."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b if b in visible else next(free)) for b in range(256)]
+
+
 class _Unsplit(Exception):
     """A text has several spaces in a row, so it cannot be cut at every space."""
 
@@ -42,7 +49,8 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = _byte_letters()
         self.marks = {mark: self.encode(mark) for mark in ".,!?"}
 
     def encode(self, text: str) -> bytes:
@@ -54,6 +62,9 @@ class PieceIds(dict):
         # Letters and the punctuation after them are always separate tokens.
         if piece[-1] in self.marks and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self.marks[piece[-1]]
+        elif piece.isalpha():  # one word, so the model can be asked directly
+            word = "".join([self.letters[b] for b in b" " + piece.encode()])
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
         else:
             ids = self.encode(" " + piece)
         self[piece] = ids
