@@ -65,8 +65,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus written as 16 shards of near equal bytes: shard, place and checksum of each document."""
     work = fresh_location(spark, "shards")
-    sharding.write_shards(spark, read_table(spark, folder, "documents"), f"{work}/shards", SHARDS, f"{work}/keys")
-    return spark.read.parquet(f"{work}/shards").select(
+    documents = read_table(spark, folder, "documents")
+    sharding.write_shards(spark, documents, f"{work}/shards", SHARDS, f"{work}/keys")
+    return sharding.read_shards(spark, f"{work}/shards", documents).select(
         "row.doc_id",
         "size",
         F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32"),

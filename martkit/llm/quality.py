@@ -110,7 +110,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     """Fit on at most ``most`` labelled documents.
 
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
-    Rows with a null id or label are ignored. Beyond ``most``, labels are chosen by a hash of the id.
+    Rows with a null id or label are ignored. Without labels, every document is accepted. Beyond ``most``, labels are chosen by a hash of the id.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -125,7 +125,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
 
     rows = map_rows(labelled, run, "good int, features array<double>").collect()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        return PreferenceModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), -1.0)
     rows.sort(key=lambda row: (row.good, row.features))
     return fit_preferences(np.array([r.features for r in rows]), np.array([r.good == 1 for r in rows]))
 

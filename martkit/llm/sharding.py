@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 # Bits of the key that tell equal texts apart.
 COPY_BITS = 24
@@ -120,3 +120,9 @@ def write_shards(
         F.floor(F.col("bucket") / files).cast("int").alias("shard"),
         (in_task + F.get(first_slots, F.col("bucket"))).alias("slot"),
     ).write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
+    """The shards written from ``documents``; an empty corpus has no files, and so no rows."""
+    schema = StructType([StructField("row", documents.schema)] + StructType.fromDDL("size bigint, slot bigint, shard int").fields)
+    return spark.read.schema(schema).parquet(path)
