@@ -10,7 +10,7 @@ three pairs in a million.
 Equal sets are merged first, so copies cost no comparisons. In each band bucket, all members
 are compared with one of them, the hub. Most groups of near copies are connected by that.
 Only members of a bucket that are still in different components are then compared with each other, in
-blocks of bounded size, and only pairs that may be similar leave a block.
+blocks of bounded size, and a block returns only links that join components.
 """
 
 from __future__ import annotations
@@ -102,18 +102,31 @@ def _estimate(left, right, n_left, n_right):
     return left.__class__(estimated_similarity(*rows, n_left.to_numpy(), n_right.to_numpy()))
 
 
-def _cross_pairs(group: pa.Table) -> pa.Table:
-    """Pairs of one block that may be similar and are not connected yet."""
+def _block_links(group: pa.Table) -> pa.Table:
+    """Links between the components of one block: one link joins two of them, further ones are not needed.
+
+    A pair is compared only in the first band that it shares.
+    """
     rows = np.frombuffer(b"".join(group["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+    bands = rows.reshape(-1, BANDS, BAND_REGISTERS)
     sets, sizes = group["set"].to_pylist(), group["n"].to_numpy()
-    _, component = np.unique(np.array(group["component"].to_pylist(), dtype="S16"), return_inverse=True)
-    block, first = group["block"].to_numpy(), group["first"][0].as_py()
+    full = [s.values.to_numpy().view(np.uint64) for s in group["shingles"]]
+    _, component = np.unique(group["component"].to_pylist(), return_inverse=True)
+    block, first, band = group["block"].to_numpy(), group["first"][0].as_py(), group["band"][0].as_py()
     left, right = [], []
     for i in np.flatnonzero(block == first):
         others = np.flatnonzero((component != component[i]) & ((block != first) | (np.arange(len(sets)) > i)))
         near = others[estimated_similarity(rows[i], rows[others], sizes[i], sizes[others]) >= LEAST_ESTIMATE]
-        left += [sets[i]] * len(near)
-        right += [sets[j] for j in near]
+        near = near[(bands[i] == bands[near]).all(axis=-1).argmax(axis=-1) == band]
+        if len(near):
+            found = np.concatenate([full[j] for j in near])
+            shared = full[i][np.minimum(np.searchsorted(full[i], found), sizes[i] - 1)] == found
+            common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            for j in near[100 * common >= SIMILAR_PERCENT * (sizes[i] + sizes[near] - common)]:
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    left.append(sets[i])
+                    right.append(sets[j])
     return pa.table({"a": pa.array(left, pa.binary()), "b": pa.array(right, pa.binary())})
 
 
@@ -138,10 +151,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _band_buckets(sets: DataFrame) -> DataFrame:
-    """One row per band of each set: ``bucket`` (a hash of the band and its registers) and ``set``."""
+    """One row per band of each set: ``band``, ``bucket`` (a hash of the band and its registers) and ``set``."""
     width = 2 * BAND_REGISTERS
     bands = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)]
-    return sets.select("set", F.explode(F.array(*bands)).alias("bucket"))
+    return sets.select("set", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+
+
+def _full_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of the ``wanted`` sets, made again from the text of one document each."""
+    holders = sets.join(wanted.select("set").distinct(), "set", "left_semi").select("set", "holder.copy")
+    return _shingle_sets(holders.join(texts, "copy").select("set", "text")).dropDuplicates(["set"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -154,22 +173,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", "n_a", "n_b")
         .checkpoint()
     )
-    wanted = likely.select(F.col("a").alias("set")).union(likely.select(F.col("b").alias("set"))).distinct()
-    holders = sets.join(wanted, "set", "left_semi").select("set", "holder.copy")
-    full = _shingle_sets(
-        holders.join(texts, "copy").select("set", "text")
-    ).dropDuplicates(["set"])
+    wanted = likely.select(F.col("a").alias("set")).union(likely.select(F.col("b").alias("set")))
+    full = _full_sets(wanted, sets, texts)
     for side in ("a", "b"):
         likely = likely.join(full.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.where(100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def _unconnected_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs within band buckets that hold several components, without those already compared."""
-    component = F.coalesce("component", F.col("set"))
+def _remaining_links(members: DataFrame, sets: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between members of a band bucket that the comparison with its hub left in different components."""
     placed = members.where("set != hub").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
-        "bucket", "set", component.alias("component")
+        "band", "bucket", "set", F.coalesce("component", "set").alias("component")
     )
     mixed = (
         placed.groupBy("bucket")
@@ -177,15 +192,15 @@ def _unconnected_pairs(members: DataFrame, sets: DataFrame, labels: DataFrame) -
         .where("low != high")
         .select("bucket", (1 + F.floor(F.col("members") / BLOCK_MEMBERS)).cast("int").alias("blocks"))
     )
+    placed = placed.join(mixed, "bucket").checkpoint()
     own = F.pmod(F.hash("set"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     blocks = (
-        placed.join(mixed, "bucket")
-        .select("bucket", "set", "component", own.alias("block"), other)
+        placed.select("band", "bucket", "set", "component", own.alias("block"), other)
         .select("*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-        .join(sets.select("set", "n", "registers"), "set")
+        .join(sets.select("set", "n", "registers").join(_full_sets(placed, sets, texts), "set"), "set")
     )
-    return blocks.groupBy("bucket", "first", "second").applyInArrow(_cross_pairs, "a binary, b binary").distinct()
+    return blocks.groupBy("bucket", "first", "second").applyInArrow(_block_links, "a binary, b binary")
 
 
 def near_duplicates(
@@ -219,10 +234,8 @@ def near_duplicates(
     to_hubs = members.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
     _similar(to_hubs, sets, texts).write.parquet(f"{work}/links/round=1")
     labels = connected_components(spark.read.parquet(f"{work}/links/round=1"))
-    _unconnected_pairs(members, sets, labels).write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    if not pairs.isEmpty():
-        _similar(pairs, sets, texts).write.parquet(f"{work}/links/round=2")
+    _remaining_links(members, sets, texts, labels).write.parquet(f"{work}/links/round=2")
+    if not spark.read.parquet(f"{work}/links/round=2").isEmpty():
         labels = connected_components(spark.read.parquet(f"{work}/links"))
 
     lowest = sets.select("set", "lowest").join(labels.withColumnRenamed("node", "set"), "set", "left")
