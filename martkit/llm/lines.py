@@ -77,7 +77,8 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     cut = F.array_join(F.transform(stay, lambda i: F.get(F.col("lines"), i)), "")
     cleaned = F.when(F.col("removed").isNull(), F.col("row").getField(text)).otherwise(cut)
-    return marked.select(
-        *[(cleaned if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns],
-        F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
+    removed = F.coalesce(F.size("removed"), F.lit(0)).cast("bigint")
+    return marked.select("row", cleaned.alias("cleaned"), removed.alias("n_removed")).select(
+        *[(F.col("cleaned") if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns],
+        F.col("n_removed").alias("n_removed_lines"),
     )

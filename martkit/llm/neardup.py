@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from martkit.llm.workers import map_rows
 
@@ -96,7 +97,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
     return map_rows(documents, run, "set binary, shingles array<bigint>")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _estimate(left, right, n_left, n_right):
     rows = [np.frombuffer(b"".join(side), "<u2").reshape(-1, REGISTERS) for side in (left, right)]
     return left.__class__(estimated_similarity(*rows, n_left.to_numpy(), n_right.to_numpy()))

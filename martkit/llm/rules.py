@@ -86,10 +86,11 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         lambda acc: acc["n"],
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
-    return measured.select(
+    repeated = F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words")
+    return measured.select("row", *counts, repeated).select(
         *[F.col("row").getField(c).alias(c) for c in documents.columns if c not in (*counts, "n_repeat_words")],
         *counts,
-        F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
+        "n_repeat_words",
     )
 
 

@@ -8,7 +8,7 @@ def prose(name, words):
 
 
 def cleaned(spark, rows):
-    frame = spark.createDataFrame(rows, "doc_id long, text string, removed string")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lines string")
     return [(r.doc_id, r.text) for r in lines.remove_repeated_lines(frame).orderBy("doc_id", "text").collect()]
 
 
