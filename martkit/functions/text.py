@@ -22,12 +22,12 @@ _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line of such fields separated by commas; anything else (an unclosed quote,
 # a quote inside a plain field) is malformed.
 WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-# Each field, captured with the separator that precedes it (none for the first).
-_FIELD_CAPTURE = rf"(?:^|,)({_QUOTED}|{_PLAIN})"
+# Each field, captured with the comma before it; lines are split with a comma put in front.
+_FIELD_CAPTURE = rf",({_QUOTED}|{_PLAIN})"
 # Lenient reading: an unclosed quote runs to the end of the line, and a plain field
 # may hold quotes.
 _LENIENT_QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
-_LENIENT_CAPTURE = rf'(?:^|,)({_LENIENT_QUOTED}|[^,]*+)'
+_LENIENT_CAPTURE = rf',({_LENIENT_QUOTED}|[^,]*+)'
 
 
 def trim_spaces(col: Column | str) -> Column:
@@ -69,11 +69,11 @@ def unquote_field(field: Column) -> Column:
 
 def raw_csv_fields(line: Column) -> Column:
     """The fields of a well-formed CSV line as ``array<string>``, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_CAPTURE), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CAPTURE), 1)
 
 
 def _split(line: Column, capture: str) -> Column:
-    return F.transform(F.regexp_extract_all(line, F.lit(capture), 1), unquote_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(capture), 1), unquote_field)
 
 
 def is_well_formed_csv(line: Column) -> Column:

@@ -20,6 +20,7 @@ can finish; clearing that folder is left to housekeeping outside the jobs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -30,6 +31,9 @@ from martkit.operators.shaping import anti_join_new
 
 STAGING = "_staging"
 RETIRED = "_retired"
+# Names the empty folder that keeps a merged table's number of buckets.
+BUCKET_COUNT = "_buckets-"
+ROWS_PER_BUCKET = 2_000_000
 
 
 class TableStore:
@@ -42,7 +46,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prefix = prefix
+        # Names in the catalog belong to one root, so stores with the same prefix never share tables.
+        self.prefix = f"{prefix}{hashlib.sha256(self.root.encode()).hexdigest()[:10]}_"
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -89,6 +94,8 @@ class TableStore:
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(namespace, table)}'")
+        if any("=" in d for d in self._list_dirs(self.path(namespace, table))):
+            self.spark.catalog.recoverPartitions(name)
 
     def publish_view(self, namespace: str, view: str, sql: str) -> None:
         """Expose a query over stored tables under a name, without storing rows."""
@@ -198,6 +205,11 @@ class TableStore:
         self._register(namespace, table)
         return inserted
 
+    def _bucket_count(self, namespace: str, table: str) -> int:
+        """The number of buckets a merged table was made with."""
+        marks = [d for d in self._list_dirs(self.path(namespace, table)) if d.startswith(BUCKET_COUNT)]
+        return int(marks[0].removeprefix(BUCKET_COUNT)) if marks else 16
+
     def merge_latest(
         self,
         df: DataFrame,
@@ -208,7 +220,7 @@ class TableStore:
         compare: Sequence[str],
         stamp: Column,
         stamp_name: str = "load_ts",
-        buckets: int = 16,
+        buckets: int | None = None,
     ) -> int:
         """Merge ``df`` into the table so each key holds its latest version.
 
@@ -218,19 +230,25 @@ class TableStore:
         ``stamp``; otherwise it is left alone, stamp included. Only buckets (hash of the
         key) that receive a change are rewritten, each by retiring the old folder and renaming
         the new one into place; a bucket that a stopped merge retired without replacing is put
-        back before the next merge starts. Choose ``buckets`` so that a bucket holds
-        about a gigabyte. Each bucket is written by one task. Returns the number of changed
-        keys.
+        back before the next merge starts. Each bucket is written by one task. The first merge
+        sets the number of buckets, by default one per ``ROWS_PER_BUCKET`` keys; it is kept with
+        the table, and a later merge that asks for another number raises an error. Returns the
+        number of changed keys.
         """
         from martkit.operators.shaping import latest_per_key
 
         incoming = latest_per_key(df, [key], list(version))
+        stored_buckets = self._bucket_count(namespace, table) if self.exists(namespace, table) else None
+        if stored_buckets and buckets not in (None, stored_buckets):
+            raise ValueError(f"{namespace}.{table} has {stored_buckets} buckets, not {buckets}")
+        buckets = stored_buckets or buckets or 1 + incoming.count() // ROWS_PER_BUCKET
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
         target = self.path(namespace, table)
         vkey = F.struct(*[F.col(v) for v in version])
         if not self.exists(namespace, table):
             rows = incoming.withColumn(stamp_name, stamp.cast("timestamp")).withColumn("bucket", bucket)
             staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}", ["bucket"])
+            self._fs.mkdirs(self._Path(f"{staged}/{BUCKET_COUNT}{buckets}"))
             self._rename(staged, target)
             self._register(namespace, table)
             return self.spark.read.parquet(target).count()

@@ -91,15 +91,23 @@ def archive_errors(expanded: DataFrame) -> DataFrame:
     return expanded.where(F.col("error").isNotNull()).select("archive_path", "error")
 
 
+def undecodable_members(members: DataFrame, name_pattern: str) -> DataFrame:
+    """Members matching ``name_pattern`` that are not UTF-8, as rows of the side report."""
+    faulty = members.where(F.col("member_name").rlike(name_pattern) & ~F.is_valid_utf8(F.col("content").cast("string")))
+    return faulty.select("archive_path", F.concat(F.lit("not UTF-8: "), "member_name").alias("error"))
+
+
 def member_lines(members: DataFrame, name_pattern: str | None = None) -> DataFrame:
     """Split decoded UTF-8 member files into ``(archive_path, member_name, line_no, line)``.
 
     LF and CRLF endings are both accepted; a final line terminator does not start an
     empty line. ``name_pattern`` (a regex) restricts the members, e.g. to CSV files.
+    Members that are not UTF-8 give no lines; :func:`undecodable_members` reports them.
     """
     if name_pattern is not None:
         members = members.where(F.col("member_name").rlike(name_pattern))
-    text = F.decode(F.col("content"), "UTF-8")
+    members = members.where(F.is_valid_utf8(F.col("content").cast("string")))
+    text = F.col("content").cast("string")
     body = F.regexp_replace(text, r"\r?\n\z", "")
     lines = F.split(body, r"\r?\n")
     return members.select(

@@ -30,7 +30,7 @@ from martkit.functions.text import utc_day
 from martkit.hospital import ingest, staging
 from martkit.hospital.schema import STAGED_NAMES
 from martkit.operators.shaping import first_per_key
-from martkit.sources.archives import archive_errors, archive_members, expand_archives, member_lines
+from martkit.sources.archives import archive_errors, archive_members, expand_archives, member_lines, undecodable_members
 
 ENCOUNTER_LINE_SCHEMA = "source_file string, line_no bigint, line string, landed_at timestamp"
 ARCHIVE_SCHEMA = "archive_path string, landed_at timestamp, size_bytes bigint, content binary"
@@ -178,7 +178,7 @@ def daily_landing_volume(ingest_run: EncounterStreamIngest) -> DataFrame:
 class ArchiveStreamIngest:
     """Stream landed zip archives: expand, parse CSV members, append new encounters once.
 
-    Sinks under ``root``: ``dead_letter`` (unreadable archives with the error),
+    Sinks under ``root``: ``dead_letter`` (unreadable archives and members with the error),
     ``quarantine`` (bad member lines) and ``fact`` (50 staged columns plus
     ``archive_path``, ``member_name``, ``line_no``).
     """
@@ -196,7 +196,8 @@ class ArchiveStreamIngest:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         archives = batch.select("archive_path", "landed_at", "content")
         expanded = expand_archives(archives)
-        self.sinks.publish(archive_errors(expanded), "dead_letter", batch_id)
+        unreadable = archive_errors(expanded).union(undecodable_members(archive_members(expanded), self.MEMBER_PATTERN))
+        self.sinks.publish(unreadable, "dead_letter", batch_id)
         landed = archives.select("archive_path", "landed_at")
         lines = member_lines(archive_members(expanded), self.MEMBER_PATTERN).join(landed, "archive_path")
         keys = ("archive_path", "member_name", "line_no")

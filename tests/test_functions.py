@@ -62,3 +62,12 @@ def test_strict_integers(spark):
 def test_trim_spaces_keeps_tabs(spark):
     got = _one_column(spark, ["  a b \xa0", "\ta\t", "NULL  "], trim_spaces)
     assert got == ["a b", "\ta\t", "NULL"]
+
+
+def test_quoted_lines_split_as_the_csv_module_splits_them(spark):
+    import csv
+
+    lines = [',"a",b', '"",x,"y,z"', '"a ""b"" c",,', ',,"d"', '"only"', '"",""']
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    for row in frame.select("line", csv_fields(F.col("line")).alias("fields")).collect():
+        assert row.fields == next(csv.reader([row.line]))

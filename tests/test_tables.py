@@ -130,3 +130,24 @@ def test_merge_restores_a_bucket_left_retired_by_a_stop(spark):
     store.merge_latest(change, "marts", "cur", "k", ["landed_at", "line_no"], ["v"], stamp, buckets=4)
     got = {r.k: r.v for r in store.read("marts", "cur").collect()}
     assert len(got) == 40 and got[0] == "changed"
+
+
+def test_stores_with_one_prefix_do_not_share_tables(spark):
+    for rows in (3, 5):
+        store = TableStore(spark, fresh_location(spark, "test-store"), prefix="same_")
+        store.create_if_absent(spark.range(rows), "raw", "numbers")
+        assert [r.id for r in spark.table(store.qualified("raw", "numbers")).orderBy("id").collect()] == list(range(rows))
+
+
+def test_appended_and_merged_tables_read_the_same_by_name(spark, store):
+    for upper in (4, 9):
+        store.append_new_keys(spark.range(upper), "marts", "appended", "id")
+        assert spark.table(store.qualified("marts", "appended")).count() == upper
+    rows = spark.range(200).selectExpr("id AS k", "1 AS version", "'a' AS v")
+    store.merge_latest(rows, "marts", "merged", "k", ["version"], ["v"], F.lit(_at(10)), buckets=4)
+    assert spark.table(store.qualified("marts", "merged")).count() == 200
+    with pytest.raises(ValueError, match="4 buckets"):
+        store.merge_latest(rows, "marts", "merged", "k", ["version"], ["v"], F.lit(_at(10)), buckets=8)
+    more = spark.range(100, 300).selectExpr("id AS k", "2 AS version", "'b' AS v")
+    assert store.merge_latest(more, "marts", "merged", "k", ["version"], ["v"], F.lit(_at(20))) == 200
+    assert spark.table(store.qualified("marts", "merged")).groupBy("v").count().orderBy("v").collect() == [("a", 100), ("b", 200)]
