@@ -98,7 +98,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         higher = members.join(jump, ["tree", "node"]).select(
             "tree", "leaf", F.col("up").alias("node"), (F.col("position") - 2**k).alias("position")
         )
-        members = members.unionByName(higher)
+        members = members.unionByName(higher).checkpoint()
     return members.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select(
         "tree", "leaf", "position", "role", "text"
     )
