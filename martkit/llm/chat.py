@@ -66,27 +66,32 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .checkpoint()
     )
     # Round k knows each message's ancestor 2^k replies up, and the scores on the way there.
-    rounds = []
-    while not reach.where("up IS NOT NULL").isEmpty():
-        rounds.append(reach.where("up IS NOT NULL").select("tree", "node", "up"))
-        above = reach.select(
+    # Messages that have reached their root are set aside, so each round only moves deeper ones.
+    at_root, rounds = reach.where("up IS NULL"), []
+    below = reach.where("up IS NOT NULL")
+    most_tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while not below.isEmpty():
+        rounds.append(below.select("tree", "node", "up"))
+        above = below.union(at_root).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("next"),
             F.col("total").alias("more"), F.col("steps").alias("further"),
         )
-        reach = (
-            reach.join(above, ["tree", "up"], "left")
+        moved = (
+            below.join(above, ["tree", "up"])
             .select(
                 "tree",
                 "node",
                 F.col("next").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
+                (F.col("total") + F.col("more")).alias("total"),
+                (F.col("steps") + F.col("further")).alias("steps"),
             )
             .checkpoint()
         )
-    leaves = reach
+        at_root = at_root.union(moved.where("up IS NULL")).coalesce(most_tasks)
+        below = moved.where("up IS NOT NULL")
+    leaves = at_root
     if rounds:
-        leaves = reach.join(rounds[0].select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
+        leaves = at_root.join(rounds[0].select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
     best = Window.partitionBy("tree").orderBy((F.col("total") / F.col("steps")).desc(), F.col("node").desc())
     members = (
         leaves.withColumn("place", F.row_number().over(best))
