@@ -128,6 +128,7 @@ class CorpusCodec:
         self.words: dict[str, tuple[str, str]] = {}
         self.ids: dict[bytes, str] = {}
         self.tokens: dict[bytes, str] = {}
+        self.trie.neighbours.clear()
 
     def decode(self, ids: str) -> str:
         """Token texts for space-led ids, each led by a space (the file has no decoder of its own)."""

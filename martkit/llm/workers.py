@@ -13,6 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def _kept(job: str | None = None) -> dict:
+    """What this worker keeps between tasks. A task of another ``job`` first frees what earlier jobs left."""
+    kept = sys.modules.setdefault("_martkit_worker_state", types.ModuleType("_martkit_worker_state")).__dict__
+    if job and kept.get("job") != job:
+        for name in [n for n in kept if not n.startswith("__")]:
+            del kept[name]
+        kept["job"] = job
+    return kept
+
+
 class Shared:
     """A value sent once to each worker, and what the worker makes of it.
 
@@ -27,7 +37,7 @@ class Shared:
         self.value = spark.sparkContext.broadcast(value)
 
     def get(self) -> object:
-        holder = sys.modules.setdefault("_martkit_worker_state", types.ModuleType("_martkit_worker_state")).__dict__
+        holder = _kept()
         if self.kind not in holder or holder[self.kind][0] != self.version:
             holder.pop(self.kind, None)
             holder[self.kind] = self.version, self.make(self.value.value)
@@ -38,12 +48,14 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the output columns by name.
 
     Batches are bounded by Spark's Arrow settings, so a task holds a bounded part of its rows
-    at a time.
+    at a time. Word caches and models of earlier calls are freed when a worker starts on this one.
     """
+    job = uuid.uuid4().hex
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _kept(job)
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(function(batch), schema=arrow)
