@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.codes import conform_recorded_code
-from martkit.hospital.layers import Layers
+from martkit.hospital.layers import Layers, lookup_slot_values
 from martkit.hospital.marts import first_description, slot_ids
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30, READMITTED_LATER
 
@@ -63,17 +63,32 @@ def diagnosis_drilldown(layers: Layers) -> DataFrame:
 
     Level 0 is (category, diagnosis_id, age), 1 is (category, diagnosis_id), 2 is
     (category), 3 the grand total. Only ids present in the diagnosis dimension count.
+
+    An encounter has at most three ids, so repeats are removed inside its row; each level is
+    then a plain count, and no encounter ids are shuffled.
     """
-    pairs = layers.current_slot_ids(carry=("age",))
-    known = layers.dictionary_sized(layers.dim_diagnosis.select("diagnosis_id"))
-    pairs = pairs.join(known, "diagnosis_id", "left_semi").withColumn(
-        "category", F.substring("diagnosis_id", 1, 3)
+    known = layers.dictionary_sized(
+        layers.dim_diagnosis.select("diagnosis_id", F.col("diagnosis_id").alias("known_id"))
     )
-    rolled = pairs.rollup("category", "diagnosis_id", "age").agg(
-        F.count_distinct("encounter_id").alias("encounters"),
-        F.bit_count(F.grouping_id()).cast("int").alias("level"),
+    names = ["_id1", "_id2", "_id3"]
+    slots = layers.current_encounters.select("age", *DIAGNOSIS_SLOTS)
+    ids = F.array_distinct(F.array_compact(F.array(*names)))
+    rows = lookup_slot_values(slots, known, "diagnosis_id", "known_id", names).select("age", ids.alias("ids"))
+    none = F.lit(None).cast("string")
+
+    def row(level: int, category: Column = none, diagnosis_id: Column = none, age: Column = none) -> Column:
+        return F.struct(
+            F.lit(level).alias("level"), category.alias("category"), diagnosis_id.alias("diagnosis_id"), age.alias("age")
+        )
+
+    levels = F.concat(
+        F.transform("ids", lambda x: row(0, F.substring(x, 1, 3), x, F.col("age"))),
+        F.transform("ids", lambda x: row(1, F.substring(x, 1, 3), x)),
+        F.transform(F.array_distinct(F.transform("ids", lambda x: F.substring(x, 1, 3))), lambda x: row(2, x)),
+        F.array(row(3)),
     )
-    return rolled.select("level", "category", "diagnosis_id", "age", "encounters")
+    counted = rows.where(F.size("ids") > 0).select(F.inline(levels))
+    return counted.groupBy("level", "category", "diagnosis_id", "age").agg(F.count(F.lit(1)).alias("encounters"))
 
 
 def cohort_summary_by_age(layers: Layers) -> DataFrame:
