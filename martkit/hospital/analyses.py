@@ -18,6 +18,7 @@ from martkit.functions.codes import conform_recorded_code
 from martkit.hospital.layers import Layers, lookup_slot_values
 from martkit.hospital.marts import first_description, slot_ids
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30, READMITTED_LATER
+from martkit.session import shared_dir
 
 USING_STATUSES = ["Steady", "Up", "Down"]
 
@@ -164,10 +165,11 @@ def primary_diagnosis_mix(layers: Layers) -> DataFrame:
         .groupBy("diagnosis_id")
         .agg(F.count(F.lit(1)).alias("encounters"), _readmit_30_share().alias("readmit_30_share"))
     )
-    # The grouped result has one row per distinct primary id (bounded by the code space),
-    # so a window over all of it is cheap.
-    total = F.sum("encounters").over(Window.partitionBy())
-    shared = grouped.withColumn("encounter_share", F.col("encounters") / total)
+    # Stored once, so that the total is read from the counts and not from the encounters again.
+    shared_dir(grouped.sparkSession)
+    grouped = grouped.checkpoint()
+    total = grouped.agg(F.sum("encounters")).first()[0]
+    shared = grouped.withColumn("encounter_share", F.col("encounters") / F.lit(total))
     return _named(shared, layers).select(
         "diagnosis_id", "diagnosis_name", "encounters", "encounter_share", "readmit_30_share"
     )
@@ -363,12 +365,8 @@ TOP_DIAGNOSES_CAPACITY = 2000
 
 def approx_top_diagnoses(layers: Layers, top: int = 20) -> DataFrame:
     """The ``top`` most frequent conformed ids over all filled slots (repeats counted)."""
-    from martkit.operators.sketches import heavy_hitters
-
     slots = layers.current_slot_ids(distinct_per_encounter=False)
-    counted = heavy_hitters(slots, "diagnosis_id", TOP_DIAGNOSES_CAPACITY)
-    return (
-        counted.orderBy(F.col("count").desc(), F.col("diagnosis_id"))
-        .limit(top)
-        .select("diagnosis_id", F.col("count").alias("rows_approx"))
+    counted = F.call_function("approx_top_k", F.col("diagnosis_id"), F.lit(top), F.lit(TOP_DIAGNOSES_CAPACITY))
+    return slots.agg(counted.alias("top")).select(F.inline("top")).select(
+        F.col("item").alias("diagnosis_id"), F.col("count").alias("rows_approx")
     )

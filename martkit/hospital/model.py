@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import utc_instant
@@ -73,40 +73,6 @@ def readmission_pipeline() -> Pipeline:
     )
 
 
-def split_by_landing(current: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """Current encounters landed before ``cutoff`` (training) and the rest (test)."""
-    before = F.col("landed_at") < utc_instant(cutoff)
-    return current.where(before), current.where(~before)
-
-
-def train_readmission_model(train: DataFrame) -> PipelineModel:
-    return readmission_pipeline().fit(readmission_features(train))
-
-
-def score(model: PipelineModel, encounters: DataFrame) -> DataFrame:
-    """``(encounter_id, risk, label)``: the model's probability of a 30-day readmission."""
-    scored = model.transform(readmission_features(encounters))
-    return scored.select("encounter_id", vector_to_array("probability")[1].alias("risk"), "label")
-
-
-def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: training and test sizes, the test positive rate and the test AUC."""
-    scored = score(model, test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label", metricName="areaUnderROC").evaluate(
-        scored
-    )
-    sizes = test.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("readmitted") == READMITTED_30).cast("double")).alias("positive_rate_test"),
-    )
-    return sizes.select(
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
-        "test_rows",
-        F.coalesce("positive_rate_test", F.lit(0.0)).alias("positive_rate_test"),
-        F.lit(float(auc)).alias("auc"),
-    )
-
-
 def _materialized_features(current: DataFrame, cutoff: str) -> DataFrame:
     """Feature rows with a ``train`` flag, checkpointed to the shared folder.
 
@@ -121,6 +87,14 @@ def _materialized_features(current: DataFrame, cutoff: str) -> DataFrame:
     return readmission_features(flagged, keep=("_train",)).checkpoint(eager=True)
 
 
+def _fit(features: DataFrame, model_path: str | None) -> PipelineModel:
+    """Train on the rows flagged ``_train``; save the model to ``model_path``, which must be new."""
+    model = readmission_pipeline().fit(features.where(F.col("_train")))
+    if model_path:
+        model.save(model_path)
+    return model
+
+
 def fit_readmission_model(current: DataFrame, cutoff: str, model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Train on current encounters landed before ``cutoff``; evaluate on the rest.
 
@@ -128,11 +102,8 @@ def fit_readmission_model(current: DataFrame, cutoff: str, model_path: str | Non
     evaluation ``(train_rows, test_rows, positive_rate_test, auc)``.
     """
     features = _materialized_features(current, cutoff)
-    train = features.where(F.col("_train"))
     test = features.where(~F.col("_train"))
-    model = readmission_pipeline().fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = _fit(features, model_path)
     scored = model.transform(test).select(vector_to_array("probability")[1].alias("risk"), "label")
     test_rows = test.count()
     auc = (
@@ -148,18 +119,20 @@ def fit_readmission_model(current: DataFrame, cutoff: str, model_path: str | Non
     return model, metrics
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def risk_scores(current: DataFrame, cutoff: str, model_path: str | None = None) -> DataFrame:
     """``(encounter_id, risk)`` for every current encounter, from a model trained before ``cutoff``.
 
     A model saved at ``model_path`` is reused; otherwise one is trained (and saved there).
     """
-    model = None
-    if model_path:
-        try:
-            model = PipelineModel.load(model_path)
-        except Exception:  # no saved model yet: train one below
-            model = None
-    if model is None:
-        model, _ = fit_readmission_model(current, cutoff, model_path)
-    scored = model.transform(readmission_features(current))
+    if model_path and _exists(current.sparkSession, model_path):
+        model, features = PipelineModel.load(model_path), readmission_features(current)
+    else:
+        features = _materialized_features(current, cutoff)
+        model = _fit(features, model_path)
+    scored = model.transform(features)
     return scored.select("encounter_id", vector_to_array("probability")[1].alias("risk"))

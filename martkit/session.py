@@ -35,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and work tables live here, because every executor can reach it.
-    Only when the session names no such folder (a local or test session) is a fresh
-    local folder created and registered as the checkpoint folder.
+    A local session that names no such folder gets a fresh temporary one; on a cluster,
+    whose executors could not reach it, that is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.get().rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         configured = tempfile.mkdtemp(prefix="martkit-shared-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get().rstrip("/")

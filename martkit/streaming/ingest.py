@@ -3,7 +3,8 @@
 Landed files (Parquet line tables, one file per landed extract or archive) are read as a
 file stream. Each micro-batch is handled by ``foreachBatch``:
 
-1. lines are parsed and classified with the batch rules of :mod:`martkit.hospital.ingest`;
+1. files that an earlier batch took in are left out, so a file delivered again changes nothing;
+   the other lines are parsed once, by the batch rules of :mod:`martkit.hospital.ingest`;
 2. bad lines go to a quarantine sink (unreadable archives to a dead-letter sink);
 3. among the batch's good lines, each encounter id keeps its earliest line;
 4. ids already appended by an *earlier* batch are dropped (an anti join on the id);
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,26 +86,58 @@ def _append_new(candidates: DataFrame, sinks: _BatchSinks, batch_id: int, order:
     return first
 
 
-class EncounterStreamIngest:
-    """Stream encounter extract lines from ``landing`` into a fact, exactly once.
+class _LandedFileStream:
+    """A stream of landed Parquet files, whose batches are written to sinks under ``root``.
 
-    Sinks under ``root``: ``fact`` (50 staged columns, ``load_ts`` and the line's
-    ``landed_at``, ``source_file``, ``line_no``), ``quarantine`` (bad lines with reason)
-    and ``file_stats`` (per landed file: lines, good and bad lines).
+    Each landed extract or archive must arrive whole in one batch. A batch takes every file
+    that landed since the last one; ``files_per_batch`` makes batches smaller.
     """
 
-    ORDER = ["landed_at", "source_file", "line_no"]
+    SCHEMA: str
 
-    def __init__(self, spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 4):
+    def __init__(
+        self, spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int | None = None
+    ):
         self.spark = spark
         self.landing = landing
         self.sinks = _BatchSinks(spark, root)
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
 
+    def _not_taken_in(self, batch: DataFrame, key: str, sink: str, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose ``key`` no earlier batch wrote to ``sink``."""
+        earlier = self.sinks.earlier(sink, batch_id)
+        return batch if earlier is None else batch.join(earlier.select(key).distinct(), key, "left_anti")
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_encounter_lines(batch)
-        per_line = classified.dropDuplicates(["source_file", "line_no"])
+        raise NotImplementedError
+
+    def start(self, available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
+        """Start the stream: one catch-up run, or a new batch every ``interval``."""
+        stream = self.spark.readStream.schema(self.SCHEMA)
+        if self.files_per_batch is not None:
+            stream = stream.option("maxFilesPerTrigger", self.files_per_batch)
+        writer = stream.parquet(self.landing).writeStream.foreachBatch(self._process)
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start()
+
+
+class EncounterStreamIngest(_LandedFileStream):
+    """Stream encounter extract lines from ``landing`` into a fact, exactly once.
+
+    Sinks under ``root``: ``fact`` (50 staged columns, ``load_ts`` and the line's
+    ``landed_at``, ``source_file``, ``line_no``), ``quarantine`` (bad lines with reason)
+    and ``file_stats`` (per landed file: lines, good and bad lines).
+    """
+
+    SCHEMA = ENCOUNTER_LINE_SCHEMA
+    ORDER = ["landed_at", "source_file", "line_no"]
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self._not_taken_in(batch, "source_file", "file_stats", batch_id)
+        per_line = ingest.classify_encounter_lines(lines).dropDuplicates(["source_file", "line_no"])
+        per_line.persist(StorageLevel.DISK_ONLY)
         self.sinks.publish(
             per_line.where(F.col("kind") == ingest.KIND_BAD).select("source_file", "line_no", "line", "reason", "bad_column"),
             "quarantine",
@@ -128,16 +162,7 @@ class EncounterStreamIngest:
             "fact",
             batch_id,
         )
-
-    def start(self, available_now: bool = True) -> StreamingQuery:
-        stream = (
-            self.spark.readStream.schema(ENCOUNTER_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.landing)
-        )
-        writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        per_line.unpersist()
 
     def fact(self) -> DataFrame:
         """The fact as appended so far: one row per encounter id, its earliest version."""
@@ -175,33 +200,31 @@ def daily_landing_volume(ingest_run: EncounterStreamIngest) -> DataFrame:
     )
 
 
-class ArchiveStreamIngest:
+class ArchiveStreamIngest(_LandedFileStream):
     """Stream landed zip archives: expand, parse CSV members, append new encounters once.
 
     Sinks under ``root``: ``dead_letter`` (unreadable archives and members with the error),
-    ``quarantine`` (bad member lines) and ``fact`` (50 staged columns plus
-    ``archive_path``, ``member_name``, ``line_no``).
+    ``quarantine`` (bad member lines), ``archives`` (those read without fault) and ``fact``
+    (50 staged columns plus ``archive_path``, ``member_name``, ``line_no``). An archive with a
+    fault is read again when it is delivered again.
     """
 
+    SCHEMA = ARCHIVE_SCHEMA
     ORDER = ["landed_at", "archive_path", "member_name", "line_no"]
     MEMBER_PATTERN = r"(?i)\.csv\z"
 
-    def __init__(self, spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 2):
-        self.spark = spark
-        self.landing = landing
-        self.sinks = _BatchSinks(spark, root)
-        self.checkpoint = checkpoint
-        self.files_per_batch = files_per_batch
-
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        archives = batch.select("archive_path", "landed_at", "content")
-        expanded = expand_archives(archives)
-        unreadable = archive_errors(expanded).union(undecodable_members(archive_members(expanded), self.MEMBER_PATTERN))
+        archives = self._not_taken_in(batch, "archive_path", "archives", batch_id)
+        expanded = expand_archives(archives).persist(StorageLevel.DISK_ONLY)
+        members = archive_members(expanded)
+        unreadable = archive_errors(expanded).union(undecodable_members(members, self.MEMBER_PATTERN)).distinct()
         self.sinks.publish(unreadable, "dead_letter", batch_id)
-        landed = archives.select("archive_path", "landed_at")
-        lines = member_lines(archive_members(expanded), self.MEMBER_PATTERN).join(landed, "archive_path")
+        sound = members.select("archive_path").distinct().join(unreadable, "archive_path", "left_anti")
+        self.sinks.publish(sound, "archives", batch_id)
+        landed = archives.groupBy("archive_path").agg(F.min("landed_at").alias("landed_at"))
+        lines = member_lines(members, self.MEMBER_PATTERN).join(landed, "archive_path")
         keys = ("archive_path", "member_name", "line_no")
-        classified = ingest.classify_encounter_lines(lines).dropDuplicates(list(keys))
+        classified = ingest.classify_encounter_lines(lines).dropDuplicates(list(keys)).persist(StorageLevel.DISK_ONLY)
         self.sinks.publish(
             classified.where(F.col("kind") == ingest.KIND_BAD).select(*keys, "line", "reason", "bad_column"),
             "quarantine",
@@ -212,16 +235,8 @@ class ArchiveStreamIngest:
         )
         new_rows = _append_new(good, self.sinks, batch_id, self.ORDER)
         self.sinks.publish(new_rows.select(*STAGED_NAMES, *self.ORDER), "fact", batch_id)
-
-    def start(self, available_now: bool = True) -> StreamingQuery:
-        stream = (
-            self.spark.readStream.schema(ARCHIVE_SCHEMA)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.landing)
-        )
-        writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        classified.unpersist()
+        expanded.unpersist()
 
     def fact(self) -> DataFrame:
         return self.sinks.read("fact").select(*STAGED_NAMES, "archive_path", "member_name", "line_no")

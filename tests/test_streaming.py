@@ -46,3 +46,20 @@ def test_stream_appends_each_encounter_once_across_restart(spark):
     daily = {r.landing_day: (r.files, r.lines, r.good_lines, r.bad_lines, r.new_encounters)
              for r in daily_landing_volume(run).collect()}
     assert daily == {dt.date(2025, 3, 1): (1, 6, 5, 0, 5), dt.date(2025, 3, 10): (1, 4, 2, 1, 1)}
+
+
+def test_file_delivered_again_changes_no_count(spark):
+    delivered = line_table(
+        spark, [*fixture_encounter_lines(), "broken,line"], "landing/encounters/extract_20250301_a.csv",
+        dt.datetime(2025, 3, 1),
+    )
+    landing = fresh_location(spark, "test-landing")
+    root, checkpoint = fresh_location(spark, "test-stream"), fresh_location(spark, "test-checkpoint")
+    results = []
+    for _ in range(2):
+        delivered.write.mode("append").parquet(landing)
+        run = EncounterStreamIngest(spark, landing, root, checkpoint)
+        run.start().awaitTermination()
+        results.append((daily_landing_volume(run).collect(), run.quarantine().count(), run.fact().count()))
+    assert results[0] == results[1]
+    assert results[0][1:] == (1, 5)
