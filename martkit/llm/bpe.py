@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from martkit.llm.workers import Shared, map_rows
 
 # Distinct words and pieces of text whose codes a worker keeps; beyond it, it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 500
 # Stands for a text position between two pieces while they are normalised together.
 _BREAK = "\x00"

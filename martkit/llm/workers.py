@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import sys
 import types
 import uuid
@@ -13,12 +15,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def _return_freed_memory() -> None:
+    """Give memory that Python and Arrow have freed back to the system, where the C library can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _kept(job: str | None = None) -> dict:
     """What this worker keeps between tasks. A task of another ``job`` first frees what earlier jobs left."""
     kept = sys.modules.setdefault("_martkit_worker_state", types.ModuleType("_martkit_worker_state")).__dict__
     if job and kept.get("job") != job:
         for name in [n for n in kept if not n.startswith("__")]:
             del kept[name]
+        _return_freed_memory()
         kept["job"] = job
     return kept
 
