@@ -2,8 +2,8 @@
 
 Every job reads ``encounter_rows``, ``mapping_lines``, ``code_lines`` (and, for archive
 jobs, ``landed_archives``) as Parquet under ``folder`` and returns a DataFrame; jobs that
-store tables write them under a fresh folder inside the session's shared folder
-(``spark.checkpoint.dir``).
+store tables write them under ``location``, or else under a fresh folder inside the
+session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -30,9 +30,23 @@ def _layers(spark: SparkSession, folder: str) -> Layers:
     return Layers.from_folder(spark, folder)
 
 
-def _store(spark: SparkSession, kind: str) -> TableStore:
-    """A store in a fresh folder; its namespaces are prefixed with ``kind`` (letters and _)."""
-    return TableStore(spark, fresh_location(spark, kind), prefix=f"{kind}_")
+def _store(spark: SparkSession, kind: str, location: str | None = None) -> TableStore:
+    """A store in ``location``, by default a fresh folder; its namespaces are prefixed with ``kind``."""
+    return TableStore(spark, location or fresh_location(spark, kind), prefix=f"{kind}_")
+
+
+def _replaced(spark: SparkSession, df: DataFrame, table: str, location: str | None) -> DataFrame:
+    """Replace a stored mart in full and return its rows."""
+    store = _store(spark, "marts", location)
+    store.replace(df, warehouse.MARTS, table)
+    return store.read(warehouse.MARTS, table)
+
+
+def _staged(spark: SparkSession, raw: DataFrame, table: str, view: str, location: str | None) -> DataFrame:
+    """Store a raw table unless it exists, publish the staging view over it and return the view."""
+    store = _store(spark, "staging", location)
+    store.create_if_absent(raw, warehouse.RAW, table)
+    return warehouse.publish_staging_view(store, view)
 
 
 # ---- ingest and staging ------------------------------------------------------------
@@ -46,9 +60,11 @@ def quarantine_encounter_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _layers(spark, folder).encounter_quarantine
 
 
-def ingest_lookup_mappings(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_lookup_mappings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Raw lookup rows: each id line of the sectioned file with the section it falls under."""
-    return _layers(spark, folder).raw_mappings
+    store = _store(spark, "raw", location)
+    store.create_if_absent(_layers(spark, folder).raw_mappings, warehouse.RAW, "raw_mappings")
+    return store.read(warehouse.RAW, "raw_mappings")
 
 
 def ingest_lookup_mappings_quoted(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,19 +72,22 @@ def ingest_lookup_mappings_quoted(spark: SparkSession, folder: str) -> DataFrame
     return ingest.ingest_lookup_mappings(read_table(spark, folder, LOOKUP_LINES), quote_aware=True)
 
 
-def stage_lookup_mappings(spark: SparkSession, folder: str) -> DataFrame:
+def stage_lookup_mappings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged lookup rows: section names and descriptions trimmed of (no-break) spaces."""
-    return _layers(spark, folder).staged_mappings
+    staged = _staged(spark, _layers(spark, folder).raw_mappings, "raw_mappings", "stg_mappings", location)
+    return staged
 
 
-def ingest_code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_code_dictionary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged diagnosis dictionary: code and name cut from each Latin-1 fixed-width line."""
-    return _layers(spark, folder).staged_diagnosis
+    staged = _staged(spark, _layers(spark, folder).raw_diagnosis, "raw_diagnosis", "stg_diagnosis", location)
+    return staged
 
 
-def stage_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+def stage_patient_records(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Staged encounters: standard column names, values unchanged, with line provenance."""
-    return _layers(spark, folder).staged_records.select(*STAGED_NAMES, "source_file", "line_no")
+    staged = _staged(spark, _layers(spark, folder).raw_patient_records, "raw_patient_records", "stg_patient_records", location)
+    return staged.select(*STAGED_NAMES, "source_file", "line_no")
 
 
 def expand_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,29 +96,29 @@ def expand_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- marts ---------------------------------------------------------------------------
-def build_dim_admission_types(spark: SparkSession, folder: str) -> DataFrame:
+def build_dim_admission_types(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Admission type dimension from its lookup section."""
-    return _layers(spark, folder).dim_admission_types
+    return _replaced(spark, _layers(spark, folder).dim_admission_types, "dim_admission_types", location)
 
 
-def build_dim_admission_sources(spark: SparkSession, folder: str) -> DataFrame:
+def build_dim_admission_sources(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Admission source dimension from its lookup section."""
-    return _layers(spark, folder).dim_admission_sources
+    return _replaced(spark, _layers(spark, folder).dim_admission_sources, "dim_admission_sources", location)
 
 
-def build_dim_discharge_dispositions(spark: SparkSession, folder: str) -> DataFrame:
+def build_dim_discharge_dispositions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Discharge disposition dimension from its lookup section."""
-    return _layers(spark, folder).dim_discharge_dispositions
+    return _replaced(spark, _layers(spark, folder).dim_discharge_dispositions, "dim_discharge_dispositions", location)
 
 
-def build_dim_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+def build_dim_diagnosis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Diagnosis dimension: one row per conformed id, named by its first member code."""
-    return _layers(spark, folder).dim_diagnosis
+    return _replaced(spark, _layers(spark, folder).dim_diagnosis, "dim_diagnosis", location)
 
 
-def build_bridge_visit_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+def build_bridge_visit_diagnosis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Encounter-to-diagnosis bridge: one row per filled slot, conformed to the dimension's id."""
-    return _layers(spark, folder).bridge
+    return _replaced(spark, _layers(spark, folder).bridge, "bridge_patient_visits_diagnosis", location)
 
 
 def bridge_restored_leading_zeros(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +145,7 @@ def export_diabetes_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_export(spark, _layers(spark, folder).export, "export_diabetes_stats")
 
 
-def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+def run_quality_checks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Failures of the warehouse's 22 declared tests, one row per test."""
     layers = _layers(spark, folder).with_stored_records()
     tables = {
@@ -144,7 +163,7 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
         "dim_discharge_dispositions": layers.lookup_lines,
         "dim_diagnosis": layers.code_lines,
     }
-    return _run_checks(tables, bounds)
+    return _replaced(spark, _run_checks(tables, bounds), "quality_report", location)
 
 
 # ---- stored builds ---------------------------------------------------------------------

@@ -133,6 +133,12 @@ def build_warehouse(
     return BuildResult(store, export_path)
 
 
+def publish_staging_view(store: TableStore, view: str) -> DataFrame:
+    """Publish one staging view over its stored raw table and return it."""
+    store.publish_view(STAGING, view, _staging_view_sql(store)[view])
+    return store.spark.table(store.qualified(STAGING, view))
+
+
 def load_raw_and_staging(
     layers: Layers, store: TableStore, refresh_raw: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -140,7 +146,6 @@ def load_raw_and_staging(
 
     Returns the staged encounter, mapping and dictionary views.
     """
-    spark = store.spark
     for ns in NAMESPACES:
         store.ensure_namespace(ns)
 
@@ -156,11 +161,9 @@ def load_raw_and_staging(
         else:
             store.create_if_absent(df, RAW, name)
 
-    for view, sql in _staging_view_sql(store).items():
-        store.publish_view(STAGING, view, sql)
-    staged_records = spark.table(store.qualified(STAGING, "stg_patient_records").replace("`", ""))
-    staged_mappings = spark.table(store.qualified(STAGING, "stg_mappings").replace("`", ""))
-    staged_diagnosis = spark.table(store.qualified(STAGING, "stg_diagnosis").replace("`", ""))
+    staged_records, staged_mappings, staged_diagnosis = (
+        publish_staging_view(store, view) for view in ("stg_patient_records", "stg_mappings", "stg_diagnosis")
+    )
     return staged_records, staged_mappings, staged_diagnosis
 
 
