@@ -1,10 +1,16 @@
 """Line de-duplication: passages that repeat anywhere in the corpus stay only where they come first.
 
 Texts are laid out in lines of at most ``LINE_WORDS`` words: line breaks end a line, and a
-longer line wraps. Every three consecutive lines form a window. A window that occurs more than once keeps its
-first occurrence, by document id and position; all other occurrences are covered, and the
-covered lines are removed. Windows overlap, so a passage of any length goes as one block,
-and any repeated line of text of more than 48 words is found.
+longer line wraps. Two kinds of passages are compared:
+
+* every three consecutive lines, which finds repeated lines whole, short ones too;
+* runs of ``RUN_WORDS`` words that start at words chosen by the text itself: of any
+  ``SPREAD_WORDS`` words in a row, the one with the smallest hash. Equal text has equal runs
+  wherever it stands in its line, so any repeated passage of 50 words or more is found.
+
+A passage that occurs more than once keeps its first occurrence, by document id and position;
+what all other occurrences cover is removed. They overlap, so a longer passage goes as one
+block. In the middle of a line, fewer than ``SPREAD_WORDS`` words may be left at either end of it.
 
 A short line that many documents share is left alone unless its neighbours repeat with it.
 The first copy of every line always stays.
@@ -12,11 +18,13 @@ The first copy of every line always stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_WORDS = 16
 WINDOW_LINES = 3
+RUN_WORDS = 35
+SPREAD_WORDS = 16
 
 
 def wrapped_lines(text: Column, words: int = LINE_WORDS) -> Column:
@@ -25,59 +33,88 @@ def wrapped_lines(text: Column, words: int = LINE_WORDS) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _windows(documents: DataFrame) -> DataFrame:
-    """One row per window of three lines: its hash and its place (document and line number)."""
+def _least_of_next(values: str, step: int) -> Column:
+    """For each place in an array column, the least of four values: its own and those 1, 2 and 3 steps on."""
+    own = F.col(values)
+    return F.transform(own, lambda x, i: F.least(x, *[F.get(own, i + k * step) for k in (1, 2, 3)]))
+
+
+def _passages(documents: DataFrame) -> DataFrame:
+    """One row per passage to compare: its hash, its place (``key``, ``copy``, ``at``) and its ``size``.
+
+    Three lines have size ``WINDOW_LINES`` and start at line ``at``; a run has size ``RUN_WORDS`` and starts at word ``at``.
+    """
     lines = F.transform(wrapped_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(F.translate(x, "\n\t\r", "   "))))
-    hashed = documents.select("key", "copy", lines.alias("h")).where(F.size("h") >= WINDOW_LINES)
-    starts = F.sequence(F.lit(0), F.size("h") - WINDOW_LINES)
-    window = F.transform(starts, lambda i: F.xxhash64(*[F.get(F.col("h"), i + k) for k in range(WINDOW_LINES)]))
-    return hashed.select("key", "copy", F.posexplode(window).alias("at", "window"))
+    words = F.transform(F.split("text", r"\s++"), lambda x: F.xxhash64(x))
+    hashed = documents.select("key", "copy", lines.alias("lines"), words.alias("words"))
+    # A word ranks by the upper half of its hash, then by its number. Only words that a whole run can follow count.
+    ranks = F.transform("words", lambda x, i: x.bitwiseAND(F.lit(-(2**32))).bitwiseOR(i.cast("bigint")))
+    last = F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(0))
+    ranked = hashed.withColumn("ranks", F.slice(ranks, F.lit(1), last))
+    ranked = ranked.withColumn("least", _least_of_next("ranks", 1))
+    ranked = ranked.withColumn("least", _least_of_next("least", SPREAD_WORDS // 4))
+    chosen = F.filter("least", lambda x, i: (i == 0) | (x != F.get(F.col("least"), i - 1)))
+
+    def passage(at: Column, size: int, hashes: str) -> Column:
+        found = F.xxhash64(*[F.get(F.col(hashes), at + k) for k in range(size)])
+        return F.struct(at.alias("at"), F.lit(size).alias("size"), found.alias("passage"))
+
+    triples = F.transform(
+        F.slice("lines", F.lit(WINDOW_LINES), F.size("lines")), lambda x, i: passage(i, WINDOW_LINES, "lines")
+    )
+    runs = F.transform(chosen, lambda x: passage(x.bitwiseAND(F.lit(2**32 - 1)).cast("int"), RUN_WORDS, "words"))
+    return ranked.select("key", "copy", F.inline(F.concat(triples, runs)))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """The line numbers (from 0) to remove from each document.
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """The passages to remove from each document.
 
     ``documents`` has ``key``, ``copy`` (which tells rows with the same key apart) and ``text``,
-    none of them null. Returns ``key``, ``copy``, ``removed``; documents that keep all lines
-    have no row.
+    none of them null. Returns ``key``, ``copy`` and ``repeats``: structs of ``size`` (see
+    :func:`_passages`), and the numbers of the ``first`` and ``last`` line or word, from 0. Documents that
+    keep everything have no row.
     """
-    windows = _windows(documents)
-    first = (
-        windows.groupBy("window")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "copy", "at")).alias("first"))
-        .where("n > 1")
-        .select("window", "first")
-    )
-    same_row = (F.col("key") == F.col("first.key")) & (F.col("copy") == F.col("first.copy"))
-    # Where a later occurrence overlaps the first one itself, the lines of the first stay.
-    start = F.when(same_row, F.greatest("at", F.col("first.at") + WINDOW_LINES)).otherwise(F.col("at"))
-    return (
-        windows.join(first, "window")
-        .where(~same_row | (F.col("at") != F.col("first.at")))
-        .select("key", "copy", F.explode(F.sequence(start, F.col("at") + WINDOW_LINES - 1)).alias("line"))
-        .groupBy("key", "copy")
-        .agg(F.collect_set("line").alias("removed"))
-    )
+    place = F.struct("key", "copy", "at")
+    in_order = Window.partitionBy("passage").orderBy("key", "copy", "at")
+    found = _passages(documents).withColumn("origin", F.first(place).over(in_order)).where(place != F.col("origin"))
+    same_row = (F.col("key") == F.col("origin.key")) & (F.col("copy") == F.col("origin.copy"))
+    # Where a later occurrence overlaps the first one itself, the first stays whole.
+    first = F.when(same_row, F.greatest("at", F.col("origin.at") + F.col("size"))).otherwise(F.col("at"))
+    repeat = F.struct("size", first.alias("first"), (F.col("at") + F.col("size") - 1).alias("last"))
+    return found.groupBy("key", "copy").agg(F.collect_set(repeat).alias("repeats"))
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with later copies of repeated passages cut out of ``text``.
 
-    All rows and columns stay, and ``n_removed_lines`` is added. A text that repeats as a
-    whole becomes empty. Null and empty texts and rows without a key are returned as they
-    are. Rows equal in key and text are one place: what repeats between them stays in both.
+    All rows and columns stay, and ``n_removed_lines`` is added: the number of lines cut, in whole or
+    in part. A text that repeats as a whole becomes empty. Null and empty texts and rows without a key are
+    returned as they are. Rows equal in key and text are one place: what repeats between them stays in both.
     """
     named = documents.select(
         F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text")
     )
     places = named.where("key IS NOT NULL AND text IS NOT NULL").select("key", "copy", "text")
-    marked = named.join(repeated_lines(places), ["key", "copy"], "left").select(
-        "row", "removed", F.when(F.col("removed").isNotNull(), wrapped_lines(F.col("text"))).alias("lines")
-    )
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
-    cut = F.array_join(F.transform(stay, lambda i: F.get(F.col("lines"), i)), "")
-    cleaned = F.when(F.col("removed").isNull(), F.col("row").getField(text)).otherwise(cut)
-    removed = F.coalesce(F.size("removed"), F.lit(0)).cast("bigint")
+    lines = F.when(F.col("repeats").isNotNull(), wrapped_lines(F.col("text")))
+    in_words = F.transform(lines, lambda x: F.regexp_extract_all(x, F.lit(r"\S++\s*+|\s++"), F.lit(0)))
+    marked = named.join(repeated_passages(places), ["key", "copy"], "left").select("row", "repeats", in_words.alias("lines"))
+    line_of = F.flatten(F.transform("lines", lambda x, i: F.array_repeat(i, F.size(x))))
+    marked = marked.select("row", "repeats", F.flatten("lines").alias("words"), line_of.alias("line_of"))
+    numbers = F.sequence(F.lit(0), F.size("words"))
+    # The first word of each line, and the end of the text.
+    starts = F.filter(numbers, lambda i: (i == 0) | ~F.get("line_of", i).eqNullSafe(F.get("line_of", i - 1)))
+    marked = marked.withColumn("starts", F.when(F.col("repeats").isNotNull(), starts))
+
+    def covered(repeat: Column) -> Column:
+        of_lines = F.sequence(F.get("starts", repeat["first"]), F.get("starts", repeat["last"] + 1) - 1)
+        return F.when(repeat["size"] == WINDOW_LINES, of_lines).otherwise(F.sequence(repeat["first"], repeat["last"]))
+
+    marked = marked.withColumn("removed", F.array_distinct(F.flatten(F.transform("repeats", covered))))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), F.col("removed"))
+    cut = F.array_join(F.transform(stay, lambda i: F.get("words", i)), "")
+    cleaned = F.when(F.col("repeats").isNull(), F.col("row").getField(text)).otherwise(cut)
+    removed = F.size(F.array_distinct(F.transform("removed", lambda i: F.get("line_of", i))))
+    removed = F.when(F.col("repeats").isNull(), 0).otherwise(removed).cast("bigint")
     return marked.select("row", cleaned.alias("cleaned"), removed.alias("n_removed")).select(
         *[(F.col("cleaned") if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns],
         F.col("n_removed").alias("n_removed_lines"),

@@ -21,6 +21,22 @@ def test_later_copies_of_a_passage_are_cut(spark):
         assert found[i] == (i, f"{prose(f'a{i}-', 30)}\n{prose(f'b{i}-', 5)}")
 
 
+def test_passages_in_mid_line_are_cut_at_any_offset(spark):
+    rows = []
+    for i in range(40):
+        passage = prose(f"shared{i}-", 50 + i % 3 * 25)
+        rows.append((i, f"{prose(f'a{i}-', 7 * i)} {passage} {prose(f'b{i}-', 20)}", "x"))
+        rows.append((100 + i, f"{prose(f'c{i}-', 3 + i)} {passage} {prose(f'd{i}-', 20)}", "x"))
+    found = dict(cleaned(spark, rows))
+    for i, text, _ in rows:
+        if i < 100:
+            assert found[i] == text
+        else:
+            kept = found[i].split()
+            assert [w for w in kept if w[0] != "s"] == [w for w in text.split() if w[0] != "s"]
+            assert sum(w[0] == "s" for w in kept) <= 2 * (lines.SPREAD_WORDS - 1)
+
+
 def test_odd_rows(spark):
     long = prose("long", 40_000)
     rows = [
