@@ -34,9 +34,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
+    Near duplicates share at least 0.8 of their five-word shingles.
+
     Documents without words have no duplicates and stay. Of rows equal in id and text, one stays.
     """
-    found = neardup.near_duplicates(spark, docs, fresh_location(spark, "near-duplicates"))
+    found = neardup.near_duplicates(spark, docs, fresh_location(spark, "near-duplicates"), shingle_words=5)
     kept = found.where(F.col("key").eqNullSafe(F.col("component"))).select(F.col("copy").alias("_kept_copy"))
     marked = docs.withColumn("_kept_copy", F.xxhash64("doc_id", "text"))
     return marked.join(kept, "_kept_copy", "left_semi").dropDuplicates(["_kept_copy"]).select(docs.columns)

@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash sketches and exact confirmation.
 
-A document is the set of its 4-word shingles. Each of 160 buckets hashes the whole set and
+A document is the set of its shingles, runs of four words unless another width is given. Each of 160 buckets hashes the whole set and
 keeps the smallest value in 16 bits: the count of leading zeros and ten mantissa bits.
 Bands of five registers bring similar documents together, the share of equal registers
 (corrected for chance collisions) estimates their similarity, and what may reach the
@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType
 
 from martkit.llm.workers import map_rows
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS, MOST_SHINGLE_WORDS = 4, 16
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
@@ -36,18 +36,18 @@ SIMILAR_PERCENT = 80
 LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
 BLOCK_MEMBERS = 500
 
-_ODD = np.random.default_rng(7).integers(0, 2**63, (REGISTERS + SHINGLE_WORDS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.random.default_rng(7).integers(0, 2**63, (REGISTERS + MOST_SHINGLE_WORDS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS, _FACTORS = _ODD[:REGISTERS, :1], _ODD[:REGISTERS, 1:]
 _WORD_FACTORS = _ODD[REGISTERS:, 0]
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a text of fewer words than one shingle is one."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         runs += hashes[i : i + len(runs)] * _WORD_FACTORS[i]
@@ -74,9 +74,9 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray
     return (equal - chance) / (1 - chance)
 
 
-def _sketches(documents: DataFrame, kind: str) -> DataFrame:
+def _sketches(documents: DataFrame, kind: str, width: int) -> DataFrame:
     def run(batch) -> dict:
-        sets = [shingles(t) for t in batch.column(2).to_pylist()]
+        sets = [shingles(t, width) for t in batch.column(2).to_pylist()]
         return {
             "key": batch.column(0),
             "copy": batch.column(1),
@@ -88,11 +88,11 @@ def _sketches(documents: DataFrame, kind: str) -> DataFrame:
     return map_rows(documents, run, f"key {kind}, copy bigint, n bigint, set binary, registers binary")
 
 
-def _shingle_sets(documents: DataFrame) -> DataFrame:
+def _shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     """``set`` and its ``shingles``, one row per row of ``set``, ``text``."""
 
     def run(batch) -> dict:
-        return {"set": batch.column(0), "shingles": [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]}
+        return {"set": batch.column(0), "shingles": [shingles(t, width).view(np.int64) for t in batch.column(1).to_pylist()]}
 
     return map_rows(documents, run, "set binary, shingles array<bigint>")
 
@@ -158,13 +158,13 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
     return sets.select("set", F.posexplode(F.array(*bands)).alias("band", "bucket"))
 
 
-def _full_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _full_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The shingles of the ``wanted`` sets, made again from the text of one document each."""
     holders = sets.join(wanted.select("set").distinct(), "set", "left_semi").select("set", "holder.copy")
-    return _shingle_sets(holders.join(texts, "copy").select("set", "text")).dropDuplicates(["set"])
+    return _shingle_sets(holders.join(texts, "copy").select("set", "text"), width).dropDuplicates(["set"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that reach the threshold on their full shingle sets."""
     sketch = sets.select("set", "n", "registers")
     for side in ("a", "b"):
@@ -175,14 +175,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         .checkpoint()
     )
     wanted = likely.select(F.col("a").alias("set")).union(likely.select(F.col("b").alias("set")))
-    full = _full_sets(wanted, sets, texts)
+    full = _full_sets(wanted, sets, texts, width)
     for side in ("a", "b"):
         likely = likely.join(full.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return likely.where(100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+def _remaining_links(members: DataFrame, sets: DataFrame, texts: DataFrame, labels: DataFrame, width: int) -> DataFrame:
     """Links between members of a band bucket that the comparison with its hub left in different components."""
     placed = members.where("set != hub").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
         "band", "bucket", "set", F.coalesce("component", "set").alias("component")
@@ -199,24 +199,28 @@ def _remaining_links(members: DataFrame, sets: DataFrame, texts: DataFrame, labe
     blocks = (
         placed.select("band", "bucket", "set", "component", own.alias("block"), other)
         .select("*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-        .join(sets.select("set", "n", "registers").join(_full_sets(placed, sets, texts), "set"), "set")
+        .join(sets.select("set", "n", "registers").join(_full_sets(placed, sets, texts, width), "set"), "set")
     )
     return blocks.groupBy("bucket", "first", "second").applyInArrow(_block_links, "a binary, b binary")
 
 
 def near_duplicates(
-    spark: SparkSession, documents: DataFrame, work: str, key: str = "doc_id", text: str = "text"
+    spark: SparkSession, documents: DataFrame, work: str, key: str = "doc_id", text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """The near-duplicate component of every document.
 
     Returns ``key``, ``copy`` (a hash of key and text), ``n_shingles`` and ``component``: the smallest
     key that can be reached over links, or null if all of them are null. Documents without words have no links, and
     their component is their own key. Rows that share a key stay separate rows. Intermediate
-    tables are written under ``work``, a free folder that all executors share.
+    tables are written under ``work``, a free folder that all executors share. ``shingle_words`` is at
+    most ``MOST_SHINGLE_WORDS``.
     """
+    if not 1 <= shingle_words <= MOST_SHINGLE_WORDS:
+        raise ValueError(f"shingle_words must be from 1 to {MOST_SHINGLE_WORDS}")
     texts = documents.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("copy"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    _sketches(texts, kind).write.parquet(f"{work}/sketches")
+    _sketches(texts, kind, shingle_words).write.parquet(f"{work}/sketches")
     rows = spark.read.parquet(f"{work}/sketches")
     sets = rows.where("n > 0").groupBy("set").agg(
         F.min(F.struct("key", "copy")).alias("holder"),
@@ -233,9 +237,9 @@ def near_duplicates(
     members = spark.read.parquet(f"{work}/members")
 
     to_hubs = members.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
-    _similar(to_hubs, sets, texts).write.parquet(f"{work}/links/round=1")
+    _similar(to_hubs, sets, texts, shingle_words).write.parquet(f"{work}/links/round=1")
     labels = connected_components(spark.read.parquet(f"{work}/links/round=1"))
-    _remaining_links(members, sets, texts, labels).write.parquet(f"{work}/links/round=2")
+    _remaining_links(members, sets, texts, labels, shingle_words).write.parquet(f"{work}/links/round=2")
     if not spark.read.parquet(f"{work}/links/round=2").isEmpty():
         labels = connected_components(spark.read.parquet(f"{work}/links"))
 

@@ -32,11 +32,11 @@ def varied_copies():
     return texts + ODD * 2
 
 
-def components(texts):
+def components(texts, width=4):
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -54,6 +54,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert neardup.near_duplicates(spark, frame(spark, []), fresh_location(spark, "test-near")).collect() == []
 
 
+def test_near_duplicates_by_wider_shingles(spark):
+    texts = varied_copies()
+    rows = neardup.near_duplicates(spark, frame(spark, texts), fresh_location(spark, "test-near"), shingle_words=5).collect()
+    assert {r.key: (r.n_shingles, r.component) for r in rows} == components(texts, 5) != components(texts)
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = ["copy " * 50] * 300 + [f"text {i} " * (i % 40) for i in range(600)] + ODD
     for given in (texts, []):
