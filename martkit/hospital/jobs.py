@@ -18,7 +18,7 @@ from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKU
 from martkit.hospital.schema import STAGED_NAMES
 from martkit.plans.tables import TableStore, export_file
 from martkit.session import fresh_location
-from martkit.sources.archives import archive_members, expand_archives
+from martkit.sources.archives import archive_errors, archive_members, expand_archives, member_lines, undecodable_members
 from martkit.sources.lines import read_table
 
 # Landing time separating the first and second load of the incremental fact job, and
@@ -376,27 +376,40 @@ def readmission_risk_scores(spark: SparkSession, folder: str, cutoff: str = DEFA
 
 
 # ---- builds from zip deliveries ----------------------------------------------------------
+EXTRACT_MEMBERS = r"(?i)\.csv\z"
+
+
 def archived_encounter_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter extract lines of the CSV members of every readable landed archive.
 
     Each member is one extract file: ``source_file`` is ``<archive_path>/<member_name>``
     and ``landed_at`` is the archive's landing time.
     """
-    from martkit.sources.archives import member_lines
-
     archives = read_table(spark, folder, ARCHIVES)
     members = archive_members(expand_archives(archives))
-    lines = member_lines(members, r"(?i)\.csv\z").join(archives.select("archive_path", "landed_at"), "archive_path")
+    lines = member_lines(members, EXTRACT_MEMBERS).join(archives.select("archive_path", "landed_at"), "archive_path")
     return lines.select(
         F.concat_ws("/", "archive_path", "member_name").alias("source_file"), "line_no", "line", "landed_at"
     )
 
 
+def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed archives, and extracts in them, that give no encounter lines: ``archive_path`` and ``error``."""
+    expanded = expand_archives(read_table(spark, folder, ARCHIVES))
+    return archive_errors(expanded).union(undecodable_members(archive_members(expanded), EXTRACT_MEMBERS)).distinct()
+
+
 def warehouse_build_from_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole build with encounters taken from the landed zip deliveries."""
+    """The whole build with encounters taken from the landed zip deliveries.
+
+    What could not be read is stored as ``unreadable_archives``.
+    """
     layers = Layers(
         archived_encounter_lines(spark, folder),
         read_table(spark, folder, LOOKUP_LINES),
         read_table(spark, folder, CODE_LINES),
     )
-    return warehouse.build_warehouse(layers, _store(spark, "archive_warehouse")).row_counts()
+    store = _store(spark, "archive_warehouse")
+    store.ensure_namespace(warehouse.RAW)
+    store.replace(unreadable_archives(spark, folder), warehouse.RAW, "unreadable_archives")
+    return warehouse.build_warehouse(layers, store).row_counts()

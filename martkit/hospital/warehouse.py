@@ -41,6 +41,7 @@ STORED_TABLES: list[tuple[str, str]] = [
     (MARTS, "fact_patient_visits"),
     (EXPORTS, "export_diabetes_stats"),
     (MARTS, "quality_report"),
+    (RAW, "unreadable_archives"),  # only in builds from archives
 ]
 
 
