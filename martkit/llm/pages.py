@@ -39,6 +39,8 @@ BLOCKS = frozenset(
 )
 # Elements whose content is never text of the page.
 SILENT = frozenset("head script style noscript template iframe object svg select textarea button title".split())
+# Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An element of the first kind ends an open one of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -99,6 +101,8 @@ class PageParser(HTMLParser):
         if tag == "body":
             self.silent.clear()
             return
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent.clear()
         if self.silent or tag in SILENT:
             if tag not in VOID:
                 self.silent.append(tag)
@@ -143,6 +147,8 @@ class PageParser(HTMLParser):
                 self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.pieces.append(data)
             size, block = len(data.strip()), self.page.blocks[self.open[-1]]

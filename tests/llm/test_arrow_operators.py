@@ -113,6 +113,15 @@ def test_main_text_of_unseen_layouts(spark):
     assert found == {1: "", 2: "", 3: f"A & B\n\n{prose[0]} end"}
 
 
+def test_open_head_ends_where_the_text_begins():
+    for html in (
+        "<html><head><title>Name</title><meta charset=utf-8><p>First</p><p>Second</p>",
+        "<head><script>x</script><div><p>First</p><p>Second</p></div>",
+        "<head><title>Name</title>First<p>Second</p>",
+    ):
+        assert [text for _, text in pages.parse_page(html).runs] == ["First", "Second"]
+
+
 def test_quality_is_learned_from_preferences(spark):
     random_ = random.Random(3)
     good = [" ".join(random_.choice(["the", "cat", "sat", "on", "a", "mat."]) + str(i % 7) for i in range(60)) for _ in range(80)]
