@@ -5,11 +5,14 @@ Aho-Corasick automaton over all windows scans each document once, over its norma
 and the words found are mapped back to character offsets of the original text.
 
 The windows are sent to the workers, so the benchmark is taken in parts of bounded size, one
-automaton each; documents pass through the parts one after the other.
+automaton each; documents pass through the parts one after the other. What is found is stored
+between parts, so only one part is held at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.llm.workers import Shared, map_rows
+from martkit.session import fresh_location
 
 WINDOW_WORDS = 13
 # Characters of benchmark text in one automaton, which takes about a hundred times that in memory.
@@ -85,15 +89,16 @@ def _spans(text: str, ranges: list[int], words: int) -> tuple[int, list[tuple[in
     ]
 
 
-def _benchmark_parts(benchmark: DataFrame, item: str, text: str) -> list[list[tuple[str, str | None]]]:
-    """The items in parts of about ``PART_CHARS`` characters."""
+def _benchmark_parts(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list[tuple[str, str | None]], bool]]:
+    """The items in parts of about ``PART_CHARS`` characters, each collected when its turn comes, and whether it is the last."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where(
         "item IS NOT NULL AND text IS NOT NULL"
     )
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // PART_CHARS
     part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
-    return [[tuple(row) for row in items.where(part == k).collect()] for k in range(parts)]
+    for k in range(parts):
+        yield [tuple(row) for row in items.where(part == k).collect()], k == parts - 1
 
 
 def find_contamination(
@@ -123,11 +128,10 @@ def find_contamination(
     between = state.schema
     result = StructType.fromDDL("n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>")
     result = StructType([between["key"], *result.fields])
-    parts = _benchmark_parts(benchmark, item, item_text)
-    for number, part in enumerate(parts, start=1):
-        automata = Shared(spark, f"windows-{number}", benchmark_windows(part), build_automaton)
+    for part, last in _benchmark_parts(benchmark, item, item_text):
+        automata = Shared(spark, "windows", benchmark_windows(part), build_automaton)
 
-        def scan(batch, automata=automata, last=number == len(parts)) -> dict:
+        def scan(batch, automata=automata, last=last) -> dict:
             automaton = automata.get()
             texts = batch.column(1).to_pylist()
             words = [normalised(t).split() for t in texts]
@@ -145,7 +149,11 @@ def find_contamination(
                 "spans": [[{"start": start, "end": end} for start, end in s] for _, s in spans],
             }
 
-        state = map_rows(state, scan, result if number == len(parts) else between)
+        state = map_rows(state, scan, result if last else between)
+        if not last:
+            path = fresh_location(spark, "contamination")
+            state.write.parquet(path)
+            state = spark.read.parquet(path)
     return state
 
 

@@ -68,3 +68,11 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a", "b c")], "doc_id long, item_id string, text string")
     assert contamination.find_contamination(spark, none, some).collect() == []
     assert contamination.find_contamination(spark, some, none).first().n_hit == 0
+
+
+def test_only_one_part_is_held_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "PART_CHARS", 60)
+    documents = spark.createDataFrame([(1, TEXTS[0])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(ITEMS, "item_id string, text string")
+    found = contamination.find_contamination(spark, documents, benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
