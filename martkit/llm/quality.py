@@ -11,7 +11,7 @@ Scores depend on the text alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -106,18 +106,48 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 0) -> Pr
     return PreferenceModel(centre, scale, weights, float(threshold))
 
 
+def _at_rank(scores: DataFrame, rank: int) -> float:
+    """The value of ``raw`` that has ``rank`` smaller ones before it, by counting in ever narrower ranges."""
+    low, high = scores.agg(F.min("raw"), F.max("raw")).first()
+    while low < high:
+        part = F.floor((F.col("raw") - low) / (high - low) * 1000)
+        counts = scores.where(F.col("raw").between(low, high)).groupBy(part.alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("raw").alias("low"), F.max("raw").alias("high")
+        )
+        for row in sorted(counts.collect(), key=lambda row: row.part):
+            if rank < row.n:
+                low, high = row.low, row.high
+                break
+            rank -= row.n
+    return low
+
+
+def _threshold(documents: DataFrame, labels: DataFrame, model: PreferenceModel) -> float:
+    """The raw score that as many of the labelled documents fall below as are labelled bad."""
+    shared = Shared(documents.sparkSession, "quality model", vars(model), lambda fields: PreferenceModel(**fields))
+
+    def run(batch) -> dict:
+        features = np.array([text_features(t) for t in batch.column(1).to_pylist()])
+        return {"doc_id": batch.column(0), "raw": shared.get().raw(features)}
+
+    # Texts are scored where they are read, so that only ids and scores move to their labels.
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    scored = map_rows(documents.select("doc_id", "text"), run, f"doc_id {kind}, raw double")
+    scores = scored.join(labels, "doc_id").select("quality", "raw").checkpoint()
+    bad = scores.where("quality != 1").count()
+    return (_at_rank(scores, bad - 1) + _at_rank(scores, bad)) / 2
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> PreferenceModel:
-    """Fit on at most ``most`` labelled documents.
+    """Fit the weights on at most ``most`` labelled documents, and the threshold on all of them.
 
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
     Rows with a null id or label are ignored. Without labels, every document is accepted. Beyond ``most``, labels are chosen by a hash of the id.
     """
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "quality")
-        .limit(most)
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
+        "doc_id", F.col("quality").cast("int").alias("quality")
     )
+    chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(most)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
 
     def run(batch) -> dict:
@@ -127,7 +157,10 @@ def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     if not rows:
         return PreferenceModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), -1.0)
     rows.sort(key=lambda row: (row.good, row.features))
-    return fit_preferences(np.array([r.features for r in rows]), np.array([r.good == 1 for r in rows]))
+    model = fit_preferences(np.array([r.features for r in rows]), np.array([r.good == 1 for r in rows]))
+    if not model.weights.any() or known.limit(most + 1).count() <= most:
+        return model
+    return replace(model, threshold=_threshold(documents, known, model))
 
 
 def quality_score(spark: SparkSession, model: PreferenceModel) -> Callable[[Column], Column]:

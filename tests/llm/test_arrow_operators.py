@@ -135,3 +135,12 @@ def test_quality_is_learned_from_preferences(spark):
     assert np.mean([(r.score >= 0.3) == (r.doc_id % 2 == 0) for r in rows if 100 <= r.doc_id < 160]) > 0.95
     unlabelled = quality.train_quality(documents, labels.limit(0))
     assert documents.where(quality.quality_score(spark, unlabelled)("text") < 0.3).count() == 0
+
+
+def test_quality_threshold_covers_all_labels(spark):
+    random_ = random.Random(4)
+    texts = [" ".join(random_.choice(["the", "cat", "$$$", "BUY!!", f"w{i}"]) for _ in range(40 + i % 9)) for i in range(300)]
+    documents = frame(spark, texts)
+    labels = documents.select("doc_id", (F.crc32(F.col("text").cast("binary")) % 3 != 0).cast("int").alias("quality"))
+    score = quality.quality_score(spark, quality.train_quality(documents, labels, most=40))
+    assert documents.where(score("text") < quality.ACCEPTED_SCORE).count() == labels.where("quality = 0").count()
