@@ -2,7 +2,8 @@
 
 Each module holds one operator: conversation formatting, quality rules, HTML extraction,
 token files, decontamination, sharding, near-duplicate removal, BPE coding, line
-de-duplication and a quality classifier. ``jobs`` runs them over stored tables.
+de-duplication, quality and toxicity scores, hard negatives and importance resampling.
+``jobs`` runs them over stored tables.
 
 Code of this package that runs in Python workers travels with the task, so workers need
 no installed copy of it.

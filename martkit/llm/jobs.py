@@ -1,6 +1,6 @@
 """Runnable jobs over stored tables: each takes a session and the folder that holds them.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), as Parquet. Every job works on
 all rows and whole texts, and returns digests where the full output is written to files.
 """
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, contamination, lines, neardup, quality, rules, sharding, tokenfiles
+from martkit.llm import bpe, contamination, lines, neardup, quality, resampling, rules, sharding, tokenfiles, toxicity
 from martkit.llm import pages as web
 from martkit.session import fresh_location
 from martkit.sources.lines import read_table
@@ -113,3 +113,17 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality_score(spark, model)
     scored = documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED_SCORE).cast("int"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fifth."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.train_toxicity(documents, read_table(spark, folder, "labels").where(~held_out()))
+    score = toxicity.toxicity_score(spark, model)
+    scored = documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark, and the twentieth drawn by it."""
+    return resampling.resample(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -73,3 +73,23 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
                 yield pa.RecordBatch.from_pydict(function(batch), schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def fold_rows(df: DataFrame, start: Callable[[], object], schema: str | StructType) -> DataFrame:
+    """Reduce the rows of each task to a few: ``start()`` makes an object that takes batches and has a result.
+
+    Its ``add(batch)`` is called for each Arrow batch, and ``result()`` gives the output columns by name.
+    """
+    job = uuid.uuid4().hex
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _kept(job)
+        fold = start()
+        for batch in batches:
+            if batch.num_rows:
+                fold.add(batch)
+        yield pa.RecordBatch.from_pydict(fold.result(), schema=arrow)
+
+    return df.mapInArrow(run, schema)
