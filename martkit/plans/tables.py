@@ -10,7 +10,8 @@ mid-write leaves only an unpublished staging folder behind. Tables:
   folder published by a single rename, so a load is either fully visible or absent.
 * ``merge_latest`` - keep the latest version per key: the table is split into
   ``bucket=...`` folders by a hash of the key and only buckets that receive changes are
-  rewritten.
+  rewritten. ``rebuild_keys`` does the same with any rule for the rows of a key. A table that
+  outgrows its buckets is spread over more of them.
 
 The store lives under one root folder with a ``<namespace>.db/<table>`` layout, so a new
 session finds every published table again with :meth:`TableStore.attach`. Replaced versions
@@ -22,7 +23,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,16 @@ from martkit.operators.shaping import anti_join_new
 
 STAGING = "_staging"
 RETIRED = "_retired"
+LOAD = "load_id="
 # Names the empty folder that keeps a merged table's number of buckets.
 BUCKET_COUNT = "_buckets-"
 ROWS_PER_BUCKET = 2_000_000
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 class TableStore:
     """Published Parquet tables under ``root``, grouped in namespaces (catalog databases).
 
@@ -184,6 +191,35 @@ class TableStore:
         self._rename(staged, target)
         self._register(namespace, table)
 
+    def loads(self, namespace: str, table: str) -> set[str]:
+        """Ids of the published loads of an appended table."""
+        path = self.path(namespace, table)
+        found = [d for d in self._list_dirs(path) if d.startswith(LOAD) and self._exists(f"{path}/{d}/_SUCCESS")]
+        return {d.removeprefix(LOAD) for d in found}
+
+    def append_load(self, df: DataFrame, namespace: str, table: str, load: str) -> None:
+        """Publish ``df`` as one load of an appended table, under an id that the table does not have yet."""
+        staged = self._write_staged(df, f"{namespace}.{table}")
+        self._rename(staged, f"{self.path(namespace, table)}/{LOAD}{load}")
+        self._register(namespace, table)
+
+    def read_load(self, namespace: str, table: str, load: str) -> DataFrame:
+        """The rows of one load of an appended table."""
+        return self.spark.read.parquet(f"{self.path(namespace, table)}/{LOAD}{load}")
+
+    @contextmanager
+    def work_table(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` written once, for plans that read it several times; the copy goes when they are done."""
+        path = self._write_staged(df, "work")
+        try:
+            yield self.spark.read.parquet(path)
+        finally:
+            self._delete_own(path)
+
+    def withdraw_load(self, namespace: str, table: str, load: str) -> None:
+        """Take a load out of an appended table."""
+        self._retire(f"{self.path(namespace, table)}/{LOAD}{load}")
+
     def append_new_keys(self, df: DataFrame, namespace: str, table: str, key: str) -> int:
         """Insert the rows of ``df`` whose ``key`` the table does not hold yet (insert-only).
 
@@ -201,15 +237,82 @@ class TableStore:
         if inserted == 0 and self.exists(namespace, table):
             self._delete_own(staged)
             return 0
-        self._rename(staged, f"{target}/load_id={uuid.uuid4().hex}")
+        self._rename(staged, f"{target}/{LOAD}{uuid.uuid4().hex}")
         self._register(namespace, table)
         return inserted
 
     def _bucket_count(self, namespace: str, table: str) -> int:
-        """The number of buckets a merged table was made with."""
+        """The number of buckets of a merged table."""
         marks = [d for d in self._list_dirs(self.path(namespace, table)) if d.startswith(BUCKET_COUNT)]
         return int(marks[0].removeprefix(BUCKET_COUNT)) if marks else 16
 
+    def _publish_buckets(self, rows: DataFrame, namespace: str, table: str, key: str, buckets: int) -> None:
+        """Publish ``rows`` as the whole content of a table of ``buckets`` buckets, each written by one task."""
+        rows = rows.withColumn("bucket", _bucket(key, buckets)).repartition(buckets, "bucket")
+        staged = self._write_staged(rows, f"{namespace}.{table}", ["bucket"])
+        self._fs.mkdirs(self._Path(f"{staged}/{BUCKET_COUNT}{buckets}"))
+        target = self.path(namespace, table)
+        if self._exists(target):
+            self._retire(target, under=f"{namespace}.{table}.whole")
+        self._rename(staged, target)
+        self._register(namespace, table)
+
+    def _swap_buckets(self, rows: DataFrame, namespace: str, table: str, buckets: int) -> None:
+        """Replace the buckets that ``rows`` belong to (column ``bucket``), one after the other."""
+        staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
+        for name in self._list_dirs(staged):
+            final = f"{self.path(namespace, table)}/{name}"
+            if self._exists(final):
+                self._retire(final, under=f"{namespace}.{table}")
+            self._rename(f"{staged}/{name}", final)
+        self._delete_own(staged)
+        self._register(namespace, table)
+
+    def _restore_missing_table(self, namespace: str, table: str) -> None:
+        """Put back a merged table that a stopped run had retired but not yet replaced."""
+        retired, target = f"{self.root}/{RETIRED}/{namespace}.{table}.whole", self.path(namespace, table)
+        if not self._exists(target) and self._exists(retired):
+            latest = max(self._fs.listStatus(self._Path(retired)), key=lambda status: status.getModificationTime())
+            self._rename(f"{retired}/{latest.getPath().getName()}", target)
+
+    def _ready_buckets(self, namespace: str, table: str, key: str, coming: int, buckets: int | None) -> int:
+        """The number of buckets to merge ``coming`` rows into.
+
+        What a stopped merge left is put right first. A table that outgrows twice its buckets gets
+        more of them, and is then rewritten in full once; asking for another number is an error.
+        """
+        self._restore_missing_table(namespace, table)
+        if not self.exists(namespace, table):
+            return buckets or 1 + coming // ROWS_PER_BUCKET
+        self._restore_missing_buckets(namespace, table)
+        stored_buckets = self._bucket_count(namespace, table)
+        if buckets not in (None, stored_buckets):
+            raise ValueError(f"{namespace}.{table} has {stored_buckets} buckets, not {buckets}")
+        stored = self.spark.read.parquet(self.path(namespace, table))
+        wanted = 1 + (stored.count() + coming) // ROWS_PER_BUCKET
+        if buckets or wanted <= 2 * stored_buckets:
+            return stored_buckets
+        self._publish_buckets(stored.drop("bucket"), namespace, table, key, wanted)
+        return wanted
+
+    def rebuild_keys(
+        self, df: DataFrame, namespace: str, table: str, key: str, rebuild: Callable[[DataFrame], DataFrame], buckets: int | None = None
+    ) -> None:
+        """Add the rows of ``df``, and make all rows of their keys anew from the stored and the added ones.
+
+        ``rebuild`` gets whole keys only, and must give its own result again when that is added to it, so that a
+        stopped run can be repeated. Columns that ``df`` lacks are null in its rows.
+        """
+        with self.work_table(df) as rows:
+            buckets = self._ready_buckets(namespace, table, key, rows.count(), buckets)
+            if not self.exists(namespace, table):
+                self._publish_buckets(rebuild(rows), namespace, table, key, buckets)
+                return
+            touched = rows.select(_bucket(key, buckets).alias("bucket")).distinct()
+            stored = self.spark.read.parquet(self.path(namespace, table)).join(F.broadcast(touched), "bucket", "left_semi")
+            rebuilt = rebuild(stored.drop("bucket").unionByName(rows, allowMissingColumns=True))
+            self._swap_buckets(rebuilt.withColumn("bucket", _bucket(key, buckets)), namespace, table, buckets)
+
     def merge_latest(
         self,
         df: DataFrame,
@@ -230,29 +333,24 @@ class TableStore:
         ``stamp``; otherwise it is left alone, stamp included. Only buckets (hash of the
         key) that receive a change are rewritten, each by retiring the old folder and renaming
         the new one into place; a bucket that a stopped merge retired without replacing is put
-        back before the next merge starts. Each bucket is written by one task. The first merge
-        sets the number of buckets, by default one per ``ROWS_PER_BUCKET`` keys; it is kept with
-        the table, and a later merge that asks for another number raises an error. Returns the
-        number of changed keys.
+        back before the next merge starts. Each bucket is written by one task. By default there is a
+        bucket for every ``ROWS_PER_BUCKET`` keys, and more are made as the table grows; a number that is
+        asked for at the first merge is kept. Returns the number of changed keys.
         """
         from martkit.operators.shaping import latest_per_key
 
-        incoming = latest_per_key(df, [key], list(version))
-        stored_buckets = self._bucket_count(namespace, table) if self.exists(namespace, table) else None
-        if stored_buckets and buckets not in (None, stored_buckets):
-            raise ValueError(f"{namespace}.{table} has {stored_buckets} buckets, not {buckets}")
-        buckets = stored_buckets or buckets or 1 + incoming.count() // ROWS_PER_BUCKET
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        # Stored first, so that the rows are worked out once.
+        arrived = self._write_staged(latest_per_key(df, [key], list(version)), f"{namespace}.{table}.arrived")
+        incoming = self.spark.read.parquet(arrived)
+        n_incoming = incoming.count()
+        buckets = self._ready_buckets(namespace, table, key, n_incoming, buckets)
+        bucket = _bucket(key, buckets)
         target = self.path(namespace, table)
         vkey = F.struct(*[F.col(v) for v in version])
         if not self.exists(namespace, table):
-            rows = incoming.withColumn(stamp_name, stamp.cast("timestamp")).withColumn("bucket", bucket)
-            staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}", ["bucket"])
-            self._fs.mkdirs(self._Path(f"{staged}/{BUCKET_COUNT}{buckets}"))
-            self._rename(staged, target)
-            self._register(namespace, table)
-            return self.spark.read.parquet(target).count()
-        self._restore_missing_buckets(namespace, table)
+            self._publish_buckets(incoming.withColumn(stamp_name, stamp.cast("timestamp")), namespace, table, key, buckets)
+            self._delete_own(arrived)
+            return n_incoming
         stored = self.spark.read.parquet(target)
         cols = [c for c in stored.columns if c != "bucket"]
         old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols], "bucket")
@@ -282,6 +380,7 @@ class TableStore:
         change_path = self._write_staged(changed, f"{namespace}.{table}.changes")
         changes = self.spark.read.parquet(change_path)
         n_changed = changes.count()
+        self._delete_own(arrived)
         if n_changed == 0:
             self._delete_own(change_path)
             return 0
@@ -290,15 +389,8 @@ class TableStore:
             changes.select(key), key, "left_anti"
         )
         rewritten = kept.unionByName(changes.select(*cols, "bucket"))
-        staged = self._write_staged(rewritten.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
-        for name in self._list_dirs(staged):
-            final = f"{target}/{name}"
-            if self._exists(final):
-                self._retire(final, under=f"{namespace}.{table}")
-            self._rename(f"{staged}/{name}", final)
-        self._delete_own(staged)
+        self._swap_buckets(rewritten, namespace, table, buckets)
         self._delete_own(change_path)
-        self._register(namespace, table)
         return n_changed
 
 
