@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.codes import conform_recorded_code
-from martkit.hospital.layers import Layers, lookup_slot_values
+from martkit.hospital.layers import VERSION_ORDER, Layers, extract_day, lookup_slot_values
 from martkit.hospital.marts import first_description, slot_ids
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30, READMITTED_LATER
+from martkit.operators.regression import logistic_odds
 from martkit.session import shared_dir
 
 USING_STATUSES = ["Steady", "Up", "Down"]
+# A ten-year age band such as [70-80).
+AGE_BAND = r"^\[([0-9]+)-[0-9]+\)\z"
 
 
 def _readmit_30_share() -> Column:
@@ -370,3 +373,65 @@ def approx_top_diagnoses(layers: Layers, top: int = 20) -> DataFrame:
     return slots.agg(counted.alias("top")).select(F.inline("top")).select(
         F.col("item").alias("diagnosis_id"), F.col("count").alias("rows_approx")
     )
+
+
+def diagnosis_trends(layers: Layers) -> DataFrame:
+    """Encounters per conformed diagnosis id and month, without gaps, with share and change from the month before.
+
+    An encounter belongs to the month of the earliest extract day among the files that hold it, so corrections
+    do not move it. Encounters without any dated file have no month and are left out.
+    """
+    slots = F.struct(*DIAGNOSIS_SLOTS).alias("slots")
+    latest = F.max_by(slots, F.struct(*VERSION_ORDER)).alias("slots")
+    encounters = layers.staged_lines_with_copies.groupBy("encounter_id").agg(
+        latest, F.trunc(F.min(extract_day()), "month").alias("month")
+    )
+    conform = slot_ids()
+    ids = F.array_distinct(F.array_compact(F.array(*[conform(F.col(f"slots.{s}")) for s in DIAGNOSIS_SLOTS])))
+    # One row for each month and set of ids would do; a null id counts the month's encounters.
+    counted = encounters.where("month IS NOT NULL").select(
+        "month", F.explode(F.concat(ids, F.array(F.lit(None).cast("string")))).alias("diagnosis_id")
+    )
+    shared_dir(layers.encounter_lines.sparkSession)
+    counts = counted.groupBy("diagnosis_id", "month").agg(F.count(F.lit(1)).alias("encounters")).checkpoint()
+    totals = counts.where("diagnosis_id IS NULL").select("month", F.col("encounters").alias("total"))
+    first, last = totals.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    series = counts.where("diagnosis_id IS NOT NULL").select("diagnosis_id").distinct().withColumn("month", F.explode(months))
+    filled = series.join(counts, ["diagnosis_id", "month"], "left").join(F.broadcast(totals), "month", "left")
+    encounters_or_0 = F.coalesce("encounters", F.lit(0))
+    in_order = Window.partitionBy("diagnosis_id").orderBy("month")
+    trends = filled.select(
+        "diagnosis_id",
+        "month",
+        encounters_or_0.alias("encounters"),
+        (encounters_or_0 / F.col("total")).alias("month_share"),
+        (encounters_or_0 - F.lag(encounters_or_0).over(in_order)).alias("change"),
+    )
+    return _named(trends, layers).select("diagnosis_id", "month", "diagnosis_name", "encounters", "month_share", "change")
+
+
+def adjusted_readmission_odds(layers: Layers) -> DataFrame:
+    """How A1C results and treatment go with readmission within 30 days, other things equal.
+
+    A logistic regression over current encounters, adjusted for age, stay and earlier hospital use. Encounters that
+    lack a value or have an age that is no ten-year band are left out. Errors allow for patients with several encounters.
+    """
+    a1c, insulin = F.col("a1c_result"), F.col("insulin")
+    terms = {
+        "intercept": F.lit(1),
+        "a1c_norm": a1c == "Norm",
+        "a1c_over_7": a1c == ">7",
+        "a1c_over_8": a1c == ">8",
+        "medication_change": F.col("change") == "Ch",
+        "insulin": insulin.isin(USING_STATUSES),
+        "age": F.regexp_extract("age", AGE_BAND, 1).try_cast("int") / 10,
+        "time_in_hospital": F.col("time_in_hospital"),
+        "number_inpatient": F.col("number_inpatient"),
+        "number_emergency": F.col("number_emergency"),
+    }
+    needed = ["a1c_result", "change", "insulin", "age", "time_in_hospital", "number_inpatient", "number_emergency", "readmitted"]
+    complete = layers.current_encounters.dropna(subset=needed).where(F.col("age").rlike(AGE_BAND))
+    # A null patient is nobody else: each such encounter stands alone.
+    patient = F.struct("patient_id", F.when(F.col("patient_id").isNull(), F.col("encounter_id")).alias("encounter_id"))
+    return logistic_odds(complete, terms, F.col("readmitted") == READMITTED_30, patient)

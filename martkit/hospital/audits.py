@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.codes import DIABETES_PREFIX, code_stem, conform_recorded_code
 from martkit.hospital import ingest
-from martkit.hospital.layers import VERSION_ORDER, Layers
+from martkit.hospital.layers import VERSION_ORDER, Layers, extract_day
 from martkit.hospital.marts import LOOKUP_DIMENSIONS, diagnosis_members
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, DOMAINS, STAGED_NAMES
 from martkit.operators.shaping import bounded_broadcast, first_per_key
@@ -46,12 +46,9 @@ def file_landing_audit(layers: Layers) -> DataFrame:
 def late_extract_files(encounter_lines: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Hours from each file's extract day (in its name) to its landing; late beyond a week."""
     files = encounter_lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    name = F.substring_index(F.col("source_file"), "/", -1)
-    digits = F.regexp_extract(name, r"(?:extract|correction)_([0-9]{8})", 1)
-    day = F.to_date(F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")))
     hours = (F.unix_micros(F.col("landed_at")) - F.unix_date(F.col("extract_day")).cast("bigint") * 86_400_000_000) / 3.6e9
     return (
-        files.withColumn("extract_day", day)
+        files.withColumn("extract_day", extract_day())
         .withColumn("lateness_hours", hours.cast("double"))
         .select(
             "source_file",

@@ -29,6 +29,13 @@ ARCHIVES = "landed_archives"
 VERSION_ORDER = ["landed_at", "source_file", "line_no"]
 
 
+def extract_day() -> Column:
+    """The day that an extract file covers, from its name; null if the name has none."""
+    name = F.substring_index(F.col("source_file"), "/", -1)
+    digits = F.regexp_extract(name, r"(?:extract|correction)_([0-9]{8})", 1)
+    return F.to_date(F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")))
+
+
 def lookup_slot_values(base: DataFrame, small: DataFrame, key: str, value: str, names: list[str]) -> DataFrame:
     """Add ``names[i]``: ``value`` of the ``small`` row whose ``key`` equals slot i's conformed id.
 
