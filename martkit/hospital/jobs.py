@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.hospital import analyses, audits, ingest, marts, warehouse
+from martkit.functions.text import utc_instant
+from martkit.hospital import analyses, audits, history, ingest, marts, warehouse
 from martkit.hospital.checks import run_quality_checks as _run_checks
 from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKUP_LINES, Layers
 from martkit.hospital.schema import STAGED_NAMES
@@ -126,23 +127,31 @@ def bridge_restored_leading_zeros(spark: SparkSession, folder: str) -> DataFrame
     return marts.bridge_visit_diagnosis(_layers(spark, folder).staged_records, restore_zeros=True)
 
 
-def load_fact_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_patient_visits(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """First load of the stored encounter fact, every staged line stamped with the load time."""
-    return warehouse.load_fact_once(_layers(spark, folder), _store(spark, "fact"))
+    return warehouse.load_fact_once(_layers(spark, folder), _store(spark, "fact", location))
 
 
-def _stored_export(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` once, write its CSV export from the stored rows, return the stored rows."""
-    store = _store(spark, "export")
+def _stored_export(
+    spark: SparkSession, df: DataFrame, name: str, location: str | None = None, file_format: str = "csv", single_file: bool = False
+) -> DataFrame:
+    """Store ``df`` once, write its export file from the stored rows, return the stored rows."""
+    store = _store(spark, "export", location)
     store.replace(df, "exports", name)
     stored = store.read("exports", name)
-    export_file(stored, f"{store.root}/exports.files/{name}.csv")
+    export_file(stored, f"{store.root}/exports.files/{name}.{file_format}", file_format, single_file)
     return stored
 
 
-def export_diabetes_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """Diabetes cohort export (one row per matching slot), stored and written as CSV."""
-    return _stored_export(spark, _layers(spark, folder).export, "export_diabetes_stats")
+def export_diabetes_cohort(
+    spark: SparkSession, folder: str, location: str | None = None, file_format: str = "csv", single_file: bool = False
+) -> DataFrame:
+    """Diabetes cohort export (one row per matching slot), stored, and written as CSV or Parquet.
+
+    The export is a folder of files in ``exports.files`` under ``location``; ``single_file`` asks for one file.
+    """
+    export = _layers(spark, folder).with_stored_records().export
+    return _stored_export(spark, export, "export_diabetes_stats", location, file_format, single_file)
 
 
 def run_quality_checks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -167,27 +176,62 @@ def run_quality_checks(spark: SparkSession, folder: str, location: str | None =
 
 
 # ---- stored builds ---------------------------------------------------------------------
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Full stored build on a fresh catalog; one row per stored table with its row count."""
-    result = warehouse.build_warehouse(_layers(spark, folder), _store(spark, "warehouse"))
+def warehouse_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Full stored build; one row per stored table with its row count."""
+    result = warehouse.build_warehouse(_layers(spark, folder), _store(spark, "warehouse", location))
     return result.row_counts()
 
 
-def incremental_fact_append(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Take new extract files into the warehouse stored at ``location``; rows of each table before and after.
+
+    Builds the warehouse if there is none.
+    """
+    return warehouse.refresh_warehouse(_layers(spark, folder), _store(spark, "warehouse", location))
+
+
+def _landed(spark: SparkSession, folder: str, cutoff: str) -> tuple[Layers, Layers]:
+    """The layers over encounter lines landed before the cutoff, and over those landed since."""
+    layers, at = _layers(spark, folder), F.col("landed_at") < utc_instant(cutoff)
+    return tuple(Layers(layers.encounter_lines.where(part), layers.lookup_lines, layers.code_lines) for part in (at, ~at))
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None) -> DataFrame:
+    """A warehouse built from lines landed before the cutoff, then refreshed with all lines: growth of each table."""
+    location = location or fresh_location(spark, "warehouse")
+    warehouse.build_warehouse(_landed(spark, folder, cutoff)[0], _store(spark, "warehouse", location))
+    return refresh_warehouse(spark, folder, location)
+
+
+def encounter_history(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None) -> DataFrame:
+    """All versions of every encounter with the time each held, stored and extended in landing order."""
+    store = _store(spark, "history", location)
+    for landed in _landed(spark, folder, cutoff):
+        history.extend_history(landed.staged_lines_with_copies, store)
+    return history.read_history(store)
+
+
+def incremental_fact_append(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None
+) -> DataFrame:
     """Fact loaded from lines landed before the cutoff, then rerun with all lines: unseen ids only."""
     return warehouse.incremental_fact_append(
         spark,
         read_table(spark, folder, ENCOUNTER_LINES),
         read_table(spark, folder, LOOKUP_LINES),
         read_table(spark, folder, CODE_LINES),
-        _store(spark, "incremental"),
+        _store(spark, "incremental", location),
         cutoff,
     )
 
 
-def upsert_fact_patient_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored fact merged so each encounter id holds its latest landed version."""
-    return warehouse.upsert_fact(_layers(spark, folder), _store(spark, "upsert"))
+def upsert_fact_patient_visits(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None
+) -> DataFrame:
+    """Stored fact merged in landing order, so that each encounter id holds its latest landed version."""
+    store = _store(spark, "upsert", location)
+    merged = [warehouse.upsert_fact(landed, store) for landed in _landed(spark, folder, cutoff)]
+    return merged[-1]
 
 
 # ---- analyses ------------------------------------------------------------------------
@@ -221,6 +265,16 @@ def readmission_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.readmission_by_diagnosis(_layers(spark, folder))
 
 
+def diagnosis_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters per conformed diagnosis id month by month, with share and change."""
+    return analyses.diagnosis_trends(_layers(spark, folder))
+
+
+def adjusted_readmission_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds of 30-day readmission by A1C result and treatment, adjusted for age, stay and earlier use."""
+    return analyses.adjusted_readmission_odds(_layers(spark, folder))
+
+
 def length_of_stay_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Length-of-stay statistics (with exact lower median) per conformed diagnosis id."""
     return analyses.length_of_stay_by_diagnosis(_layers(spark, folder))
@@ -393,6 +447,12 @@ def archived_encounter_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed archives that cannot be read, with the error, so that their senders can deliver them again."""
+    errors = archive_errors(expand_archives(read_table(spark, folder, ARCHIVES)))
+    return errors.groupBy("archive_path").agg(F.min("error").alias("error"))
+
+
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Landed archives, and extracts in them, that give no encounter lines: ``archive_path`` and ``error``."""
     expanded = expand_archives(read_table(spark, folder, ARCHIVES))

@@ -3,29 +3,36 @@
 The build is written so that running it again, after success or after a stop at any
 point, ends with the same stored tables as one uninterrupted run:
 
-* raw tables are created once (published atomically; a rerun does nothing);
+* extract files are taken in once: each run parses only files that the raw tables do not hold yet;
+* the lookup and dictionary tables are created once, or replaced on request;
 * staging is a set of catalog views over the raw tables (no stored rows);
-* dimensions, bridge, export and the test report are replaced in full;
+* the bridge gets what new loads of encounters add to it;
+* dimensions, export and the test report are replaced in full;
 * the fact is appended by unseen encounter id, one atomically published load at a time,
   so no encounter is loaded twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import utc_instant
-from martkit.hospital import marts
+from martkit.hospital import ingest, marts, staging
 from martkit.hospital.checks import run_quality_checks
 from martkit.hospital.layers import VERSION_ORDER, Layers
 from martkit.hospital.schema import RAW_NAMES, STAGED_NAMES, STAGED_RENAMES
+from martkit.operators.shaping import bounded_broadcast
 from martkit.plans.tables import TableStore, export_file
+from martkit.sources.lines import distinct_lines
 
 RAW, STAGING, MARTS, EXPORTS = "raw", "staging", "marts", "exports"
 NAMESPACES = (RAW, STAGING, MARTS, EXPORTS)
+RECORDS, QUARANTINE, BRIDGE = "raw_patient_records", "encounter_quarantine", "bridge_patient_visits_diagnosis"
+LINE_KEYS = ("source_file", "line_no")
 
 # Stored tables of one build, in build order, with their namespace.
 STORED_TABLES: list[tuple[str, str]] = [
@@ -92,12 +99,13 @@ def build_warehouse(
     load_ts: Column | None = None,
     refresh_raw: bool = False,
     export_format: str = "csv",
+    single_file: bool = False,
 ) -> BuildResult:
     """Run ingest, staging, dimensions, bridge, fact, export and tests, in order.
 
-    ``refresh_raw`` replaces the raw tables from the current line tables (for a rerun
-    after new files land) instead of keeping the first load. Test failures are written
-    to the report and never stop the export.
+    ``refresh_raw`` takes in extract files that landed since the last run, and the current lookup and
+    dictionary files, instead of keeping the first load. Test failures are written to the report and never
+    stop the export. ``export_format`` is csv or parquet; ``single_file`` asks for one file instead of a folder.
     """
     stamp = load_ts if load_ts is not None else F.current_timestamp()
     staged_records, staged_mappings, staged_diagnosis = load_raw_and_staging(layers, store, refresh_raw)
@@ -106,7 +114,7 @@ def build_warehouse(
     store.replace(marts.dim_admission_sources(staged_mappings), MARTS, "dim_admission_sources")
     store.replace(marts.dim_discharge_dispositions(staged_mappings), MARTS, "dim_discharge_dispositions")
     store.replace(marts.dim_diagnosis(staged_diagnosis), MARTS, "dim_diagnosis")
-    store.replace(marts.bridge_visit_diagnosis(staged_records), MARTS, "bridge_patient_visits_diagnosis")
+    extend_bridge(store)
     store.append_new_keys(
         marts.fact_patient_visits(staged_records, stamp), MARTS, "fact_patient_visits", "encounter_id"
     )
@@ -120,7 +128,7 @@ def build_warehouse(
     )
     store.replace(export, EXPORTS, "export_diabetes_stats")
     export_path = f"{store.root}/{EXPORTS}.files/export_diabetes_stats.{export_format}"
-    export_file(store.read(EXPORTS, "export_diabetes_stats"), export_path, export_format)
+    export_file(store.read(EXPORTS, "export_diabetes_stats"), export_path, export_format, single_file)
 
     tables["export_diabetes_stats"] = store.read(EXPORTS, "export_diabetes_stats")
     raw_mappings, raw_diagnosis = store.read(RAW, "raw_mappings"), store.read(RAW, "raw_diagnosis")
@@ -140,6 +148,38 @@ def publish_staging_view(store: TableStore, view: str) -> DataFrame:
     return store.spark.table(store.qualified(STAGING, view))
 
 
+def take_in_extracts(layers: Layers, store: TableStore) -> None:
+    """Add the extract files that the raw tables do not hold yet, as one load of records and of rejected lines.
+
+    Lines are parsed once, into a work table that both are written from. Rejected lines are published first:
+    a load of them without records is from a run that stopped in between, and is taken out.
+    """
+    for load in store.loads(RAW, QUARANTINE) - store.loads(RAW, RECORDS):
+        store.withdraw_load(RAW, QUARANTINE, load)
+    lines = layers.encounter_lines
+    if store.exists(RAW, RECORDS):
+        known = store.read(RAW, RECORDS).select("source_file").union(store.read(RAW, QUARANTINE).select("source_file"))
+        lines = lines.join(bounded_broadcast(known.distinct()), "source_file", "left_anti")
+    new = Layers(lines.select(layers.encounter_lines.columns), layers.lookup_lines, layers.code_lines)
+    parsed = distinct_lines(new.classified_lines.where(F.col("kind") != ingest.KIND_HEADER))
+    with store.work_table(parsed) as rows:
+        if rows.isEmpty() and store.exists(RAW, RECORDS):
+            return
+        load = uuid.uuid4().hex
+        # Both select their lines from rows that are distinct already.
+        rejected = rows.where(F.col("kind") == ingest.KIND_BAD)
+        store.append_load(rejected.select(*LINE_KEYS, "line", "reason", "bad_column"), RAW, QUARANTINE, load)
+        records = rows.where(F.col("kind") == ingest.KIND_GOOD)
+        store.append_load(records.select(*RAW_NAMES, *[c for c in lines.columns if c != "line"]), RAW, RECORDS, load)
+
+
+def extend_bridge(store: TableStore) -> None:
+    """Add to the stored bridge what the loads of encounters that it lacks give."""
+    for load in sorted(store.loads(RAW, RECORDS) - store.loads(MARTS, BRIDGE)):
+        records = staging.stage_patient_records(store.read_load(RAW, RECORDS, load))
+        store.append_load(marts.bridge_visit_diagnosis(records), MARTS, BRIDGE, load)
+
+
 def load_raw_and_staging(
     layers: Layers, store: TableStore, refresh_raw: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -150,13 +190,9 @@ def load_raw_and_staging(
     for ns in NAMESPACES:
         store.ensure_namespace(ns)
 
-    raw = {
-        "raw_patient_records": layers.raw_patient_records,
-        "encounter_quarantine": layers.encounter_quarantine,
-        "raw_mappings": layers.raw_mappings,
-        "raw_diagnosis": layers.raw_diagnosis,
-    }
-    for name, df in raw.items():
+    if refresh_raw or not store.exists(RAW, RECORDS):
+        take_in_extracts(layers, store)
+    for name, df in {"raw_mappings": layers.raw_mappings, "raw_diagnosis": layers.raw_diagnosis}.items():
         if refresh_raw:
             store.replace(df, RAW, name)
         else:
@@ -168,6 +204,22 @@ def load_raw_and_staging(
     return staged_records, staged_mappings, staged_diagnosis
 
 
+def refresh_warehouse(layers: Layers, store: TableStore) -> DataFrame:
+    """Take what has landed since the last build into a stored warehouse, and report how each table grew.
+
+    Finds the tables by the store's folder, so it also continues the work of an earlier session. The fact gains
+    encounters with unseen ids only. Returns ``table_name``, ``rows_before`` (0 if the table is new) and ``rows_after``.
+    """
+    store.attach(NAMESPACES)
+    before = {}
+    if any(store.exists(ns, name) for ns, name in STORED_TABLES):
+        before = {row.table_name: row.row_count for row in BuildResult(store, "").row_counts().collect()}
+    after = build_warehouse(layers, store, refresh_raw=True).row_counts()
+    known = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else F.lit(None).cast("map<string,bigint>")
+    grown = F.coalesce(F.try_element_at(known, F.col("table_name")), F.lit(0)).cast("bigint")
+    return after.select("table_name", grown.alias("rows_before"), F.col("row_count").alias("rows_after"))
+
+
 def load_fact_once(layers: Layers, store: TableStore, load_ts: Column | None = None) -> DataFrame:
     """First load of the fact from staged encounters; later calls insert unseen ids only."""
     stamp = load_ts if load_ts is not None else F.current_timestamp()
@@ -197,8 +249,9 @@ def upsert_fact(layers: Layers, store: TableStore, load_ts: Column | None = None
     """Merge staged encounters into the stored fact so each id holds its latest version."""
     stamp = load_ts if load_ts is not None else F.current_timestamp()
     store.ensure_namespace(MARTS)
+    # Copies of a line are equal, so the pick of the latest version needs no removal of copies first.
     store.merge_latest(
-        layers.staged_records.select(*STAGED_NAMES, *VERSION_ORDER),
+        layers.staged_lines_with_copies.select(*STAGED_NAMES, *VERSION_ORDER),
         MARTS,
         table,
         key="encounter_id",
