@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import shared_dir
+
 # Opening and closing control strings of each known role. Other roles are named in the text.
 MARKS = {"user": ("[INST]", "[/INST]"), "system": ("[SYS]", "[/SYS]"), "assistant": ("<s>", "</s>")}
 NAMED_OPEN, NAMED_TEXT, NAMED_CLOSE = "[TURN]", "[AS]", "[/TURN]"
@@ -45,6 +47,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     Returns ``tree``, ``leaf``, ``position`` (from 0), ``role`` and ``text``.
     """
+    shared_dir(messages.sparkSession)
     key = Window.partitionBy("tree", "node").orderBy("parent", "role", "text")
     messages = (
         messages.select("tree", "node", "parent", "role", "text", "score")

@@ -132,7 +132,17 @@ class PageParser(HTMLParser):
         elif tag == "input":
             blocks[self.open[-1]].inputs += 1
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations that are none, such as ``<![ x]>``, are comments, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag: str) -> None:
+        if self.silent and self.silent[0] == "button" and tag in BLOCKS and tag not in self.silent:
+            # The end of a block around it closes a button that was left open.
+            self.silent.clear()
         if self.silent:
             if tag in self.silent:
                 del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]

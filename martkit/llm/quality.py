@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.workers import Shared, map_rows
+from martkit.session import shared_dir
 
 # Most labelled documents used for training, and opponents drawn for each of them.
 TRAINING_DOCUMENTS = 20_000
@@ -132,6 +133,7 @@ def _threshold(documents: DataFrame, labels: DataFrame, model: PreferenceModel)
 
     # Texts are scored where they are read, so that only ids and scores move to their labels.
     kind = documents.schema["doc_id"].dataType.simpleString()
+    shared_dir(documents.sparkSession)
     scored = map_rows(documents.select("doc_id", "text"), run, f"doc_id {kind}, raw double")
     scores = scored.join(labels, "doc_id").select("quality", "raw").checkpoint()
     bad = scores.where("quality != 1").count()

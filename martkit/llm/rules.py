@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import shared_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
+UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{M}"
 SAMPLE_ROWS = 2000
 
 
@@ -127,9 +130,11 @@ def text_rules(text: str = "text") -> list[Rule]:
     def letters(kind: str) -> Column:
         return F.length(F.regexp_replace(text, rf"[^\p{{{kind}}}]+", ""))
 
+    # Scripts that put no spaces between words have whole sentences as words.
+    unspaced = F.length(F.regexp_replace(text, rf"[^{UNSPACED_SCRIPTS}]+", ""))
     return [
         Rule("symbols", F.col("n_symbols") > 0.3 * words),
-        Rule("word_length", ~(F.col("word_chars") / words).between(2, 20)),
+        Rule("word_length", ~(F.col("word_chars") / words).between(2, 20) & (unspaced < 0.5 * F.col("word_chars"))),
         Rule("repeated_lines", F.col("n_dup_lines") > 0.5 * F.col("n_lines")),
         Rule("shouting", letters("Lu") > 0.5 * letters("L")),
         Rule("no_letters", letters("L") < 0.5 * F.col("word_chars")),
@@ -143,6 +148,7 @@ def screen_documents(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, text:
     words in repeated runs; others are kept unless a rule of :func:`text_rules` rejects them.
     About ``sample_rows`` documents are measured to order the rules.
     """
+    shared_dir(documents.sparkSession)
     rules = text_rules(text)
     share = min(1.0, sample_rows / max(1, documents.count()))
     sample = with_measures(documents.sample(share, seed=1), text).checkpoint()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.contamination import normalised
 from martkit.llm.workers import Shared, map_rows
+from martkit.session import shared_dir
 
 # Most labelled documents whose words are counted for the dictionaries. The threshold uses all labels.
 TRAINING_DOCUMENTS = 20_000
@@ -146,6 +147,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     labels, every text scores 0.
     """
     spark = documents.sparkSession
+    shared_dir(spark)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")
     )

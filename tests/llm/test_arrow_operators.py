@@ -144,3 +144,18 @@ def test_quality_threshold_covers_all_labels(spark):
     labels = documents.select("doc_id", (F.crc32(F.col("text").cast("binary")) % 3 != 0).cast("int").alias("quality"))
     score = quality.quality_score(spark, quality.train_quality(documents, labels, most=40))
     assert documents.where(score("text") < quality.ACCEPTED_SCORE).count() == labels.where("quality = 0").count()
+
+
+def test_broken_pages_are_read_on():
+    """Made-up broken markup: no page may stop a job, and text after an open button stays."""
+
+    def texts(html):
+        return [text for _, text in pages.parse_page(html).runs]
+
+    assert texts("<p>a<![foo[bar]]>b</p><![ x]><p>c</p>")[-1] == "c"
+    assert texts("<div><button>Share</div><article><p>Story</p></article>") == ["Story"]
+    random_ = random.Random(7)
+    parts = ["<![", "<!", "<!--", "]]>", ">", "<", "</", "<p>", "</p>", "<div class=", '"', "'", "&#", "&amp", "&#x110000;", "<button>", "</div>",
+             "<script>", "</script>", "<head>", "<body>", "text ", "<![CDATA[", "<![if", "<?", "\x00", "<a b=c>", "<title>", "é"]
+    for _ in range(3000):
+        pages.parse_page("".join(random_.choices(parts, k=random_.randrange(1, 25))))

@@ -61,3 +61,11 @@ def test_cheap_strict_rules_come_first_and_order_keeps_verdicts(spark):
 
 def test_no_documents(spark):
     assert rules.screen_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_prose_without_spaces_between_words_stays(spark):
+    # Made up: sentences in scripts that separate no words.
+    thai = " ".join(["\u0e20\u0e32\u0e29\u0e32\u0e44\u0e17\u0e22\u0e40\u0e1b\u0e47\u0e19\u0e20\u0e32\u0e29\u0e32\u0e17\u0e35\u0e48\u0e21\u0e35\u0e23\u0e30\u0e14\u0e31\u0e1a" + chr(0xE01 + i) for i in range(30)])
+    junk = " ".join(f"{i}{'xyz' * 12}" for i in range(30))
+    rows = spark.createDataFrame([(1, thai), (2, junk)], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in rules.screen_documents(rows).collect()} == {1: True, 2: False}
