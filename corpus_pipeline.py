@@ -39,9 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words have no duplicates and stay. Of rows equal in id and text, one stays.
     """
     found = neardup.near_duplicates(spark, docs, fresh_location(spark, "near-duplicates"), shingle_words=5)
-    kept = found.where(F.col("key").eqNullSafe(F.col("component"))).select(F.col("copy").alias("_kept_copy"))
+    kept = found.where(F.col("key").eqNullSafe(F.col("component"))).select("key", F.col("copy").alias("_kept_copy"))
     marked = docs.withColumn("_kept_copy", F.xxhash64("doc_id", "text"))
-    return marked.join(kept, "_kept_copy", "left_semi").dropDuplicates(["_kept_copy"]).select(docs.columns)
+    same = (marked["_kept_copy"] == kept["_kept_copy"]) & marked["doc_id"].eqNullSafe(kept["key"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_kept_copy"]).select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
