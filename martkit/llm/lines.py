@@ -33,66 +33,77 @@ def wrapped_lines(text: Column, words: int = LINE_WORDS) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _least_of_next(values: str, step: int) -> Column:
-    """For each place in an array column, the least of four values: its own and those 1, 2 and 3 steps on."""
-    own = F.col(values)
-    return F.transform(own, lambda x, i: F.least(x, *[F.get(own, i + k * step) for k in (1, 2, 3)]))
+def _with_least_of_next(df: DataFrame, values: str, reach: int) -> DataFrame:
+    """Replace each value of an array column by the least from there to ``reach`` places on (a power of two)."""
+    step = 1
+    while step < reach:
+        # One column a step, so that each is worked out once.
+        shifted = F.slice(values, F.lit(step + 1), F.size(values))
+        df = df.withColumn(values, F.zip_with(values, shifted, lambda x, y: F.least(x, y)))
+        step *= 2
+    return df
 
 
 def _passages(documents: DataFrame) -> DataFrame:
-    """One row per passage to compare: its hash, its place (``key``, ``copy``, ``at``) and its ``size``.
+    """One row per passage to compare: its hash, and its place: ``key`` and the number ``place``.
 
-    Three lines have size ``WINDOW_LINES`` and start at line ``at``; a run has size ``RUN_WORDS`` and starts at word ``at``.
+    From the upper bits down, ``place`` consists of ``copy``, the line or word that the passage starts at, and one
+    bit that is set for a run of words. So places are in the order of the text.
     """
     lines = F.transform(wrapped_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(F.translate(x, "\n\t\r", "   "))))
     words = F.transform(F.split("text", r"\s++"), lambda x: F.xxhash64(x))
     hashed = documents.select("key", "copy", lines.alias("lines"), words.alias("words"))
     # A word ranks by the upper half of its hash, then by its number. Only words that a whole run can follow count.
-    ranks = F.transform("words", lambda x, i: x.bitwiseAND(F.lit(-(2**32))).bitwiseOR(i.cast("bigint")))
-    last = F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(0))
-    ranked = hashed.withColumn("ranks", F.slice(ranks, F.lit(1), last))
-    ranked = ranked.withColumn("least", _least_of_next("ranks", 1))
-    ranked = ranked.withColumn("least", _least_of_next("least", SPREAD_WORDS // 4))
-    chosen = F.filter("least", lambda x, i: (i == 0) | (x != F.get(F.col("least"), i - 1)))
+    possible = F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(0)))
+    ranks = F.transform(possible, lambda x, i: x.bitwiseAND(F.lit(-(2**32))).bitwiseOR(i.cast("bigint")))
+    least = _with_least_of_next(hashed.withColumn("ranks", ranks), "ranks", SPREAD_WORDS)
+    chosen = least.withColumn("chosen", F.array_distinct("ranks"))
 
     def passage(at: Column, size: int, hashes: str) -> Column:
-        found = F.xxhash64(*[F.get(F.col(hashes), at + k) for k in range(size)])
-        return F.struct(at.alias("at"), F.lit(size).alias("size"), found.alias("passage"))
+        place = F.shiftleft(F.col("copy").cast("bigint"), 32) + 2 * at + F.lit(int(size == RUN_WORDS))
+        return F.struct(place.alias("place"), F.xxhash64(F.slice(hashes, at + 1, F.lit(size))).alias("passage"))
 
     triples = F.transform(
         F.slice("lines", F.lit(WINDOW_LINES), F.size("lines")), lambda x, i: passage(i, WINDOW_LINES, "lines")
     )
-    runs = F.transform(chosen, lambda x: passage(x.bitwiseAND(F.lit(2**32 - 1)).cast("int"), RUN_WORDS, "words"))
-    return ranked.select("key", "copy", F.inline(F.concat(triples, runs)))
+    runs = F.transform("chosen", lambda x: passage(x.bitwiseAND(F.lit(2**32 - 1)).cast("int"), RUN_WORDS, "words"))
+    return chosen.select("key", F.inline(F.concat(triples, runs)))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """The passages to remove from each document.
 
-    ``documents`` has ``key``, ``copy`` (which tells rows with the same key apart) and ``text``,
-    none of them null. Returns ``key``, ``copy`` and ``repeats``: structs of ``size`` (see
-    :func:`_passages`), and the numbers of the ``first`` and ``last`` line or word, from 0. Documents that
+    ``documents`` has ``key``, ``copy`` (a whole number that tells rows with the same key apart) and ``text``,
+    none of them null. Returns ``key``, ``copy`` and ``repeats``: structs of ``size`` (``WINDOW_LINES`` or
+    ``RUN_WORDS``), and the numbers of the ``first`` and ``last`` line or word, from 0. Documents that
     keep everything have no row.
     """
-    place = F.struct("key", "copy", "at")
-    in_order = Window.partitionBy("passage").orderBy("key", "copy", "at")
-    found = _passages(documents).withColumn("origin", F.first(place).over(in_order)).where(place != F.col("origin"))
-    same_row = (F.col("key") == F.col("origin.key")) & (F.col("copy") == F.col("origin.copy"))
+    in_order = Window.partitionBy("passage").orderBy("key", "place")
+    found = _passages(documents).select(
+        "key", "place", F.first("key").over(in_order).alias("first_key"), F.first("place").over(in_order).alias("first_place")
+    )
+    found = found.where((F.col("key") != F.col("first_key")) | (F.col("place") != F.col("first_place")))
+
+    def start(place: str) -> Column:
+        return F.shiftright(F.col(place).bitwiseAND(F.lit(2**32 - 1)), 1).cast("int")
+
+    copy, size = F.shiftright("place", 32).cast("int"), F.when(F.col("place") % 2 == 0, WINDOW_LINES).otherwise(RUN_WORDS)
+    same_row = (F.col("key") == F.col("first_key")) & (copy == F.shiftright("first_place", 32))
     # Where a later occurrence overlaps the first one itself, the first stays whole.
-    first = F.when(same_row, F.greatest("at", F.col("origin.at") + F.col("size"))).otherwise(F.col("at"))
-    repeat = F.struct("size", first.alias("first"), (F.col("at") + F.col("size") - 1).alias("last"))
-    return found.groupBy("key", "copy").agg(F.collect_set(repeat).alias("repeats"))
+    first = F.when(same_row, F.greatest(start("place"), start("first_place") + size)).otherwise(start("place"))
+    repeat = F.struct(size.alias("size"), first.alias("first"), (start("place") + size - 1).alias("last"))
+    return found.groupBy("key", copy.alias("copy")).agg(F.collect_set(repeat).alias("repeats"))
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with later copies of repeated passages cut out of ``text``.
 
-    All rows and columns stay, and ``n_removed_lines`` is added: the number of lines cut, in whole or
+    All rows and columns stay, and ``n_removed_lines`` is added, or replaced: the number of lines cut, in whole or
     in part. A text that repeats as a whole becomes empty. Null and empty texts and rows without a key are
     returned as they are. Rows equal in key and text are one place: what repeats between them stays in both.
     """
     named = documents.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text")
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.hash(text).alias("copy"), F.col(text).alias("text")
     )
     places = named.where("key IS NOT NULL AND text IS NOT NULL").select("key", "copy", "text")
     lines = F.when(F.col("repeats").isNotNull(), wrapped_lines(F.col("text")))
@@ -116,6 +127,6 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     removed = F.size(F.array_distinct(F.transform("removed", lambda i: F.get("line_of", i))))
     removed = F.when(F.col("repeats").isNull(), 0).otherwise(removed).cast("bigint")
     return marked.select("row", cleaned.alias("cleaned"), removed.alias("n_removed")).select(
-        *[(F.col("cleaned") if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns],
+        *[(F.col("cleaned") if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns if c != "n_removed_lines"],
         F.col("n_removed").alias("n_removed_lines"),
     )

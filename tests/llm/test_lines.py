@@ -67,3 +67,20 @@ def test_wrapped_lines_join_to_the_text(spark):
 
 def test_no_documents(spark):
     assert cleaned(spark, []) == []
+
+
+def test_runs_again_on_its_own_result(spark):
+    rows = [(i, prose("shared", 60), "x") for i in range(3)]
+    once = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, lines string"))
+    twice = lines.remove_repeated_lines(once)
+    assert twice.columns == once.columns
+    assert [(r.text, r.n_removed_lines) for r in twice.orderBy("doc_id").collect()] == [(rows[0][1], 0), ("", 0), ("", 0)]
+
+
+def test_rows_with_one_id_keep_their_own_places(spark):
+    passage = prose("shared", 60)
+    rows = [(1, passage, "x"), (1, f"{prose('a', 20)}\n{passage}", "x"), (1, prose("b", 90), "x"), (2, prose("b", 90), "x")]
+    found = cleaned(spark, rows)
+    # Either of the first two may come first.
+    assert sum(passage in text for _, text in found) == 1
+    assert (1, prose("b", 90)) in found and (2, "") in found
