@@ -25,8 +25,9 @@ from tokenizers import Tokenizer
 
 from martkit.llm.workers import Shared, map_rows
 
-# Distinct words and pieces of text whose codes a worker keeps; beyond it, it starts afresh.
-CACHED_WORDS = 200_000
+# Words, and pieces of text, whose codes a worker keeps; those that were not met for longest go first.
+CACHED_WORDS = 800_000
+CACHED_NEIGHBOURS = 500_000
 TEXTS_AT_ONCE = 500
 # Stands for a text position between two pieces while they are normalised together.
 _BREAK = "\x00"
@@ -87,6 +88,8 @@ class TrieEncoder:
 
     def encode(self, words: set[str]) -> dict[str, list[str]]:
         """The tokens of each word. Symbols that the vocabulary lacks are left out."""
+        if len(self.neighbours) > CACHED_NEIGHBOURS:
+            self.neighbours.clear()
         encoded, last, before = {}, [""], ""
         for word in sorted(words):
             shared = 0
@@ -108,85 +111,100 @@ class TrieEncoder:
         return encoded
 
 
-class CorpusCodec:
-    """Encodes and decodes texts by white-space separated pieces, which recur all over a corpus.
+class Recent:
+    """What is known of the keys met lately: at most ``size`` of them.
 
-    Codes are kept as text: each id, and each token, with a space before it.
+    Keys live in two halves. When the newer is full, the older is dropped, but for keys met since, which move up.
     """
 
+    def __init__(self, size: int):
+        self.half, self.newer, self.older = size // 2, {}, {}
+
+    def unknown(self, keys: set) -> set:
+        """The keys whose value has to be added to ``newer``, where all others are now."""
+        if len(self.newer) > self.half:
+            self.newer, self.older = {}, self.newer
+        absent = keys - self.newer.keys()
+        met = absent & self.older.keys()
+        self.newer.update([(key, self.older[key]) for key in met])
+        return absent - met
+
+
+class CorpusCodec:
+    """Encodes and decodes texts by white-space separated pieces, which recur all over a corpus."""
+
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         model = parts["model"]
         self.trie = TrieEncoder(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        ids = model["vocab"] | self.special
+        self.names = np.full(max(ids.values(), default=0) + 1, "", object)
+        self.names[list(ids.values())] = list(ids)
+        self.digits = np.array([str(i) for i in range(len(self.names))], object)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.clear()
+        # Ids as 32-bit numbers in a row.
+        self.words, self.pieces = Recent(CACHED_WORDS), Recent(CACHED_WORDS)
 
-    def clear(self) -> None:
-        self.words: dict[str, tuple[str, str]] = {}
-        self.ids: dict[bytes, str] = {}
-        self.tokens: dict[bytes, str] = {}
-        self.trie.neighbours.clear()
+    def decode(self, ids: np.ndarray) -> str:
+        """The tokens' texts, separated by spaces (the file has no decoder of its own)."""
+        return " ".join(self.names[ids].tolist())
 
-    def decode(self, ids: str) -> str:
-        """Token texts for space-led ids, each led by a space (the file has no decoder of its own)."""
-        return "".join([" " + self.names[int(i)] for i in ids.split()])
+    def spelled(self, ids: np.ndarray) -> str:
+        """The decimal ids, separated by spaces."""
+        return " ".join(self.digits[ids].tolist())
 
     def _split(self, pieces: list[str]) -> list[list[str]]:
         """The words of each piece, as the library normalises and splits it."""
         text = _BREAK.join(pieces)
         if self.library.normalizer is not None:
             text = self.library.normalizer.normalize_str(text)
-        split = self.library.pre_tokenizer.pre_tokenize_str
-        return [[word for word, _ in split(piece)] for piece in text.split(_BREAK)]
+        normal = text.split(_BREAK)
+        # White space parts words, so all pieces are split at once; a word's place says whose it is.
+        ends = np.cumsum([len(piece) + 1 for piece in normal])
+        words = self.library.pre_tokenizer.pre_tokenize_str(" ".join(normal))
+        split = [[] for _ in pieces]
+        for (word, _), piece in zip(words, np.searchsorted(ends, [start for _, (start, _) in words], "right").tolist()):
+            split[piece].append(word)
+        return split
 
     def learn(self, pieces: set[bytes]) -> None:
         """Work out the codes of new pieces."""
-        plain, mixed = [], []
-        for piece in pieces:
-            text = piece.decode()
-            (mixed if _BREAK in text or (self.special and self.specials.search(text)) else plain).append(text)
-        split = dict(zip(plain, self._split(plain))) if plain else {}
-        parts = {text: self.specials.split(text) if self.special else [text] for text in mixed}
-        for part in {p for ps in parts.values() for p in ps if p and p not in self.special}:
-            normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-            split[part] = [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
-        new = {word for words in split.values() for word in words} - self.words.keys()
+        texts = [piece.decode() for piece in pieces]
+        # What each piece consists of: special tokens and plain parts, most often itself alone.
+        parts = [self.specials.split(t) if self.special and self.specials.search(t) else [t] for t in texts]
+        plain = list({part for cut in parts for part in cut if part and part not in self.special})
+        simple = [part for part in plain if _BREAK not in part]
+        split = dict(zip(simple, self._split(simple))) if simple else {}
+        split |= {part: self._alone(part) for part in plain if _BREAK in part}
+        new = self.words.unknown({word for words in split.values() for word in words})
         for word, tokens in self.trie.encode(new).items():
-            ids = "".join([f" {self.trie.ids[t]}" for t in tokens])
-            self.words[word] = ids, self.decode(ids)
-        for text, cut in parts.items():
-            words = []
-            for part in filter(None, cut):
-                if part in self.special:
-                    ids = f" {self.special[part]}"
-                    self.words[part] = ids, self.decode(ids)
-                words += [part] if part in self.special else split[part]
-            split[text] = words
-        for text, words in split.items():
-            codes = [self.words[w] for w in words]
-            piece = text.encode()
-            self.ids[piece], self.tokens[piece] = (
-                codes[0] if len(codes) == 1 else ("".join([i for i, _ in codes]), "".join([t for _, t in codes]))
-            )
-
-    def code(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
-        """Ids and decoded text of each text, both separated by single spaces."""
+            self.words.newer[word] = np.array([self.trie.ids[t] for t in tokens], np.int32).tobytes()
+        code = self.words.newer
+        for piece, cut in zip(pieces, parts):
+            self.pieces.newer[piece] = b"".join([
+                np.int32(self.special[part]).tobytes() if part in self.special else b"".join([code[w] for w in split[part]])
+                for part in cut if part
+            ])
+
+    def _alone(self, part: str) -> list[str]:
+        """The words of a part that holds the character which otherwise stands between pieces."""
+        normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def code(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             pieces = [text.encode().split() if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
-            new = set().union(*pieces) - self.ids.keys()
+            new = self.pieces.unknown(set().union(*pieces))
             if new:
-                if len(self.ids) > CACHED_WORDS:
-                    self.clear()
-                    new = set().union(*pieces)
                 gc.disable()  # the caches hold no cycles, and scanning them takes long
                 self.learn(new)
                 gc.enable()
-            ids, tokens = self.ids.__getitem__, self.tokens.__getitem__
+            ids = self.pieces.newer.__getitem__
             for own in pieces:
-                yield "".join(map(ids, own))[1:], "".join(map(tokens, own))[1:]
+                yield np.frombuffer(b"".join(map(ids, own)), np.int32)
 
 
 def read_definition(path: str) -> str:
@@ -205,12 +223,8 @@ def encode_texts(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
     codec = Shared(spark, "corpus codec", read_definition(tokenizer_file), CorpusCodec)
 
     def run(batch) -> dict:
-        coded = list(codec.get().code(batch.column(1).to_pylist()))
-        return {
-            "key": batch.column(0),
-            "ids": [np.fromstring(ids, np.int32, sep=" ") if ids else [] for ids, _ in coded],
-            "decoded": [decoded for _, decoded in coded],
-        }
+        ids = list(codec.get().code(batch.column(1).to_pylist()))
+        return {"key": batch.column(0), "ids": ids, "decoded": [codec.get().decode(i) for i in ids]}
 
     kind = documents.schema[key].dataType.simpleString()
     return map_rows(documents.select(key, text), run, f"key {kind}, ids array<int>, decoded string").withColumnRenamed("key", key)
@@ -227,10 +241,8 @@ def coding_digests(spark: SparkSession, documents: DataFrame, tokenizer_file: st
         return hashlib.sha256(value.encode()).hexdigest()
 
     def run(batch) -> dict:
-        rows = [
-            (ids.count(" ") + 1 if ids else 0, sha(ids), sha(decoded))
-            for ids, decoded in codec.get().code(batch.column(1).to_pylist())
-        ]
+        coder = codec.get()
+        rows = [(len(ids), sha(coder.spelled(ids)), sha(coder.decode(ids))) for ids in coder.code(batch.column(1).to_pylist())]
         counts, ids_sha, decoded_sha = zip(*rows)
         return {"key": batch.column(0), "n_tokens": counts, "ids_sha256": ids_sha, "decoded_sha256": decoded_sha}
 
