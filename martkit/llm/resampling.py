@@ -175,9 +175,12 @@ def resample(
 
     kind = documents.schema[key].dataType.simpleString()
     weighed = map_rows(documents.select(key, text), weigh, f"key {kind}, n_words bigint, n_features bigint, weight bigint")
-    scored = weighed.withColumn("score", F.col("weight") + _noise(F.col("key"), seed))
+    work = fresh_location(spark, "resampling")
+    # Stored before sorting, which reads its rows twice.
+    weighed.write.parquet(f"{work}/weights")
+    scored = spark.read.parquet(f"{work}/weights").withColumn("score", F.col("weight") + _noise(F.col("key"), seed))
     ordered = scored.orderBy((F.col("n_words") < LEAST_WORDS), F.col("score").desc(), "key")
-    placed = _placed(ordered, fresh_location(spark, "resampling"))
+    placed = _placed(ordered, f"{work}/placed")
     drawn = placed.where(F.col("n_words") >= LEAST_WORDS).count() * percent // 100
     return placed.select(
         F.col("key").alias(key), "n_features", "weight", "score", F.when(F.col("place") <= drawn, F.col("place")).alias("rank")
