@@ -15,6 +15,7 @@ from martkit.hospital.layers import VERSION_ORDER, Layers, extract_day
 from martkit.hospital.marts import LOOKUP_DIMENSIONS, diagnosis_members
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, DOMAINS, STAGED_NAMES
 from martkit.operators.shaping import bounded_broadcast, first_per_key
+from martkit.session import shared_dir
 
 # Deliveries landing more than this many hours after their extract day are late.
 LATE_AFTER_HOURS = 168.0
@@ -245,3 +246,37 @@ def column_null_profile(layers: Layers) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
+
+
+def extract_drift(layers: Layers) -> DataFrame:
+    """How far each extract file's values shift, column by column, against all files that landed before it.
+
+    ``drift`` is the total variation distance between the file's shares of each value and those of the earlier rows:
+    0 if both are alike, 1 if they have no value in common, null without earlier rows. ``new_values`` counts values,
+    null among them, that no earlier row has. A file lands with its first line; files that land at the same moment
+    are not compared with each other.
+
+    Rows are counted per file, column and value where they are read. What follows works on these counts alone, so it
+    grows with the number of files and of different values, not with the number of encounters.
+    """
+    compared = [c for c in STAGED_NAMES if c not in ("encounter_id", "patient_id")]
+    # A row without a column name for each encounter counts the rows of the file.
+    values = [F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in compared]
+    rows = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
+    pairs = layers.staged_records.select("source_file", F.inline(F.array(*values, rows)))
+    counts = pairs.groupBy("source_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    landings = layers.encounter_lines.groupBy("source_file").agg(F.unix_micros(F.min("landed_at")).alias("landed"))
+    before = Window.partitionBy("column_name", "value").orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
+    shared_dir(layers.encounter_lines.sparkSession)
+    # Stored once, because the counts of rows are joined to the counts of values.
+    history = counts.join(landings, "source_file").withColumn("n_before", F.sum("n").over(before)).checkpoint()
+    sizes = history.where("column_name IS NULL").select(
+        "source_file", F.col("n").alias("rows"), F.col("n_before").alias("rows_before")
+    )
+    # Shares add up to 1 on both sides, so half the sum of all differences is the sum of those above 0.
+    excess = F.col("n") / F.col("rows") - F.coalesce("n_before", F.lit(0)) / F.col("rows_before")
+    compared_values = history.where("column_name IS NOT NULL").join(sizes, "source_file")
+    return compared_values.groupBy("source_file", "column_name").agg(
+        F.sum(F.when(F.col("rows_before").isNotNull(), F.greatest(excess, F.lit(0.0)))).alias("drift"),
+        F.count_if(F.col("n_before").isNull()).alias("new_values"),
+    )

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import utc_instant
-from martkit.hospital import analyses, audits, history, ingest, marts, warehouse
+from martkit.hospital import analyses, audits, history, ingest, marts, release, warehouse
 from martkit.hospital.checks import run_quality_checks as _run_checks
 from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKUP_LINES, Layers
+from martkit.hospital.quality_history import extend_quality_history, read_quality_history
 from martkit.hospital.schema import STAGED_NAMES
 from martkit.plans.tables import TableStore, export_file
 from martkit.session import fresh_location
@@ -175,6 +176,17 @@ def run_quality_checks(spark: SparkSession, folder: str, location: str | None =
     return _replaced(spark, _run_checks(tables, bounds), "quality_report", location)
 
 
+def quality_history(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None) -> DataFrame:
+    """Failures of the 22 declared tests after each landing day, in a stored history that new days extend.
+
+    A new history starts with the days before ``cutoff``, a midnight in UTC, and is then extended with all others.
+    """
+    store = _store(spark, "quality", location)
+    for landed in (_landed(spark, folder, cutoff)[0], _layers(spark, folder)):
+        extend_quality_history(landed, store)
+    return read_quality_history(store)
+
+
 # ---- stored builds ---------------------------------------------------------------------
 def warehouse_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Full stored build; one row per stored table with its row count."""
@@ -255,6 +267,12 @@ def cohort_summary_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_export(spark, analyses.cohort_summary_by_age(_layers(spark, folder)), "cohort_summary_by_age")
 
 
+def anonymous_cohort_release(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The diabetes cohort in a form that singles out no patient, stored and written as CSV for partners."""
+    released = release.anonymous_release(release.cohort_records(_layers(spark, folder)))
+    return _stored_export(spark, released, "anonymous_cohort_release", location)
+
+
 def treatment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters by medication, its status, age band, gender and readmission outcome."""
     return analyses.treatment_outcomes(_layers(spark, folder))
@@ -411,6 +429,11 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.column_null_profile(_layers(spark, folder))
 
 
+def extract_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each extract file's values shift against all earlier deliveries, per column."""
+    return audits.extract_drift(_layers(spark, folder))
+
+
 # ---- readmission model -------------------------------------------------------------------
 def readmission_risk_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Train the 30-day readmission model on earlier encounters; test-set size, rate and AUC."""

@@ -74,6 +74,7 @@ def quality_report(
     checks: Sequence[Check],
     small_tables: Sequence[str] = (),
     bounds: dict[str, DataFrame] | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Count failures of every check: ``(table_name, column_name, check_name, failures, passed)``.
 
@@ -83,6 +84,9 @@ def quality_report(
     up in place; ``bounds`` may give, per small table, the table it derives from without
     adding rows, which is counted instead. Uniqueness and relationships to large parents
     shuffle on the key.
+
+    ``by`` names columns of the tables to count the rows of each of their values apart. Only checks of single
+    rows can be counted so: not-null checks, and relationships to small parents.
     """
     bounds = bounds or {}
     parts = []
@@ -110,9 +114,10 @@ def quality_report(
                 )
                 counts.append((check, F.count_if(F.col(check.column).isNotNull() & F.col(flag).isNull())))
         if counts:
-            row = looked_up.agg(*[expr.cast("bigint").alias(f"_c{i}") for i, (_, expr) in enumerate(counts)])
+            row = looked_up.groupBy(*by).agg(*[expr.cast("bigint").alias(f"_c{i}") for i, (_, expr) in enumerate(counts)])
             parts.append(
                 row.select(
+                    *by,
                     F.inline(
                         F.array(
                             *[
@@ -129,6 +134,8 @@ def quality_report(
                 )
             )
         for check in own:
+            if by and (check.kind == "unique" or check.parent not in (None, *small_tables)):
+                raise ValueError(f"{check} needs all rows of its table at once")
             if check.kind == "unique":
                 counted = count_unique_failures(df, check.column)
             elif check.kind == "relationships" and check.parent not in small_tables:
