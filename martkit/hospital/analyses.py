@@ -42,6 +42,11 @@ def admission_mix(layers: Layers) -> DataFrame:
         F.count(F.lit(1)).alias("encounters"),
         F.count_distinct("patient_id").alias("patients"),
     )
+    return named_admissions(grouped, layers)
+
+
+def named_admissions(grouped: DataFrame, layers: Layers) -> DataFrame:
+    """Counts by admission source and type, with their descriptions."""
     described = _describe(grouped, layers, "admission_source_id", "admission_source")
     described = _describe(described, layers, "admission_type_id", "admission_type")
     return described.select(
@@ -56,6 +61,11 @@ def discharge_outcomes(layers: Layers) -> DataFrame:
         F.avg("time_in_hospital").alias("mean_stay"),
         _readmit_30_share().alias("readmit_30_share"),
     )
+    return named_discharges(grouped, layers)
+
+
+def named_discharges(grouped: DataFrame, layers: Layers) -> DataFrame:
+    """Outcomes by discharge disposition, with its description."""
     described = _describe(grouped, layers, "discharge_disposition_id", "discharge_disposition")
     return described.select(
         "discharge_disposition_id", "discharge_disposition", "encounters", "mean_stay", "readmit_30_share"
@@ -71,13 +81,19 @@ def diagnosis_drilldown(layers: Layers) -> DataFrame:
     An encounter has at most three ids, so repeats are removed inside its row; each level is
     then a plain count, and no encounter ids are shuffled.
     """
+    counted = drilldown_levels(layers, layers.current_encounters)
+    return counted.groupBy("level", "category", "diagnosis_id", "age").agg(F.count(F.lit(1)).alias("encounters"))
+
+
+def drilldown_levels(layers: Layers, encounters: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each place in the drill-down that an encounter counts in, with the columns in ``carry``."""
     known = layers.dictionary_sized(
         layers.dim_diagnosis.select("diagnosis_id", F.col("diagnosis_id").alias("known_id"))
     )
     names = ["_id1", "_id2", "_id3"]
-    slots = layers.current_encounters.select("age", *DIAGNOSIS_SLOTS)
+    slots = encounters.select("age", *DIAGNOSIS_SLOTS, *carry)
     ids = F.array_distinct(F.array_compact(F.array(*names)))
-    rows = lookup_slot_values(slots, known, "diagnosis_id", "known_id", names).select("age", ids.alias("ids"))
+    rows = lookup_slot_values(slots, known, "diagnosis_id", "known_id", names).select("age", ids.alias("ids"), *carry)
     none = F.lit(None).cast("string")
 
     def row(level: int, category: Column = none, diagnosis_id: Column = none, age: Column = none) -> Column:
@@ -91,8 +107,7 @@ def diagnosis_drilldown(layers: Layers) -> DataFrame:
         F.transform(F.array_distinct(F.transform("ids", lambda x: F.substring(x, 1, 3))), lambda x: row(2, x)),
         F.array(row(3)),
     )
-    counted = rows.where(F.size("ids") > 0).select(F.inline(levels))
-    return counted.groupBy("level", "category", "diagnosis_id", "age").agg(F.count(F.lit(1)).alias("encounters"))
+    return rows.where(F.size("ids") > 0).select(*carry, F.inline(levels))
 
 
 def cohort_summary_by_age(layers: Layers) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import utc_instant
-from martkit.hospital import analyses, audits, history, ingest, marts, release, warehouse
+from martkit.hospital import analyses, audits, dashboards, history, ingest, marts, release, warehouse
 from martkit.hospital.checks import run_quality_checks as _run_checks
 from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKUP_LINES, Layers
 from martkit.hospital.quality_history import extend_quality_history, read_quality_history
@@ -368,6 +368,11 @@ def approx_top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.approx_top_diagnoses(_layers(spark, folder))
 
 
+def refresh_analyses(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bring five stored analyses up to date, landing day by landing day; what each day changed in them."""
+    return dashboards.refresh_analyses(_layers(spark, folder), _store(spark, "analyses", location))
+
+
 # ---- audits --------------------------------------------------------------------------
 def file_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, copies, header, good and bad lines and encounters, to reconcile loads."""

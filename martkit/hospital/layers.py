@@ -114,6 +114,15 @@ class Layers:
         self.__dict__["raw_patient_records"] = self.raw_patient_records.checkpoint(eager=True)
         return self
 
+    def with_stored_dimensions(self) -> "Layers":
+        """Read the lookup file and the dictionary once, for jobs that join them again and again."""
+        from martkit.session import shared_dir
+
+        shared_dir(self.encounter_lines.sparkSession)
+        for name in ("staged_mappings", "dim_diagnosis"):
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def with_current_encounters(self, current: DataFrame) -> "Layers":
         """Use stored current encounters (such as a merged fact) instead of re-deriving them.
 
