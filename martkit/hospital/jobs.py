@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import utc_instant
-from martkit.hospital import analyses, audits, dashboards, history, ingest, marts, release, warehouse
+from martkit.hospital import analyses, audits, dashboards, history, ingest, marts, release, warehouse, withdrawal
 from martkit.hospital.checks import run_quality_checks as _run_checks
 from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKUP_LINES, Layers
 from martkit.hospital.quality_history import extend_quality_history, read_quality_history
@@ -176,6 +176,18 @@ def run_quality_checks(spark: SparkSession, folder: str, location: str | None =
     return _replaced(spark, _run_checks(tables, bounds), "quality_report", location)
 
 
+def withdraw_extract_files(
+    spark: SparkSession, folder: str, files: list[str] | None = None, location: str | None = None
+) -> DataFrame:
+    """Take extract files back out of a stored warehouse; what became of each encounter that they held.
+
+    By default these are the extract and the correction that landed last. Files that the warehouse lacks are taken in first.
+    """
+    layers, store = _layers(spark, folder), _store(spark, "withdrawal", location)
+    withdrawal.keep_warehouse(layers, store)
+    return withdrawal.withdraw_files(store, files or withdrawal.latest_files(layers.encounter_lines))
+
+
 def quality_history(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, location: str | None = None) -> DataFrame:
     """Failures of the 22 declared tests after each landing day, in a stored history that new days extend.
 

@@ -32,6 +32,7 @@ from martkit.sources.lines import distinct_lines
 RAW, STAGING, MARTS, EXPORTS = "raw", "staging", "marts", "exports"
 NAMESPACES = (RAW, STAGING, MARTS, EXPORTS)
 RECORDS, QUARANTINE, BRIDGE = "raw_patient_records", "encounter_quarantine", "bridge_patient_visits_diagnosis"
+CURRENT_FACT = "fact_current"
 LINE_KEYS = ("source_file", "line_no")
 
 # Stored tables of one build, in build order, with their namespace.
@@ -245,18 +246,22 @@ def incremental_fact_append(
     return store.read(MARTS, "fact_patient_visits").select(*STAGED_NAMES, "load_ts")
 
 
-def upsert_fact(layers: Layers, store: TableStore, load_ts: Column | None = None, table: str = "fact_current") -> DataFrame:
+def upsert_fact(layers: Layers, store: TableStore, load_ts: Column | None = None, table: str = CURRENT_FACT) -> DataFrame:
     """Merge staged encounters into the stored fact so each id holds its latest version."""
-    stamp = load_ts if load_ts is not None else F.current_timestamp()
-    store.ensure_namespace(MARTS)
     # Copies of a line are equal, so the pick of the latest version needs no removal of copies first.
+    merge_fact(layers.staged_lines_with_copies, store, load_ts, table)
+    return store.read(MARTS, table).select(*STAGED_NAMES, "load_ts")
+
+
+def merge_fact(staged: DataFrame, store: TableStore, load_ts: Column | None = None, table: str = CURRENT_FACT) -> None:
+    """Merge staged lines into the stored fact of current encounters."""
+    store.ensure_namespace(MARTS)
     store.merge_latest(
-        layers.staged_lines_with_copies.select(*STAGED_NAMES, *VERSION_ORDER),
+        staged.select(*STAGED_NAMES, *VERSION_ORDER),
         MARTS,
         table,
         key="encounter_id",
         version=VERSION_ORDER,
         compare=STAGED_NAMES,
-        stamp=stamp,
+        stamp=load_ts if load_ts is not None else F.current_timestamp(),
     )
-    return store.read(MARTS, table).select(*STAGED_NAMES, "load_ts")

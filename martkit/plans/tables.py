@@ -207,6 +207,24 @@ class TableStore:
         """The rows of one load of an appended table."""
         return self.spark.read.parquet(f"{self.path(namespace, table)}/{LOAD}{load}")
 
+    def loads_holding(self, namespace: str, table: str, condition: Column) -> set[str]:
+        """Ids of the loads of an appended table with a row that meets ``condition``."""
+        rows = self.spark.read.parquet(self.path(namespace, table)).where(condition)
+        load = F.regexp_extract(F.col("_metadata.file_path"), f"/{LOAD}([^/]+)/", 1)
+        return {row.load for row in rows.select(load.alias("load")).distinct().collect()}
+
+    def replace_load(self, df: DataFrame, namespace: str, table: str, load: str) -> None:
+        """Publish ``df`` as the new content of a load; :meth:`restore_loads` mends a run that stopped in between."""
+        staged = self._write_staged(df, f"{namespace}.{table}")
+        target = f"{self.path(namespace, table)}/{LOAD}{load}"
+        self._retire(target, under=f"{namespace}.{table}")
+        self._rename(staged, target)
+        self._register(namespace, table)
+
+    def restore_loads(self, namespace: str, table: str) -> None:
+        """Put back loads that a stopped run had retired but not yet replaced."""
+        self._restore_missing_buckets(namespace, table)
+
     @contextmanager
     def work_table(self, df: DataFrame) -> Iterator[DataFrame]:
         """``df`` written once, for plans that read it several times; the copy goes when they are done."""
@@ -257,9 +275,14 @@ class TableStore:
         self._rename(staged, target)
         self._register(namespace, table)
 
-    def _swap_buckets(self, rows: DataFrame, namespace: str, table: str, buckets: int) -> None:
-        """Replace the buckets that ``rows`` belong to (column ``bucket``), one after the other."""
+    def _swap_buckets(self, rows: DataFrame, namespace: str, table: str, buckets: int, touched: Sequence[int] = ()) -> None:
+        """Replace the buckets that ``rows`` belong to (column ``bucket``), one after the other.
+
+        Buckets in ``touched`` that have no rows any more are replaced by empty ones.
+        """
         staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
+        for name in {f"bucket={bucket}" for bucket in touched} - set(self._list_dirs(staged)):
+            rows.drop("bucket").limit(0).write.parquet(f"{staged}/{name}")
         for name in self._list_dirs(staged):
             final = f"{self.path(namespace, table)}/{name}"
             if self._exists(final):
@@ -311,7 +334,8 @@ class TableStore:
             touched = rows.select(_bucket(key, buckets).alias("bucket")).distinct()
             stored = self.spark.read.parquet(self.path(namespace, table)).join(F.broadcast(touched), "bucket", "left_semi")
             rebuilt = rebuild(stored.drop("bucket").unionByName(rows, allowMissingColumns=True))
-            self._swap_buckets(rebuilt.withColumn("bucket", _bucket(key, buckets)), namespace, table, buckets)
+            rebuilt = rebuilt.withColumn("bucket", _bucket(key, buckets))
+            self._swap_buckets(rebuilt, namespace, table, buckets, [row.bucket for row in touched.collect()])
 
     def merge_latest(
         self,
