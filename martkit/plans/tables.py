@@ -428,16 +428,23 @@ def export_file(
 
     CSV gets a header, double-quote quoting and escaping, and no space trimming. The
     output is a folder of part files; ``single_file=True`` funnels the rows into one task
-    to write one file, for results known to be small.
+    to write one file, for results known to be small. The folder appears when all of it is written. One that
+    is there already stays until then, and is kept beside the new one under a hidden name.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    staged, retired = (f"{folder}{slash}_{state}-{name}-{uuid.uuid4().hex}" for state in ("staging", "retired"))
     if file_format == "csv":
-        writer.option("header", True).option("quote", '"').option("escape", '"').option(
+        out.write.option("header", True).option("quote", '"').option("escape", '"').option(
             "ignoreLeadingWhiteSpace", False
-        ).option("ignoreTrailingWhiteSpace", False).csv(path)
+        ).option("ignoreTrailingWhiteSpace", False).csv(staged)
     elif file_format == "parquet":
-        writer.parquet(path)
+        out.write.parquet(staged)
     else:
         raise ValueError(f"unsupported export format {file_format!r}")
+    new_path = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    files = new_path(staged).getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    for source, target in ((path, retired), (staged, path)):
+        if files.exists(new_path(source)) and not files.rename(new_path(source), new_path(target)):
+            raise OSError(f"could not publish {source} as {target}")
     return path

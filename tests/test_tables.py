@@ -151,3 +151,13 @@ def test_appended_and_merged_tables_read_the_same_by_name(spark, store):
     more = spark.range(100, 300).selectExpr("id AS k", "2 AS version", "'b' AS v")
     assert store.merge_latest(more, "marts", "merged", "k", ["version"], ["v"], F.lit(_at(20))) == 200
     assert spark.table(store.qualified("marts", "merged")).groupBy("v").count().orderBy("v").collect() == [("a", 100), ("b", 200)]
+
+
+def test_an_export_appears_whole_or_not_at_all(spark, tmp_path):
+    path = str(tmp_path / "export")
+    export_file(spark.range(3), path, "parquet")
+    with pytest.raises(Exception, match="made up for the test"):
+        export_file(spark.range(5).select(F.raise_error(F.lit("made up for the test")).cast("string").alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    export_file(spark.range(4), path, "parquet")
+    assert spark.read.parquet(path).count() == 4
