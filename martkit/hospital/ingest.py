@@ -48,11 +48,12 @@ from martkit.hospital.schema import (
 )
 from martkit.operators.shaping import forward_fill
 from martkit.sources.delimited import mark_headers, split_fixed_width
-from martkit.sources.lines import distinct_lines, spread_small_scan
+from martkit.sources.lines import distinct_lines, spread_lines
 
 BYTE_ORDER_MARK = "\ufeff"
 FIELD_COUNT = len(ENCOUNTER_COLUMNS)
 HEADER_LINE = ",".join(RAW_NAMES)
+INTEGER_COLUMNS = [name for name, kind in ENCOUNTER_COLUMNS if kind in ("int", "bigint")]
 
 # Reasons a line is quarantined, in the order they are tested.
 REASON_FIELD_COUNT = "field_count"
@@ -66,6 +67,24 @@ def _null_if_missing(value: Column) -> Column:
     return F.when(~value.isin("", MISSING_TOKEN), value)
 
 
+def _first_bad_integer(fields: Column) -> Column:
+    """Name of the first integer column whose field is no integer of its type, or null."""
+    texts = F.array(
+        *[
+            F.struct(F.lit(name).alias("name"), F.lit(kind == "int").alias("is_int"), F.get(fields, F.lit(i)).alias("text"))
+            for i, (name, kind) in enumerate(ENCOUNTER_COLUMNS)
+            if name in INTEGER_COLUMNS
+        ]
+    )
+
+    def is_bad(field: Column) -> Column:
+        text = field["text"]
+        fits = F.when(field["is_int"], is_strict_integer(text, "int")).otherwise(is_strict_integer(text, "bigint"))
+        return text.isNotNull() & ~fits
+
+    return F.get(F.filter(texts, is_bad), F.lit(0))["name"]
+
+
 def classify_encounter_lines(lines: DataFrame) -> DataFrame:
     """Parse and classify every row of a line table (copies are not removed here).
 
@@ -75,58 +94,46 @@ def classify_encounter_lines(lines: DataFrame) -> DataFrame:
 
     The split runs once per line and is emitted through a one-row ``inline`` generator:
     filters on the classification are then applied above the split instead of being
-    pushed into the scan with the whole split expression copied into them, which keeps
-    the generated code small.
+    pushed into the scan with the whole split expression copied into them. Fields stay one array
+    until the line is judged; code generated for 50 columns at each step is too long for the JVM to compile.
     """
     body = F.regexp_replace(F.col("line"), f"^{BYTE_ORDER_MARK}", "")
+    known = F.transform(csv_fields(body), _null_if_missing)
     split = lines.select(
-        "*",
-        F.inline(
-            F.array(F.struct(is_well_formed_csv(body).alias("_well_formed"), csv_fields(body).alias("_fields")))
-        ),
+        "*", F.inline(F.array(F.struct(is_well_formed_csv(body).alias("_well_formed"), known.alias("_fields"))))
     )
     fields = F.col("_fields")
-    texts = split.select(
-        *lines.columns,
-        (F.col("_well_formed") & (F.size(fields) == FIELD_COUNT)).alias("_shape_ok"),
-        ((F.try_element_at(fields, F.lit(1)) == RAW_NAMES[0]) & (F.concat_ws(",", fields) == HEADER_LINE)).alias(
-            "_header"
-        ),
-        *[_null_if_missing(F.try_element_at(fields, F.lit(i + 1))).alias(f"_t{i}") for i in range(FIELD_COUNT)],
-    )
-    integer_failures = [
-        F.when(F.col(f"_t{i}").isNotNull() & ~is_strict_integer(F.col(f"_t{i}"), kind), F.lit(name))
-        for i, (name, kind) in enumerate(ENCOUNTER_COLUMNS)
-        if kind in ("int", "bigint")
-    ]
-    checked = texts.withColumn("_first_bad_integer", F.coalesce(*integer_failures))
-    reason = (
-        F.when(F.col("_header"), F.lit(None).cast("string"))
-        .when(~F.col("_shape_ok"), F.lit(REASON_FIELD_COUNT))
-        .when(F.col("_first_bad_integer").isNotNull(), F.lit(REASON_BAD_INTEGER))
-        .when(F.col("_t0").isNull(), F.lit(REASON_MISSING_KEY))
+    is_header = (
+        (F.get(fields, F.lit(0)) == RAW_NAMES[0])
+        & (F.concat_ws(",", fields) == HEADER_LINE)
+        & ~F.exists(fields, lambda field: field.isNull())
     )
-    kind = (
-        F.when(F.col("_header"), F.lit(KIND_HEADER))
-        .when(reason.isNull(), F.lit(KIND_GOOD))
-        .otherwise(F.lit(KIND_BAD))
+    judged = split.select(
+        *lines.columns,
+        "_fields",
+        F.when(is_header, F.lit(KIND_HEADER))
+        .when(~F.col("_well_formed") | (F.size(fields) != FIELD_COUNT), F.lit(REASON_FIELD_COUNT))
+        .otherwise(F.coalesce(_first_bad_integer(fields), F.when(F.get(fields, F.lit(0)).isNull(), F.lit(REASON_MISSING_KEY))))
+        .alias("_fault"),
     )
-    labelled = checked.select(
+    fault = F.col("_fault")
+    is_bad_integer = fault.isin(INTEGER_COLUMNS)
+    labelled = judged.select(
         *lines.columns,
-        kind.alias("kind"),
-        reason.alias("reason"),
-        F.when(reason == REASON_BAD_INTEGER, F.col("_first_bad_integer")).alias("bad_column"),
-        *[f"_t{i}" for i in range(FIELD_COUNT)],
+        F.when(fault.isNull(), F.lit(KIND_GOOD)).when(fault == KIND_HEADER, fault).otherwise(F.lit(KIND_BAD)).alias("kind"),
+        F.when(is_bad_integer, F.lit(REASON_BAD_INTEGER)).when(fault != KIND_HEADER, fault).alias("reason"),
+        F.when(is_bad_integer, fault).alias("bad_column"),
+        F.when(fault.isNull(), fields).alias("_values"),
     )
-    good = F.col("kind") == KIND_GOOD
+    values = [F.get("_values", F.lit(i)) for i in range(FIELD_COUNT)]
     return labelled.select(
         *lines.columns,
         "kind",
         "reason",
         "bad_column",
         *[
-            F.when(good, F.col(f"_t{i}").cast(kind_) if kind_ != "string" else F.col(f"_t{i}")).alias(name)
-            for i, (name, kind_) in enumerate(ENCOUNTER_COLUMNS)
+            (value if kind == "string" else value.cast(kind)).alias(name)
+            for value, (name, kind) in zip(values, ENCOUNTER_COLUMNS)
         ],
     )
 
@@ -135,29 +142,30 @@ def ingest_encounter_extracts(lines: DataFrame, keys: tuple[str, ...] = ("source
     """Good encounter lines as typed rows: the 50 raw columns plus the line's other columns.
 
     Copies of a line count once; every good line gives one row, so an encounter id on
-    several lines (a correction, a resend) appears once per line. Lines are parsed where
-    they are read and copies are dropped afterwards, so the parse runs at scan
-    parallelism and only good rows are shuffled.
+    several lines (a correction, a resend) appears once per line.
     """
-    return good_records(classify_encounter_lines(spread_small_scan(lines)), lines.columns, keys)
+    return good_records(classify_distinct_lines(lines, keys), lines.columns)
+
+
+def classify_distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Every distinct line, parsed and classified. Copies go before the parse, while rows are small."""
+    return classify_encounter_lines(distinct_lines(spread_lines(lines, keys), keys))
 
 
-def good_records(classified: DataFrame, line_columns: list[str], keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """Typed rows of the good lines of a classified line table, one per distinct line."""
+def good_records(classified: DataFrame, line_columns: list[str]) -> DataFrame:
+    """Typed rows of the good lines of a classified line table."""
     extra = [c for c in line_columns if c != "line"]
-    good = classified.where(F.col("kind") == KIND_GOOD).select(*RAW_NAMES, *extra)
-    return distinct_lines(good, keys)
+    return classified.where(F.col("kind") == KIND_GOOD).select(*RAW_NAMES, *extra)
 
 
 def quarantine_encounter_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Bad encounter lines with the reason they were rejected, for repair and resubmission."""
-    return bad_lines(classify_encounter_lines(spread_small_scan(lines)), keys)
+    return bad_lines(classify_distinct_lines(lines, keys), keys)
 
 
 def bad_lines(classified: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """Quarantine rows of a classified line table, one per distinct bad line."""
-    bad = classified.where(F.col("kind") == KIND_BAD).select(*keys, "line", "reason", "bad_column")
-    return distinct_lines(bad, keys)
+    """Quarantine rows of the bad lines of a classified line table."""
+    return classified.where(F.col("kind") == KIND_BAD).select(*keys, "line", "reason", "bad_column")
 
 
 def ingest_lookup_mappings(lines: DataFrame, quote_aware: bool = False) -> DataFrame:

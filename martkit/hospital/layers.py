@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.hospital import ingest, marts, staging
 from martkit.hospital.schema import DIAGNOSIS_SLOTS
 from martkit.operators.shaping import bounded_broadcast, fits_broadcast, latest_per_key
-from martkit.sources.lines import read_table, spread_small_scan
+from martkit.sources.lines import read_table, spread_lines
 
 # The landed line tables the warehouse reads.
 ENCOUNTER_LINES = "encounter_rows"
@@ -75,16 +75,21 @@ class Layers:
     # ---- raw ---------------------------------------------------------------
     @cached_property
     def classified_lines(self) -> DataFrame:
-        """Every encounter line, copies included, classified and typed where it was read."""
-        return ingest.classify_encounter_lines(spread_small_scan(self.encounter_lines))
+        """Every encounter line, copies included, classified and typed."""
+        return ingest.classify_encounter_lines(spread_lines(self.encounter_lines))
+
+    @cached_property
+    def distinct_classified_lines(self) -> DataFrame:
+        """Every encounter line once, classified and typed."""
+        return ingest.classify_distinct_lines(self.encounter_lines)
 
     @cached_property
     def raw_patient_records(self) -> DataFrame:
-        return ingest.good_records(self.classified_lines, self.encounter_lines.columns)
+        return ingest.good_records(self.distinct_classified_lines, self.encounter_lines.columns)
 
     @cached_property
     def encounter_quarantine(self) -> DataFrame:
-        return ingest.bad_lines(self.classified_lines)
+        return ingest.bad_lines(self.distinct_classified_lines)
 
     @cached_property
     def raw_mappings(self) -> DataFrame:
@@ -179,10 +184,10 @@ class Layers:
     # ---- current encounters ------------------------------------------------
     @cached_property
     def staged_lines_with_copies(self) -> DataFrame:
-        """Staged rows of every good line, copies not removed (no shuffle).
+        """Staged rows of every good line, copies not removed.
 
         For computations where a copy changes nothing - the latest version of an id, or
-        differences between consecutive versions - this saves the copy-removal shuffle.
+        differences between consecutive versions - this saves looking for copies.
         """
         return staging.stage_patient_records(
             self.classified_lines.where(F.col("kind") == ingest.KIND_GOOD).drop("line", "kind", "reason", "bad_column")

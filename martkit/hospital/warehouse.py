@@ -27,7 +27,6 @@ from martkit.hospital.layers import VERSION_ORDER, Layers
 from martkit.hospital.schema import RAW_NAMES, STAGED_NAMES, STAGED_RENAMES
 from martkit.operators.shaping import bounded_broadcast
 from martkit.plans.tables import TableStore, export_file
-from martkit.sources.lines import distinct_lines
 
 RAW, STAGING, MARTS, EXPORTS = "raw", "staging", "marts", "exports"
 NAMESPACES = (RAW, STAGING, MARTS, EXPORTS)
@@ -162,7 +161,7 @@ def take_in_extracts(layers: Layers, store: TableStore) -> None:
         known = store.read(RAW, RECORDS).select("source_file").union(store.read(RAW, QUARANTINE).select("source_file"))
         lines = lines.join(bounded_broadcast(known.distinct()), "source_file", "left_anti")
     new = Layers(lines.select(layers.encounter_lines.columns), layers.lookup_lines, layers.code_lines)
-    parsed = distinct_lines(new.classified_lines.where(F.col("kind") != ingest.KIND_HEADER))
+    parsed = new.distinct_classified_lines.where(F.col("kind") != ingest.KIND_HEADER)
     with store.work_table(parsed) as rows:
         if rows.isEmpty() and store.exists(RAW, RECORDS):
             return

@@ -20,23 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+def spread_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Deal lines out evenly by their key before they are parsed.
 
-    A large table already arrives in many splits and is returned as it is; a small one
-    (a few row groups) would otherwise leave most cores idle during CPU-heavy parsing.
-    The spread hashes on the line key, so a later de-duplication of copies finds the
-    rows already partitioned by that key and needs no second shuffle.
+    A line is several times as large once it is parsed, and compressed files put millions of lines into one task of a
+    scan. The spread keeps what a task sorts small, keeps all cores busy on small tables, and puts copies of a line together.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
+    return lines.repartition(*keys)
 
 
 def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Keep one copy of each line. Copies share their file and line number and are equal."""
-    return lines.dropDuplicates(list(keys))
+    # By line number first: numbers are faster to sort by than names.
+    return lines.dropDuplicates(list(reversed(keys)))
 
 
 def read_lines(spark: SparkSession, path: str | list[str], binary: bool = False) -> DataFrame:

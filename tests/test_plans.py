@@ -35,3 +35,9 @@ def test_current_encounters_window_is_partitioned(spark, data_root):
     plan = _plan(analyses.patient_utilization(layers))
     assert "hashpartitioning(encounter_id" in plan
     assert "hashpartitioning(patient_id" in plan
+
+
+def test_copies_go_before_lines_are_parsed(spark, data_root):
+    plan = _plan(Layers.from_folder(spark, os.path.join(data_root, "sf0.001")).raw_patient_records)
+    # Plans are printed from the result down to the scan.
+    assert "Aggregate" in plan and plan.index("Generate") < plan.index("Aggregate")
