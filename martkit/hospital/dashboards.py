@@ -24,7 +24,7 @@ from martkit.hospital.analyses import drilldown_levels, medication_pairs, named_
 from martkit.hospital.layers import VERSION_ORDER, Layers
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, MEDICATIONS, READMITTED_30
 from martkit.hospital.warehouse import MARTS
-from martkit.operators.shaping import latest_per_key
+from martkit.operators.shaping import latest_per_key, shuffled
 from martkit.plans.tables import TableStore
 
 VERSIONS, CHANGES, LOG = "analysed_versions", "analysis_changes", "analysis_log"
@@ -115,7 +115,7 @@ def signed_versions(store: TableStore, day: str) -> DataFrame:
     signed = came.withColumn("n", F.lit(1))
     earlier = [store.read_load(MARTS, VERSIONS, load) for load in store.loads(MARTS, VERSIONS) if load < day]
     if earlier:
-        replaced = reduce(DataFrame.unionByName, earlier).join(came.select("encounter_id"), "encounter_id", "left_semi")
+        replaced = reduce(DataFrame.unionByName, earlier).join(shuffled(came.select("encounter_id")), "encounter_id", "left_semi")
         signed = signed.unionByName(latest_per_key(replaced, ["encounter_id"], VERSION_ORDER).withColumn("n", F.lit(-1)))
     return signed
 

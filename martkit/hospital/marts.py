@@ -14,7 +14,7 @@ from martkit.functions.codes import (
     subcode_rank,
 )
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, STAGED_NAMES
-from martkit.operators.shaping import bounded_broadcast, first_per_key, unpivot_slots
+from martkit.operators.shaping import bounded_broadcast, first_per_key, shuffled, unpivot_slots
 
 # Lookup sections and the key column of the dimension built from each.
 LOOKUP_DIMENSIONS: dict[str, str] = {
@@ -125,7 +125,7 @@ def export_diabetes_stats(
     )
     slots = bridge.join(cohort_dx, "diagnosis_id")
     visits = fact.select("encounter_id", "patient_id", "age", "time_in_hospital", "discharge_disposition_id")
-    joined = slots.join(visits, "encounter_id")
+    joined = slots.join(shuffled(visits), "encounter_id")
     with_text = joined.join(
         bounded_broadcast(discharge.withColumnRenamed("description", "discharge_disposition")),
         "discharge_disposition_id",

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.shaping import bounded_broadcast
+from martkit.operators.shaping import bounded_broadcast, shuffled
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -52,8 +52,7 @@ def count_relationship_failures(
 ) -> DataFrame:
     """One row: ``failures`` = child rows whose non-null value is absent from the parent."""
     keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    if broadcast_parent:
-        keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(keys) if broadcast_parent else shuffled(keys)
     orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 

@@ -92,6 +92,15 @@ def bounded_broadcast(
     return F.broadcast(df) if fits_broadcast(bounded_by if bounded_by is not None else df, max_rows) else df
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the encounters, so that joins never broadcast it.
+
+    Spark takes the size of stored tables from their compressed files. The ids of many million rows look small then,
+    and would be gathered in the driver's memory.
+    """
+    return df.hint("merge")
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Left join a (size-checked) dimension onto a fact; unmatched fact rows stay with nulls."""
     return fact.join(bounded_broadcast(dim), on, how)
@@ -118,4 +127,4 @@ def anti_join_new(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     if state["rows"] == 0:
         return source
     known = target.select(key).where(F.col(key).isNotNull())
-    return source.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    return source.where(F.col(key).isNotNull()).join(shuffled(known), key, "left_anti")

@@ -4,6 +4,9 @@ import os
 
 from martkit.hospital import analyses
 from martkit.hospital.layers import Layers
+from martkit.hospital.marts import export_diabetes_stats
+from martkit.operators.quality import count_relationship_failures
+from martkit.operators.shaping import anti_join_new
 
 
 def _plan(df):
@@ -41,3 +44,17 @@ def test_copies_go_before_lines_are_parsed(spark, data_root):
     plan = _plan(Layers.from_folder(spark, os.path.join(data_root, "sf0.001")).raw_patient_records)
     # Plans are printed from the result down to the scan.
     assert "Aggregate" in plan and plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_stored_encounters_are_never_broadcast(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    spark.range(100).selectExpr("id AS encounter_id", "id AS patient_id", "'x' AS age", "1 AS time_in_hospital", "1 AS discharge_disposition_id").write.parquet(path)
+    fact = spark.read.parquet(path)
+    orphans = count_relationship_failures(fact, "patient_id", fact, "encounter_id")
+    dim = spark.createDataFrame([("25000", "25000", "Diabetes")], "diagnosis_id string, diagnosis_key string, diagnosis_name string")
+    dispositions = spark.createDataFrame([(1, "Home")], "discharge_disposition_id int, description string")
+    bridge = fact.selectExpr("encounter_id", "'25000' AS diagnosis_id")
+    export = export_diabetes_stats(dim, bridge, fact, dispositions)
+    for df in (anti_join_new(fact, fact, "encounter_id"), orphans, export):
+        assert "SortMergeJoin" in _plan(df)
+    assert export.count() == 100 and orphans.first().failures == 0
