@@ -29,14 +29,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.shaping import anti_join_new
+from martkit.operators.shaping import anti_join_new, latest_per_key, shuffled
 
 STAGING = "_staging"
 RETIRED = "_retired"
 LOAD = "load_id="
 # Names the empty folder that keeps a merged table's number of buckets.
 BUCKET_COUNT = "_buckets-"
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 250_000
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -266,7 +266,7 @@ class TableStore:
 
     def _publish_buckets(self, rows: DataFrame, namespace: str, table: str, key: str, buckets: int) -> None:
         """Publish ``rows`` as the whole content of a table of ``buckets`` buckets, each written by one task."""
-        rows = rows.withColumn("bucket", _bucket(key, buckets)).repartition(buckets, "bucket")
+        rows = rows.withColumn("bucket", _bucket(key, buckets)).repartitionById(buckets, "bucket")
         staged = self._write_staged(rows, f"{namespace}.{table}", ["bucket"])
         self._fs.mkdirs(self._Path(f"{staged}/{BUCKET_COUNT}{buckets}"))
         target = self.path(namespace, table)
@@ -280,7 +280,7 @@ class TableStore:
 
         Buckets in ``touched`` that have no rows any more are replaced by empty ones.
         """
-        staged = self._write_staged(rows.repartition(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
+        staged = self._write_staged(rows.repartitionById(buckets, "bucket"), f"{namespace}.{table}.buckets", ["bucket"])
         for name in {f"bucket={bucket}" for bucket in touched} - set(self._list_dirs(staged)):
             rows.drop("bucket").limit(0).write.parquet(f"{staged}/{name}")
         for name in self._list_dirs(staged):
@@ -361,8 +361,6 @@ class TableStore:
         bucket for every ``ROWS_PER_BUCKET`` keys, and more are made as the table grows; a number that is
         asked for at the first merge is kept. Returns the number of changed keys.
         """
-        from martkit.operators.shaping import latest_per_key
-
         # Stored first, so that the rows are worked out once.
         arrived = self._write_staged(latest_per_key(df, [key], list(version)), f"{namespace}.{table}.arrived")
         incoming = self.spark.read.parquet(arrived)
@@ -379,7 +377,7 @@ class TableStore:
         cols = [c for c in stored.columns if c != "bucket"]
         old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols], "bucket")
         joined = incoming.withColumn("_bucket", bucket).join(
-            old, F.col(key) == F.col(f"_old_{key}"), "left"
+            shuffled(old), F.col(key) == F.col(f"_old_{key}"), "left"
         )
         old_vkey = F.struct(*[F.col(f"_old_{v}") for v in version])
         is_new = F.col(f"_old_{key}").isNull()
@@ -410,7 +408,7 @@ class TableStore:
             return 0
         touched = changes.select("bucket").distinct()
         kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(
-            changes.select(key), key, "left_anti"
+            shuffled(changes.select(key)), key, "left_anti"
         )
         rewritten = kept.unionByName(changes.select(*cols, "bucket"))
         self._swap_buckets(rewritten, namespace, table, buckets)

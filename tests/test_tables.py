@@ -161,3 +161,11 @@ def test_an_export_appears_whole_or_not_at_all(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
     export_file(spark.range(4), path, "parquet")
     assert spark.read.parquet(path).count() == 4
+
+
+def test_each_bucket_is_written_by_a_task_of_its_own(spark, store):
+    rows = spark.range(500).selectExpr("id AS k", "1 AS version", "'a' AS v")
+    store.merge_latest(rows, "marts", "dealt", "k", ["version"], ["v"], F.lit(_at(10)), buckets=12)
+    files = store.read("marts", "dealt").inputFiles()
+    tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in files}
+    assert len(files) == len(tasks) == 12
