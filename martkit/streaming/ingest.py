@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions.text import utc_day
 from martkit.hospital import ingest, staging
 from martkit.hospital.schema import STAGED_NAMES
-from martkit.operators.shaping import first_per_key
+from martkit.operators.shaping import first_per_key, shuffled
 from martkit.sources.archives import archive_errors, archive_members, expand_archives, member_lines, undecodable_members
 
 ENCOUNTER_LINE_SCHEMA = "source_file string, line_no bigint, line string, landed_at timestamp"
@@ -82,7 +82,7 @@ def _append_new(candidates: DataFrame, sinks: _BatchSinks, batch_id: int, order:
     first = first_per_key(candidates, ["encounter_id"], order)
     earlier = sinks.earlier("fact", batch_id)
     if earlier is not None:
-        first = first.join(earlier.select("encounter_id"), "encounter_id", "left_anti")
+        first = first.join(shuffled(earlier.select("encounter_id")), "encounter_id", "left_anti")
     return first
 
 
@@ -136,7 +136,7 @@ class EncounterStreamIngest(_LandedFileStream):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         lines = self._not_taken_in(batch, "source_file", "file_stats", batch_id)
-        per_line = ingest.classify_encounter_lines(lines).dropDuplicates(["source_file", "line_no"])
+        per_line = ingest.classify_distinct_lines(lines)
         per_line.persist(StorageLevel.DISK_ONLY)
         self.sinks.publish(
             per_line.where(F.col("kind") == ingest.KIND_BAD).select("source_file", "line_no", "line", "reason", "bad_column"),
