@@ -17,7 +17,7 @@ from martkit.hospital.schema import STAGED_NAMES
 from martkit.hospital.warehouse import (
     BRIDGE, CURRENT_FACT, MARTS, NAMESPACES, QUARANTINE, RAW, RECORDS, extend_bridge, merge_fact, take_in_extracts,
 )
-from martkit.operators.shaping import latest_per_key
+from martkit.operators.shaping import latest_per_key, shuffled
 from martkit.plans.tables import TableStore
 from martkit.session import shared_dir
 
@@ -44,8 +44,8 @@ def keep_warehouse(layers: Layers, store: TableStore) -> None:
 def affected_encounters(records: DataFrame, withdrawn: Column) -> DataFrame:
     """Encounters with a line in a withdrawn file: their latest other version, if any, and what becomes of them."""
     ids = records.where(withdrawn).groupBy("encounter_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("withdrawn_version"))
-    others = records.where(~withdrawn).join(ids.select("encounter_id"), "encounter_id", "left_semi")
-    left = ids.join(latest_per_key(others, ["encounter_id"], VERSION_ORDER), "encounter_id", "left")
+    others = records.where(~withdrawn).join(shuffled(ids.select("encounter_id")), "encounter_id", "left_semi")
+    left = ids.join(shuffled(latest_per_key(others, ["encounter_id"], VERSION_ORDER)), "encounter_id", "left")
     action = (
         F.when(F.col("source_file").isNull(), "removed")
         .when(F.col("withdrawn_version") > F.struct(*VERSION_ORDER), "restored")
