@@ -20,6 +20,7 @@ from martkit.hospital.checks import DECLARED_CHECKS, DIMENSION_TABLES
 from martkit.hospital.layers import Layers
 from martkit.hospital.warehouse import MARTS
 from martkit.operators.quality import quality_report
+from martkit.operators.shaping import shuffled
 from martkit.plans.tables import TableStore
 
 HISTORY, LINES_PER_ENCOUNTER = "quality_history", "encounter_line_counts"
@@ -40,7 +41,7 @@ def newly_repeated(line_counts: DataFrame, known: DataFrame) -> DataFrame:
     """
     earlier = known.groupBy("encounter_id").agg(F.sum("lines").alias("earlier"))
     so_far = F.sum("lines").over(Window.partitionBy("encounter_id").orderBy(DAY)) + F.coalesce("earlier", F.lit(0))
-    running = line_counts.join(earlier, "encounter_id", "left").select(DAY, "lines", so_far.alias("so_far"))
+    running = line_counts.join(shuffled(earlier), "encounter_id", "left").select(DAY, "lines", so_far.alias("so_far"))
     return running.where("so_far >= 2 AND so_far - lines < 2").groupBy(DAY).agg(F.count(F.lit(1)).alias("failures"))
 
 
