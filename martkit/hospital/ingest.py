@@ -147,9 +147,14 @@ def ingest_encounter_extracts(lines: DataFrame, keys: tuple[str, ...] = ("source
     return good_records(classify_distinct_lines(lines, keys), lines.columns)
 
 
-def classify_distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """Every distinct line, parsed and classified. Copies go before the parse, while rows are small."""
-    return classify_encounter_lines(distinct_lines(spread_lines(lines, keys), keys))
+def classify_distinct_lines(
+    lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no"), rows: int | None = None
+) -> DataFrame:
+    """Every distinct line, parsed and classified. Copies go before the parse, while rows are small.
+
+    ``rows`` is the number of lines or an upper bound of it; without it, they are counted.
+    """
+    return classify_encounter_lines(distinct_lines(spread_lines(lines, keys, rows), keys))
 
 
 def good_records(classified: DataFrame, line_columns: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from martkit.hospital.layers import ARCHIVES, CODE_LINES, ENCOUNTER_LINES, LOOKU
 from martkit.hospital.quality_history import extend_quality_history, read_quality_history
 from martkit.hospital.schema import STAGED_NAMES
 from martkit.plans.tables import TableStore, export_file
-from martkit.session import fresh_location
+from martkit.session import fresh_location, shared_dir
 from martkit.sources.archives import archive_errors, archive_members, expand_archives, member_lines, undecodable_members
 from martkit.sources.lines import read_table
 
@@ -504,8 +504,9 @@ def warehouse_build_from_archives(spark: SparkSession, folder: str) -> DataFrame
 
     What could not be read is stored as ``unreadable_archives``.
     """
+    shared_dir(spark)
     layers = Layers(
-        archived_encounter_lines(spark, folder),
+        archived_encounter_lines(spark, folder).checkpoint(),  # expanded once, then counted and parsed
         read_table(spark, folder, LOOKUP_LINES),
         read_table(spark, folder, CODE_LINES),
     )

@@ -73,15 +73,20 @@ class Layers:
         )
 
     # ---- raw ---------------------------------------------------------------
+    @cached_property
+    def line_count(self) -> int:
+        """The number of landed encounter lines, copies included."""
+        return self.encounter_lines.count()
+
     @cached_property
     def classified_lines(self) -> DataFrame:
         """Every encounter line, copies included, classified and typed."""
-        return ingest.classify_encounter_lines(spread_lines(self.encounter_lines))
+        return ingest.classify_encounter_lines(spread_lines(self.encounter_lines, rows=self.line_count))
 
     @cached_property
     def distinct_classified_lines(self) -> DataFrame:
         """Every encounter line once, classified and typed."""
-        return ingest.classify_distinct_lines(self.encounter_lines)
+        return ingest.classify_distinct_lines(self.encounter_lines, rows=self.line_count)
 
     @cached_property
     def raw_patient_records(self) -> DataFrame:

@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast to the executors.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# About as many wide rows as one task should sort.
+ROWS_PER_TASK = 100_000
+
+
+def deal_out(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal rows out by key to as many tasks as ``rows``, an upper bound of their number, asks for.
+
+    Spark alone never makes more tasks than its set number of shuffle partitions, and joins them up by compressed size.
+    What a task sorts would then grow with the table.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df.repartition(*keys)
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def forward_fill(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.operators.shaping import deal_out
 
 # Largest per-split offsets table that is broadcast to the line rows.
 MAX_BROADCAST_SPLITS = 200_000
@@ -20,13 +21,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+def spread_lines(
+    lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no"), rows: int | None = None
+) -> DataFrame:
     """Deal lines out evenly by their key before they are parsed.
 
     A line is several times as large once it is parsed, and compressed files put millions of lines into one task of a
     scan. The spread keeps what a task sorts small, keeps all cores busy on small tables, and puts copies of a line together.
+    The lines are counted first, unless ``rows`` gives their number or an upper bound of it.
     """
-    return lines.repartition(*keys)
+    return deal_out(lines, keys, lines.count() if rows is None else rows)
 
 
 def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:

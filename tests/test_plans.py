@@ -5,6 +5,7 @@ import os
 from martkit.hospital import analyses
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import export_diabetes_stats
+from martkit.operators import shaping
 from martkit.operators.quality import count_relationship_failures
 from martkit.operators.shaping import anti_join_new
 
@@ -58,3 +59,11 @@ def test_stored_encounters_are_never_broadcast(spark, tmp_path):
     for df in (anti_join_new(fact, fact, "encounter_id"), orphans, export):
         assert "SortMergeJoin" in _plan(df)
     assert export.count() == 100 and orphans.first().failures == 0
+
+
+def test_tasks_grow_with_the_table(spark, smallest, monkeypatch):
+    """What a task parses or sorts is bounded, however many lines there are."""
+    layers = Layers.from_folder(spark, smallest)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1 + layers.line_count // tasks)
+    assert layers.raw_patient_records.rdd.getNumPartitions() == tasks
