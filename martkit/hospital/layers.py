@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.hospital import ingest, marts, staging
 from martkit.hospital.schema import DIAGNOSIS_SLOTS
-from martkit.operators.shaping import bounded_broadcast, fits_broadcast, latest_per_key
+from martkit.operators.shaping import bounded_broadcast, deal_out, fits_broadcast, latest_per_key
 from martkit.sources.lines import read_table, spread_lines
 
 # The landed line tables the warehouse reads.
@@ -205,7 +205,8 @@ class Layers:
         Copies of a line are equal, so they need no separate de-duplication here: the
         latest-version pick keeps exactly one row per id either way.
         """
-        return latest_per_key(self.staged_lines_with_copies, ["encounter_id"], VERSION_ORDER)
+        lines = deal_out(self.staged_lines_with_copies, ["encounter_id"], self.line_count)
+        return latest_per_key(lines, ["encounter_id"], VERSION_ORDER)
 
     def current_slot_ids(
         self, carry: tuple[str, ...] = (), distinct_per_encounter: bool = True, restore_zeros: bool = False

@@ -67,3 +67,4 @@ def test_tasks_grow_with_the_table(spark, smallest, monkeypatch):
     tasks = 2 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1 + layers.line_count // tasks)
     assert layers.raw_patient_records.rdd.getNumPartitions() == tasks
+    assert layers.current_encounters.rdd.getNumPartitions() == tasks
