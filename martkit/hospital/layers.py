@@ -183,7 +183,7 @@ class Layers:
     @cached_property
     def export(self) -> DataFrame:
         return marts.export_diabetes_stats(
-            self.dim_diagnosis, self.bridge, self.fact, self.dim_discharge_dispositions
+            self.dim_diagnosis, self.bridge, self.fact, self.dim_discharge_dispositions, rows=self.line_count
         )
 
     # ---- current encounters ------------------------------------------------

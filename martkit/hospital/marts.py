@@ -14,7 +14,7 @@ from martkit.functions.codes import (
     subcode_rank,
 )
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, STAGED_NAMES
-from martkit.operators.shaping import bounded_broadcast, first_per_key, shuffled, unpivot_slots
+from martkit.operators.shaping import bounded_broadcast, deal_out, first_per_key, shuffled, unpivot_slots
 
 # Lookup sections and the key column of the dimension built from each.
 LOOKUP_DIMENSIONS: dict[str, str] = {
@@ -113,18 +113,21 @@ def export_diabetes_stats(
     fact: DataFrame,
     discharge: DataFrame,
     detail_prefix: str = DIABETES_PREFIX,
+    rows: int | None = None,
 ) -> DataFrame:
     """The diabetes cohort, one row per matching diagnosis slot.
 
     Diabetes dimension rows (small, size-checked and broadcast) select bridge rows, which
     then meet the fact on ``encounter_id`` (the one shuffle join) and take the discharge
-    text from the broadcast disposition dimension. Duplicates stay.
+    text from the broadcast disposition dimension. Duplicates stay. ``rows``, an upper
+    bound of the fact's rows, sets the number of tasks that join them.
     """
     cohort_dx = bounded_broadcast(
         diabetes_diagnoses(dim, detail_prefix).select("diagnosis_id", "diagnosis_key", "diagnosis_name")
     )
     slots = bridge.join(cohort_dx, "diagnosis_id")
     visits = fact.select("encounter_id", "patient_id", "age", "time_in_hospital", "discharge_disposition_id")
+    visits = visits if rows is None else deal_out(visits, ["encounter_id"], rows)
     joined = slots.join(shuffled(visits), "encounter_id")
     with_text = joined.join(
         bounded_broadcast(discharge.withColumnRenamed("description", "discharge_disposition")),
