@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from martkit.plans.tables import TableStore, export_file
 RAW, STAGING, MARTS, EXPORTS = "raw", "staging", "marts", "exports"
 NAMESPACES = (RAW, STAGING, MARTS, EXPORTS)
 RECORDS, QUARANTINE, BRIDGE = "raw_patient_records", "encounter_quarantine", "bridge_patient_visits_diagnosis"
+FACT = "fact_patient_visits"
 CURRENT_FACT = "fact_current"
 LINE_KEYS = ("source_file", "line_no")
 
@@ -108,16 +110,14 @@ def build_warehouse(
     stop the export. ``export_format`` is csv or parquet; ``single_file`` asks for one file instead of a folder.
     """
     stamp = load_ts if load_ts is not None else F.current_timestamp()
-    staged_records, staged_mappings, staged_diagnosis = load_raw_and_staging(layers, store, refresh_raw)
+    _, staged_mappings, staged_diagnosis = load_raw_and_staging(layers, store, refresh_raw)
 
     store.replace(marts.dim_admission_types(staged_mappings), MARTS, "dim_admission_types")
     store.replace(marts.dim_admission_sources(staged_mappings), MARTS, "dim_admission_sources")
     store.replace(marts.dim_discharge_dispositions(staged_mappings), MARTS, "dim_discharge_dispositions")
     store.replace(marts.dim_diagnosis(staged_diagnosis), MARTS, "dim_diagnosis")
     extend_bridge(store)
-    store.append_new_keys(
-        marts.fact_patient_visits(staged_records, stamp), MARTS, "fact_patient_visits", "encounter_id"
-    )
+    extend_fact(store, stamp)
 
     tables = {name: store.read(ns, name) for ns, name in STORED_TABLES[4:10]}
     export = marts.export_diabetes_stats(
@@ -125,6 +125,7 @@ def build_warehouse(
         tables["bridge_patient_visits_diagnosis"],
         tables["fact_patient_visits"],
         tables["dim_discharge_dispositions"],
+        rows=tables[FACT].count(),
     )
     store.replace(export, EXPORTS, "export_diabetes_stats")
     export_path = f"{store.root}/{EXPORTS}.files/export_diabetes_stats.{export_format}"
@@ -180,6 +181,19 @@ def extend_bridge(store: TableStore) -> None:
         store.append_load(marts.bridge_visit_diagnosis(records), MARTS, BRIDGE, load)
 
 
+def extend_fact(store: TableStore, stamp: Column) -> None:
+    """Insert the encounters with unseen ids into the stored fact.
+
+    The fact holds every id of the loads of records that it was made from, so only other loads are looked at. A load of
+    the fact bears the id of the last load of records in it.
+    """
+    new = sorted(store.loads(RAW, RECORDS) - store.loads(MARTS, FACT))
+    if new:
+        records = reduce(DataFrame.unionByName, [store.read_load(RAW, RECORDS, load) for load in new])
+        fact = marts.fact_patient_visits(staging.stage_patient_records(records), stamp)
+        store.append_new_keys(fact, MARTS, FACT, "encounter_id", new[-1])
+
+
 def load_raw_and_staging(
     layers: Layers, store: TableStore, refresh_raw: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -239,9 +253,8 @@ def incremental_fact_append(
     """
     before = encounter_lines.where(F.col("landed_at") < utc_instant(cutoff))
     for lines, refresh in ((before, False), (encounter_lines, True)):
-        staged_records, _, _ = load_raw_and_staging(Layers(lines, lookup_lines, code_lines), store, refresh)
-        fact = marts.fact_patient_visits(staged_records, F.current_timestamp())
-        store.append_new_keys(fact, MARTS, "fact_patient_visits", "encounter_id")
+        load_raw_and_staging(Layers(lines, lookup_lines, code_lines), store, refresh)
+        extend_fact(store, F.current_timestamp())
     return store.read(MARTS, "fact_patient_visits").select(*STAGED_NAMES, "load_ts")
 
 

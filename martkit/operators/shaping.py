@@ -141,4 +141,5 @@ def anti_join_new(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     if state["rows"] == 0:
         return source
     known = target.select(key).where(F.col(key).isNotNull())
-    return source.where(F.col(key).isNotNull()).join(shuffled(known), key, "left_anti")
+    rows = deal_out(source.where(F.col(key).isNotNull()), [key], state["rows"])
+    return rows.join(shuffled(known), key, "left_anti")

@@ -238,12 +238,12 @@ class TableStore:
         """Take a load out of an appended table."""
         self._retire(f"{self.path(namespace, table)}/{LOAD}{load}")
 
-    def append_new_keys(self, df: DataFrame, namespace: str, table: str, key: str) -> int:
+    def append_new_keys(self, df: DataFrame, namespace: str, table: str, key: str, load: str | None = None) -> int:
         """Insert the rows of ``df`` whose ``key`` the table does not hold yet (insert-only).
 
         ``NOT IN`` rules apply: a null key in the table blocks every insert, and a null
         key in ``df`` is inserted only into an empty table. Rows repeated within ``df``
-        all stay. Returns the number of rows inserted.
+        all stay. ``load`` may name the new load. Returns the number of rows inserted.
         """
         target = self.path(namespace, table)
         if self.exists(namespace, table):
@@ -255,7 +255,7 @@ class TableStore:
         if inserted == 0 and self.exists(namespace, table):
             self._delete_own(staged)
             return 0
-        self._rename(staged, f"{target}/{LOAD}{uuid.uuid4().hex}")
+        self._rename(staged, f"{target}/{LOAD}{load or uuid.uuid4().hex}")
         self._register(namespace, table)
         return inserted
 

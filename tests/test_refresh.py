@@ -43,6 +43,27 @@ def test_first_refresh_builds(spark, smallest):
     assert len(grown) == 12 and all(r.rows_before == 0 for r in grown)
 
 
+def test_fact_looks_only_at_new_loads(spark, smallest, monkeypatch):
+    location = fresh_location(spark, "test-fact-loads")
+    store = TableStore(spark, location)
+    layers = Layers.from_folder(spark, smallest)
+    cutoff = F.col("landed_at") < F.lit(jobs.DEFAULT_CUTOFF).cast("timestamp")
+    earlier = Layers(layers.encounter_lines.where(cutoff), layers.lookup_lines, layers.code_lines)
+    looked_at = []
+    append = TableStore.append_new_keys
+
+    def counted(self, df, *args):
+        looked_at.append(df.count())
+        return append(self, df, *args)
+
+    monkeypatch.setattr(TableStore, "append_new_keys", counted)
+    for landed in (earlier, layers, layers):
+        warehouse.load_raw_and_staging(landed, store, refresh_raw=True)
+        warehouse.extend_fact(store, F.current_timestamp())
+    old = earlier.raw_patient_records.count()
+    assert looked_at == [old, layers.raw_patient_records.count() - old]
+
+
 def test_a_load_that_stopped_half_way_is_taken_in_again(spark, smallest, monkeypatch):
     layers = Layers.from_folder(spark, smallest)
     store = TableStore(spark, fresh_location(spark, "test-stop"))
