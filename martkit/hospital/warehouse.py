@@ -260,8 +260,7 @@ def incremental_fact_append(
 
 def upsert_fact(layers: Layers, store: TableStore, load_ts: Column | None = None, table: str = CURRENT_FACT) -> DataFrame:
     """Merge staged encounters into the stored fact so each id holds its latest version."""
-    # Copies of a line are equal, so the pick of the latest version needs no removal of copies first.
-    merge_fact(layers.staged_lines_with_copies, store, load_ts, table)
+    merge_fact(layers.current_encounters, store, load_ts, table)
     return store.read(MARTS, table).select(*STAGED_NAMES, "load_ts")
 
 

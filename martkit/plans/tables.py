@@ -29,7 +29,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.shaping import anti_join_new, latest_per_key, shuffled
+from martkit.operators.shaping import anti_join_new, deal_out, latest_per_key, shuffled
 
 STAGING = "_staging"
 RETIRED = "_retired"
@@ -376,7 +376,7 @@ class TableStore:
         stored = self.spark.read.parquet(target)
         cols = [c for c in stored.columns if c != "bucket"]
         old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols], "bucket")
-        joined = incoming.withColumn("_bucket", bucket).join(
+        joined = deal_out(incoming, [key], n_incoming).withColumn("_bucket", bucket).join(
             shuffled(old), F.col(key) == F.col(f"_old_{key}"), "left"
         )
         old_vkey = F.struct(*[F.col(f"_old_{v}") for v in version])
@@ -407,7 +407,7 @@ class TableStore:
             self._delete_own(change_path)
             return 0
         touched = changes.select("bucket").distinct()
-        kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(
+        kept = deal_out(stored.join(F.broadcast(touched), "bucket", "left_semi"), [key], stored.count()).join(
             shuffled(changes.select(key)), key, "left_anti"
         )
         rewritten = kept.unionByName(changes.select(*cols, "bucket"))

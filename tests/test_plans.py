@@ -2,12 +2,14 @@
 
 import os
 
-from martkit.hospital import analyses
+from martkit.hospital import analyses, warehouse
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import export_diabetes_stats
 from martkit.operators import shaping
 from martkit.operators.quality import count_relationship_failures
 from martkit.operators.shaping import anti_join_new
+from martkit.plans.tables import TableStore
+from martkit.session import fresh_location
 
 
 def _plan(df):
@@ -68,3 +70,13 @@ def test_tasks_grow_with_the_table(spark, smallest, monkeypatch):
     monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1 + layers.line_count // tasks)
     assert layers.raw_patient_records.rdd.getNumPartitions() == tasks
     assert layers.current_encounters.rdd.getNumPartitions() == tasks
+
+
+def test_merge_gets_each_encounter_once(spark, smallest, monkeypatch):
+    """The latest versions are picked where tasks are of bounded size, before the merge."""
+    merged = []
+    monkeypatch.setattr(TableStore, "merge_latest", lambda self, df, *args, **options: merged.append(df.count()))
+    layers = Layers.from_folder(spark, smallest)
+    monkeypatch.setattr(TableStore, "read", lambda self, *args: layers.fact)
+    warehouse.upsert_fact(layers, TableStore(spark, fresh_location(spark, "test-merge")))
+    assert merged == [layers.staged_records.select("encounter_id").distinct().count()]
