@@ -43,6 +43,16 @@ def test_each_day_equals_a_recount(spark, landings):
     assert again.count() == 5 * len(landings)
 
 
+def test_days_are_counted_in_one_pass(spark, landings):
+    """Days that are taken in together are logged as if each had been taken in alone, and counted as one load."""
+    at_once, one_by_one = (TableStore(spark, fresh_location(spark, f"test-analyses-{kind}")) for kind in ("once", "days"))
+    together = dashboards.refresh_analyses(landings[-1][1], at_once)
+    for _, layers in landings:
+        alone = dashboards.refresh_analyses(layers, one_by_one)
+    assert sorted(together.collect()) == sorted(alone.collect())
+    assert at_once.loads("marts", dashboards.CHANGES) == {landings[-1][0].isoformat()}
+
+
 def test_a_stopped_day_is_taken_in_again(spark, landings, monkeypatch):
     store = TableStore(spark, fresh_location(spark, "test-analyses-stop"))
     layers = landings[0][1]
