@@ -46,10 +46,11 @@ DECLARED_CHECKS: list[Check] = [
 DIMENSION_TABLES = ("dim_admission_types", "dim_admission_sources", "dim_discharge_dispositions", "dim_diagnosis")
 
 
-def run_quality_checks(tables: dict[str, DataFrame], bounds: dict[str, DataFrame] | None = None) -> DataFrame:
+def run_quality_checks(tables: dict[str, DataFrame], bounds: dict[str, DataFrame] | None = None, rows: int | None = None) -> DataFrame:
     """Failures per declared test over the tables of one build.
 
     ``bounds`` maps dimension names to the line table each is derived from, whose row
-    count then stands in for the dimension's in the broadcast size check.
+    count then stands in for the dimension's in the broadcast size check. ``rows`` is the
+    number of encounters, or an upper bound of it; it sets the number of tasks that compare their ids.
     """
-    return quality_report(tables, DECLARED_CHECKS, small_tables=DIMENSION_TABLES, bounds=bounds)
+    return quality_report(tables, DECLARED_CHECKS, small_tables=DIMENSION_TABLES, bounds=bounds, rows=rows)

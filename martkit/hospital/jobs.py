@@ -173,7 +173,7 @@ def run_quality_checks(spark: SparkSession, folder: str, location: str | None =
         "dim_discharge_dispositions": layers.lookup_lines,
         "dim_diagnosis": layers.code_lines,
     }
-    return _replaced(spark, _run_checks(tables, bounds), "quality_report", location)
+    return _replaced(spark, _run_checks(tables, bounds, layers.line_count), "quality_report", location)
 
 
 def withdraw_extract_files(

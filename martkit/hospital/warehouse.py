@@ -120,12 +120,13 @@ def build_warehouse(
     extend_fact(store, stamp)
 
     tables = {name: store.read(ns, name) for ns, name in STORED_TABLES[4:10]}
+    encounters = tables[FACT].count()
     export = marts.export_diabetes_stats(
         tables["dim_diagnosis"],
         tables["bridge_patient_visits_diagnosis"],
         tables["fact_patient_visits"],
         tables["dim_discharge_dispositions"],
-        rows=tables[FACT].count(),
+        rows=encounters,
     )
     store.replace(export, EXPORTS, "export_diabetes_stats")
     export_path = f"{store.root}/{EXPORTS}.files/export_diabetes_stats.{export_format}"
@@ -139,7 +140,7 @@ def build_warehouse(
         "dim_discharge_dispositions": raw_mappings,
         "dim_diagnosis": raw_diagnosis,
     }
-    store.replace(run_quality_checks(tables, bounds), MARTS, "quality_report")
+    store.replace(run_quality_checks(tables, bounds, encounters), MARTS, "quality_report")
     return BuildResult(store, export_path)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.shaping import bounded_broadcast, shuffled
+from martkit.operators.shaping import bounded_broadcast, deal_out, shuffled
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -42,18 +42,32 @@ def count_not_null_failures(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("failures"))
 
 
-def count_unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: ``failures`` = distinct non-null values that occur more than once."""
+def count_unique_failures(df: DataFrame, column: str, rows: int | None = None) -> DataFrame:
+    """One row: ``failures`` = distinct non-null values that occur more than once.
+
+    ``rows``, about the number of rows, sets the number of tasks that count large tables.
+    """
+    if rows is not None:
+        df = deal_out(df.select(column).where(F.col(column).isNotNull()), [column], rows)
     return check_unique(df, column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
 def count_relationship_failures(
-    child: DataFrame, column: str, parent: DataFrame, field: str, broadcast_parent: bool = False
+    child: DataFrame, column: str, parent: DataFrame, field: str, broadcast_parent: bool = False, rows: int | None = None
 ) -> DataFrame:
-    """One row: ``failures`` = child rows whose non-null value is absent from the parent."""
-    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    keys = bounded_broadcast(keys) if broadcast_parent else shuffled(keys)
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    """One row: ``failures`` = child rows whose non-null value is absent from the parent.
+
+    ``rows``, about the number of rows of a large parent, sets the number of tasks that look values up in it.
+    """
+    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull())
+    values = child.select(column).where(F.col(column).isNotNull())
+    if broadcast_parent:
+        keys = bounded_broadcast(keys.distinct())
+    elif rows is None:
+        keys = shuffled(keys.distinct())
+    else:
+        keys, values = shuffled(deal_out(keys, [column], rows)), deal_out(values, [column], rows)
+    orphans = values.join(keys, column, "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
@@ -74,6 +88,7 @@ def quality_report(
     small_tables: Sequence[str] = (),
     bounds: dict[str, DataFrame] | None = None,
     by: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """Count failures of every check: ``(table_name, column_name, check_name, failures, passed)``.
 
@@ -86,6 +101,8 @@ def quality_report(
 
     ``by`` names columns of the tables to count the rows of each of their values apart. Only checks of single
     rows can be counted so: not-null checks, and relationships to small parents.
+
+    ``rows``, about the number of rows of the largest parent, sets the number of tasks that compare the keys of large tables.
     """
     bounds = bounds or {}
     parts = []
@@ -136,9 +153,9 @@ def quality_report(
             if by and (check.kind == "unique" or check.parent not in (None, *small_tables)):
                 raise ValueError(f"{check} needs all rows of its table at once")
             if check.kind == "unique":
-                counted = count_unique_failures(df, check.column)
+                counted = count_unique_failures(df, check.column, None if check.table in small_tables else rows)
             elif check.kind == "relationships" and check.parent not in small_tables:
-                counted = count_relationship_failures(df, check.column, tables[check.parent], check.parent_field)
+                counted = count_relationship_failures(df, check.column, tables[check.parent], check.parent_field, rows=rows)
             elif check.kind in ("not_null", "relationships"):
                 continue
             else:

@@ -6,7 +6,7 @@ from martkit.hospital import analyses, warehouse
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import export_diabetes_stats
 from martkit.operators import shaping
-from martkit.operators.quality import count_relationship_failures
+from martkit.operators.quality import Check, count_relationship_failures, quality_report
 from martkit.operators.shaping import anti_join_new
 from martkit.plans.tables import TableStore
 from martkit.session import fresh_location
@@ -80,3 +80,16 @@ def test_merge_gets_each_encounter_once(spark, smallest, monkeypatch):
     monkeypatch.setattr(TableStore, "read", lambda self, *args: layers.fact)
     warehouse.upsert_fact(layers, TableStore(spark, fresh_location(spark, "test-merge")))
     assert merged == [layers.staged_records.select("encounter_id").distinct().count()]
+
+
+def test_checks_of_large_tables_grow_with_them(spark, tmp_path, monkeypatch):
+    """Ids are compared in tasks of bounded size, whatever the number of shuffle partitions."""
+    spark.range(1000).selectExpr("id DIV 2 AS encounter_id", "id AS visit_id").write.parquet(str(tmp_path / "fact"))
+    fact = spark.read.parquet(str(tmp_path / "fact"))
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1 + 1000 // tasks)
+    checks = [Check("fact", "encounter_id", "unique"), Check("fact", "visit_id", "relationships", "fact", "encounter_id")]
+    for check, failures in zip(checks, (500, 500)):
+        report = quality_report({"fact": fact}, [check], rows=1000)
+        assert f", {tasks}), REPARTITION_BY_NUM" in _plan(report)
+        assert report.first().failures == failures
