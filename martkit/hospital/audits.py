@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.codes import DIABETES_PREFIX, code_stem, conform_recorded_code
-from martkit.hospital import ingest
+from martkit.hospital import ingest, staging
 from martkit.hospital.layers import VERSION_ORDER, Layers, extract_day
 from martkit.hospital.marts import LOOKUP_DIMENSIONS, diagnosis_members
 from martkit.hospital.schema import DIAGNOSIS_SLOTS, DOMAINS, STAGED_NAMES
-from martkit.operators.shaping import bounded_broadcast, first_per_key
+from martkit.operators.shaping import bounded_broadcast, deal_out, first_per_key
 from martkit.session import shared_dir
+from martkit.sources.lines import distinct_lines
 
 # Deliveries landing more than this many hours after their extract day are late.
 LATE_AFTER_HOURS = 168.0
@@ -257,13 +258,17 @@ def extract_drift(layers: Layers) -> DataFrame:
     are not compared with each other.
 
     Rows are counted per file, column and value where they are read. What follows works on these counts alone, so it
-    grows with the number of files and of different values, not with the number of encounters.
+    grows with the number of files and of different values, not with the number of encounters. Each task reads lines that
+    stand next to each other, so it counts the values of a few files only, however many files there are.
     """
+    lines = deal_out(layers.encounter_lines, ["source_file", "line_no"], layers.line_count, in_ranges=True)
+    classified = ingest.classify_encounter_lines(distinct_lines(lines))
+    records = staging.stage_patient_records(ingest.good_records(classified, lines.columns))
     compared = [c for c in STAGED_NAMES if c not in ("encounter_id", "patient_id")]
     # A row without a column name for each encounter counts the rows of the file.
     values = [F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value")) for c in compared]
     rows = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
-    pairs = layers.staged_records.select("source_file", F.inline(F.array(*values, rows)))
+    pairs = records.select("source_file", F.inline(F.array(*values, rows)))
     counts = pairs.groupBy("source_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     landings = layers.encounter_lines.groupBy("source_file").agg(F.unix_micros(F.min("landed_at")).alias("landed"))
     before = Window.partitionBy("column_name", "value").orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
@@ -275,7 +280,7 @@ def extract_drift(layers: Layers) -> DataFrame:
     )
     # Shares add up to 1 on both sides, so half the sum of all differences is the sum of those above 0.
     excess = F.col("n") / F.col("rows") - F.coalesce("n_before", F.lit(0)) / F.col("rows_before")
-    compared_values = history.where("column_name IS NOT NULL").join(sizes, "source_file")
+    compared_values = history.where("column_name IS NOT NULL").join(bounded_broadcast(sizes), "source_file")
     return compared_values.groupBy("source_file", "column_name").agg(
         F.sum(F.when(F.col("rows_before").isNotNull(), F.greatest(excess, F.lit(0.0)))).alias("drift"),
         F.count_if(F.col("n_before").isNull()).alias("new_values"),

@@ -14,16 +14,17 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 100_000
 
 
-def deal_out(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+def deal_out(df: DataFrame, keys: Sequence[str], rows: int, in_ranges: bool = False) -> DataFrame:
     """Deal rows out by key to as many tasks as ``rows``, an upper bound of their number, asks for.
 
     Spark alone never makes more tasks than its set number of shuffle partitions, and joins them up by compressed size.
-    What a task sorts would then grow with the table.
+    What a task sorts would then grow with the table. With ``in_ranges``, each task gets neighbouring keys.
     """
+    deal = df.repartitionByRange if in_ranges else df.repartition
     if rows <= ROWS_PER_TASK:
-        return df.repartition(*keys)
+        return deal(*keys)
     tasks = -(-rows // ROWS_PER_TASK)
-    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+    return deal(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def forward_fill(

@@ -2,7 +2,7 @@
 
 import os
 
-from martkit.hospital import analyses, warehouse
+from martkit.hospital import analyses, audits, warehouse
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import export_diabetes_stats
 from martkit.operators import shaping
@@ -93,3 +93,12 @@ def test_checks_of_large_tables_grow_with_them(spark, tmp_path, monkeypatch):
         report = quality_report({"fact": fact}, [check], rows=1000)
         assert f", {tasks}), REPARTITION_BY_NUM" in _plan(report)
         assert report.first().failures == failures
+
+
+def test_counts_of_files_are_compared_where_they_are(spark, smallest, monkeypatch):
+    """A task counts the values of neighbouring lines only, and the counts are not sorted by file again."""
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 100)
+    tasks = shaping.deal_out(spark.range(1000), ["id"], 1000, in_ranges=True).rdd.glom().collect()
+    assert all(max(r.id for r in task) - min(r.id for r in task) == len(task) - 1 for task in tasks if task)
+    plan = _plan(audits.extract_drift(Layers.from_folder(spark, smallest)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
