@@ -59,7 +59,8 @@ def readmission_features(encounters: DataFrame, keep: tuple[str, ...] = ()) -> D
     return encounters.select(*cols).withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
-def readmission_pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
+    """The stages that turn raw feature columns into one vector."""
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     numeric = NUMERIC + [f"{c}_missing" for c in NUMERIC]
@@ -68,11 +69,14 @@ def readmission_pipeline() -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + numeric, outputCol="features"),
-            LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0, standardization=True),
         ]
     )
 
 
+def readmission_regression() -> LogisticRegression:
+    return LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0, standardization=True)
+
+
 def _materialized_features(current: DataFrame, cutoff: str) -> DataFrame:
     """Feature rows with a ``train`` flag, checkpointed to the shared folder.
 
@@ -87,12 +91,23 @@ def _materialized_features(current: DataFrame, cutoff: str) -> DataFrame:
     return readmission_features(flagged, keep=("_train",)).checkpoint(eager=True)
 
 
-def _fit(features: DataFrame, model_path: str | None) -> PipelineModel:
-    """Train on the rows flagged ``_train``; save the model to ``model_path``, which must be new."""
-    model = readmission_pipeline().fit(features.where(F.col("_train")))
+def _fit(features: DataFrame, model_path: str | None) -> tuple[PipelineModel, DataFrame]:
+    """Train on the rows flagged ``_train``; save the model to ``model_path``, which must be new.
+
+    Also returns all rows with their risk. Vectors are made once and stored, because making them takes longer
+    than training or scoring, which both read them.
+    """
+    to_vectors = feature_pipeline().fit(features.where(F.col("_train")))
+    vectors = to_vectors.transform(features).select("encounter_id", "_train", "label", "features").checkpoint(eager=True)
+    regression = readmission_regression().fit(vectors.where(F.col("_train")))
+    model = PipelineModel([*to_vectors.stages, regression])
     if model_path:
         model.save(model_path)
-    return model
+    return model, _with_risk(regression.transform(vectors))
+
+
+def _with_risk(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("risk", vector_to_array("probability")[1])
 
 
 def fit_readmission_model(current: DataFrame, cutoff: str, model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
@@ -102,10 +117,9 @@ def fit_readmission_model(current: DataFrame, cutoff: str, model_path: str | Non
     evaluation ``(train_rows, test_rows, positive_rate_test, auc)``.
     """
     features = _materialized_features(current, cutoff)
-    test = features.where(~F.col("_train"))
-    model = _fit(features, model_path)
-    scored = model.transform(test).select(vector_to_array("probability")[1].alias("risk"), "label")
-    test_rows = test.count()
+    model, scored = _fit(features, model_path)
+    scored = scored.where(~F.col("_train")).select("risk", "label")
+    test_rows = features.where(~F.col("_train")).count()
     auc = (
         BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label", metricName="areaUnderROC").evaluate(scored)
         if test_rows
@@ -130,9 +144,7 @@ def risk_scores(current: DataFrame, cutoff: str, model_path: str | None = None)
     A model saved at ``model_path`` is reused; otherwise one is trained (and saved there).
     """
     if model_path and _exists(current.sparkSession, model_path):
-        model, features = PipelineModel.load(model_path), readmission_features(current)
+        scored = _with_risk(PipelineModel.load(model_path).transform(readmission_features(current)))
     else:
-        features = _materialized_features(current, cutoff)
-        model = _fit(features, model_path)
-    scored = model.transform(features)
-    return scored.select("encounter_id", vector_to_array("probability")[1].alias("risk"))
+        _, scored = _fit(_materialized_features(current, cutoff), model_path)
+    return scored.select("encounter_id", "risk")

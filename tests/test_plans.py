@@ -5,6 +5,7 @@ import os
 from martkit.hospital import analyses, audits, warehouse
 from martkit.hospital.layers import Layers
 from martkit.hospital.marts import export_diabetes_stats
+from martkit.hospital.model import risk_scores
 from martkit.operators import shaping
 from martkit.operators.quality import Check, count_relationship_failures, quality_report
 from martkit.operators.shaping import anti_join_new
@@ -102,3 +103,14 @@ def test_counts_of_files_are_compared_where_they_are(spark, smallest, monkeypatc
     assert all(max(r.id for r in task) - min(r.id for r in task) == len(task) - 1 for task in tasks if task)
     plan = _plan(audits.extract_drift(Layers.from_folder(spark, smallest)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_feature_vectors_are_made_once(spark, smallest):
+    """Scores are read off stored vectors, and equal those of the saved model."""
+    current = Layers.from_folder(spark, smallest).current_encounters
+    path = fresh_location(spark, "test-model")
+    trained = risk_scores(current, "2026-01-01 00:00:00", path)
+    assert "gender" not in _plan(trained)
+    loaded = {r.encounter_id: r.risk for r in risk_scores(current, "2026-01-01 00:00:00", path).collect()}
+    rows = trained.collect()
+    assert len(rows) == len(loaded) and all(abs(r.risk - loaded[r.encounter_id]) < 1e-12 for r in rows)
